@@ -107,7 +107,9 @@ def parse_json(col: str | Column, schema: T.StructType) -> Column:
     one parsable JSON object gives NULL in every field. Text fields keep the digits
     of a JSON number.
     """
-    return F.from_json(_col(col).cast("string"), schema, {"mode": "PERMISSIVE"})
+    text = _col(col).cast("string")
+    # from_json keeps the fields read before a truncation point; only whole objects count.
+    return F.when(F.json_object_keys(text).isNotNull(), F.from_json(text, schema, {"mode": "PERMISSIVE"}))
 
 
 def to_json_value(cols: Sequence[str | Column]) -> Column:

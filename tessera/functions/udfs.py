@@ -6,13 +6,18 @@ who need a Python function in SQL, and they agree with it given the same default
 
 from __future__ import annotations
 
+import sys
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.functions.columns import LICENCE_COMPANIES, UNKNOWN_COMPANY
 
+# Python workers may not have this package installed: ship this module's functions by value.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def licence_to_company(code: str | None, default: str = UNKNOWN_COMPANY) -> str:
     """Company of one licence code; unknown or missing codes give ``default``."""
