@@ -131,12 +131,12 @@ def quantiles(df: DataFrame, col: str, probs: Sequence[float], accuracy: int = 1
 
 
 def stage_totals(stages: DataFrame) -> DataFrame:
-    """Roll per-stage run metrics up to run totals: stage and task counts, wall span and summed counters."""
+    """Roll per-stage run metrics up to run totals: stage count, wall span when known, summed counters."""
+    names = set(stages.columns)
     counters = [f.name for f in stages.schema.fields
                 if isinstance(f.dataType, (T.LongType, T.IntegerType))
                 and f.name not in ("jobId", "stageId", "submissionTime", "completionTime")]
-    return stages.agg(
-        F.count(F.lit(1)).alias("numStages"),
-        (F.max("completionTime") - F.min("submissionTime")).alias("elapsedTime"),
-        *[F.sum(c).alias(c) for c in counters],
-    )
+    exprs = [F.count(F.lit(1)).alias("numStages"), F.countDistinct("jobId").alias("numJobs")]
+    if {"submissionTime", "completionTime"} <= names:
+        exprs.append((F.max("completionTime") - F.min("submissionTime")).alias("elapsedTime"))
+    return stages.agg(*exprs, *[F.sum(c).alias(c) for c in counters])

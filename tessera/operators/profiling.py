@@ -286,7 +286,8 @@ def profile_report(df: DataFrame, bins: int = 10, top: int = 5) -> DataFrame:
     ).select(F.explode(F.array(
         F.struct(F.lit("overview").alias("section"), F.lit("*").alias("column"), F.lit("rows").alias("metric"),
                  F.col("rows").alias("value")),
-        F.struct(F.lit("overview"), F.lit("*"), F.lit("duplicate_rows"), F.col("dups")),
+        F.struct(F.lit("overview").alias("section"), F.lit("*").alias("column"),
+                 F.lit("duplicate_rows").alias("metric"), F.col("dups").alias("value")),
     )).alias("r")).select("r.*"))
 
     if numeric:

@@ -106,14 +106,24 @@ def preview(df: DataFrame, n: int = 20) -> DataFrame:
     return df.limit(n)
 
 
+# Largest exact sample taken through a per-partition top-n (each task buffers up to 2n rows).
+MAX_EXACT_SAMPLE = 1_000_000
+
+
 def sample_rows(df: DataFrame, n: int, seed: int = 42) -> DataFrame:
     """Exactly ``min(n, rows)`` rows without replacement.
 
     Each row draws a seeded uniform number where it is read; the ``n`` smallest
     draws are kept through a per-partition top-``n`` and one small merge, so the
     cost is a single scan with no full shuffle. The same seed over the same files
-    gives the same rows.
+    gives the same rows. When ``n`` reaches the row count every row is returned.
     """
+    if n <= 0:
+        return df.limit(0)
+    if n > MAX_EXACT_SAMPLE:
+        if df.count() <= n:
+            return df
+        raise ValueError(f"exact samples are limited to {MAX_EXACT_SAMPLE} rows; use DataFrame.sample for more")
     draw = "__draw"
     return df.withColumn(draw, F.rand(seed)).orderBy(draw).limit(n).drop(draw)
 

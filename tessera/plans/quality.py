@@ -95,10 +95,10 @@ VALIDATE_BUSINESSES_SQL = """
 WITH m AS (
   SELECT (business_id IS NULL)::INT + (name IS NULL)::INT + (address IS NULL)::INT + (city IS NULL)::INT
        + (state IS NULL)::INT + (postal_code IS NULL)::INT
-       + (latitude IS NULL OR isnan(latitude))::INT + (longitude IS NULL OR isnan(longitude))::INT
-       + (stars IS NULL OR isnan(stars))::INT + (review_count IS NULL)::INT + (is_open IS NULL)::INT
+       + (latitude IS NULL OR (lower(CAST(latitude AS VARCHAR)) LIKE '%nan'))::INT + (longitude IS NULL OR (lower(CAST(longitude AS VARCHAR)) LIKE '%nan'))::INT
+       + (stars IS NULL OR (lower(CAST(stars AS VARCHAR)) LIKE '%nan'))::INT + (review_count IS NULL)::INT + (is_open IS NULL)::INT
        + (categories IS NULL)::INT AS missing,
-       (stars < 0.5 OR stars > 5 OR isnan(stars) OR fmod(stars::DOUBLE, 0.5) <> 0) AS bad
+       (stars < 0.5 OR stars > 5 OR (lower(CAST(stars AS VARCHAR)) LIKE '%nan') OR fmod(stars::DOUBLE, 0.5) <> 0) AS bad
   FROM businesses)
 SELECT (SELECT sum(missing) FROM m)::BIGINT AS missing_cells,
        (SELECT count(*) FROM (SELECT business_id FROM businesses GROUP BY 1 HAVING count(*) > 1))::BIGINT
@@ -118,7 +118,7 @@ SELECT (SELECT sum((review_id IS NULL)::INT + (user_id IS NULL)::INT + (business
 VALIDATE_REVIEWERS_SQL = """
 SELECT (SELECT sum((user_id IS NULL)::INT + (name IS NULL)::INT + (review_count IS NULL)::INT
                  + (yelping_since IS NULL)::INT + (useful IS NULL)::INT + (funny IS NULL)::INT
-                 + (cool IS NULL)::INT + (fans IS NULL)::INT + (average_stars IS NULL OR isnan(average_stars))::INT
+                 + (cool IS NULL)::INT + (fans IS NULL)::INT + (average_stars IS NULL OR (lower(CAST(average_stars AS VARCHAR)) LIKE '%nan'))::INT
                  + (compliment_hot IS NULL)::INT + (compliment_more IS NULL)::INT
                  + (compliment_profile IS NULL)::INT + (compliment_cute IS NULL)::INT
                  + (compliment_list IS NULL)::INT + (compliment_note IS NULL)::INT
@@ -127,7 +127,7 @@ SELECT (SELECT sum((user_id IS NULL)::INT + (name IS NULL)::INT + (review_count
                  + (compliment_photos IS NULL)::INT) FROM reviewers)::BIGINT AS missing_cells,
        (SELECT count(*) FROM (SELECT user_id FROM reviewers GROUP BY 1 HAVING count(*) > 1))::BIGINT
          AS duplicate_keys,
-       (SELECT count(*) FILTER (WHERE average_stars < 0 OR average_stars > 5 OR isnan(average_stars))
+       (SELECT count(*) FILTER (WHERE average_stars < 0 OR average_stars > 5 OR (lower(CAST(average_stars AS VARCHAR)) LIKE '%nan'))
           FROM reviewers)::BIGINT AS invalid_rows
 """
 
@@ -137,12 +137,12 @@ SELECT review_id, count(*) AS count FROM reviews GROUP BY 1 HAVING count(*) > 1
 
 OFF_GRID_BUSINESS_STARS_SQL = """
 SELECT * FROM businesses
-WHERE stars < 0.5 OR stars > 5 OR isnan(stars) OR fmod(stars::DOUBLE, 0.5) <> 0
+WHERE stars < 0.5 OR stars > 5 OR (lower(CAST(stars AS VARCHAR)) LIKE '%nan') OR fmod(stars::DOUBLE, 0.5) <> 0
 """
 
 OUT_OF_RANGE_REVIEWER_STARS_SQL = """
 SELECT user_id, name, average_stars FROM reviewers
-WHERE average_stars < 0 OR average_stars > 5 OR isnan(average_stars)
+WHERE average_stars < 0 OR average_stars > 5 OR (lower(CAST(average_stars AS VARCHAR)) LIKE '%nan')
 """
 
 BUSINESS_CONSTRAINT_CHECKS_SQL = """

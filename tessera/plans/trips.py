@@ -264,15 +264,15 @@ SELECT count(*) FILTER (WHERE hvfhs_license_num IS NULL) AS hvfhs_license_num,
        count(*) FILTER (WHERE request_datetime IS NULL) AS request_datetime,
        count(*) FILTER (WHERE pickup_datetime IS NULL) AS pickup_datetime,
        count(*) FILTER (WHERE dropoff_datetime IS NULL) AS dropoff_datetime,
-       count(*) FILTER (WHERE trip_miles IS NULL OR isnan(trip_miles)) AS trip_miles,
+       count(*) FILTER (WHERE trip_miles IS NULL OR (lower(CAST(trip_miles AS VARCHAR)) LIKE '%nan')) AS trip_miles,
        count(*) FILTER (WHERE trip_time IS NULL) AS trip_time,
-       count(*) FILTER (WHERE base_passenger_fare IS NULL OR isnan(base_passenger_fare)) AS base_passenger_fare,
-       count(*) FILTER (WHERE tolls IS NULL OR isnan(tolls)) AS tolls,
-       count(*) FILTER (WHERE bcf IS NULL OR isnan(bcf)) AS bcf,
-       count(*) FILTER (WHERE sales_tax IS NULL OR isnan(sales_tax)) AS sales_tax,
-       count(*) FILTER (WHERE congestion_surcharge IS NULL OR isnan(congestion_surcharge)) AS congestion_surcharge,
-       count(*) FILTER (WHERE tips IS NULL OR isnan(tips)) AS tips,
-       count(*) FILTER (WHERE driver_pay IS NULL OR isnan(driver_pay)) AS driver_pay,
+       count(*) FILTER (WHERE base_passenger_fare IS NULL OR (lower(CAST(base_passenger_fare AS VARCHAR)) LIKE '%nan')) AS base_passenger_fare,
+       count(*) FILTER (WHERE tolls IS NULL OR (lower(CAST(tolls AS VARCHAR)) LIKE '%nan')) AS tolls,
+       count(*) FILTER (WHERE bcf IS NULL OR (lower(CAST(bcf AS VARCHAR)) LIKE '%nan')) AS bcf,
+       count(*) FILTER (WHERE sales_tax IS NULL OR (lower(CAST(sales_tax AS VARCHAR)) LIKE '%nan')) AS sales_tax,
+       count(*) FILTER (WHERE congestion_surcharge IS NULL OR (lower(CAST(congestion_surcharge AS VARCHAR)) LIKE '%nan')) AS congestion_surcharge,
+       count(*) FILTER (WHERE tips IS NULL OR (lower(CAST(tips AS VARCHAR)) LIKE '%nan')) AS tips,
+       count(*) FILTER (WHERE driver_pay IS NULL OR (lower(CAST(driver_pay AS VARCHAR)) LIKE '%nan')) AS driver_pay,
        count(*) FILTER (WHERE shared_request_flag IS NULL) AS shared_request_flag,
        count(*) FILTER (WHERE shared_match_flag IS NULL) AS shared_match_flag
 FROM trips
