@@ -318,3 +318,24 @@ t AS (
   FROM m)
 SELECT * FROM t WHERE reason IS NOT NULL
 """
+
+
+def late_ride_drops_from(spark: SparkSession, feed_dir: str, delay: str = "1 minute", window: str = "1 minute",
+                         files_per_batch: int = 1) -> DataFrame:
+    """Ride messages the per-minute fare window (1 minute watermark) drops, replaying a feed folder batch by batch.
+
+    ``feed_dir`` holds envelope files in arrival order; each micro-batch reads
+    ``files_per_batch`` of them.
+    """
+    from tessera.streaming.late import late_drop_report
+
+    raw = topic_source(spark, feed_dir, [RIDE_TOPIC], options={"maxFilesPerTrigger": str(files_per_batch)})
+    rides = parse_topic(raw, RIDE_SCHEMA, keep=["topic", "partition", "offset"])
+    base = scratch_path(spark, "late-rides")
+    run_until_done([late_drop_report(rides, f"{base}/report", f"{base}/checkpoint", delay=delay, window=window)])
+    try:
+        return spark.read.parquet(f"{base}/report/late").select(
+            "topic", "partition", "offset", "ride_id", "event_time", "watermark", "batch_id")
+    except Exception:
+        return spark.createDataFrame([], "topic string, partition int, offset bigint, ride_id string, "
+                                         "event_time timestamp, watermark timestamp, batch_id int")
