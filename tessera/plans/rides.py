@@ -104,10 +104,14 @@ def driver_fraud_alerts(spark: SparkSession, root: str) -> DataFrame:
     return drain(spark, alerts, "driver-fraud").select("window", "driver_id", "ride_count", "customer_ids")
 
 
-def land_topics(spark: SparkSession, root: str, out: str, topics: Sequence[str],
-                trigger: dict | None = None) -> dict[str, str]:
-    """Land each JSON topic concurrently into ``out/<topic>`` with its own checkpoint."""
-    streams = {t: parse_topic(feed(spark, root, [t]), TOPIC_SCHEMAS[t]).drop("event_time") for t in topics}
+def land_topics(spark: SparkSession, location: str, out: str, topics: Sequence[str],
+                trigger: dict | None = None, file_glob: str | None = f"{FEED}.parquet") -> dict[str, str]:
+    """Land each JSON topic concurrently into ``out/<topic>`` with its own checkpoint.
+
+    ``location`` is a folder of envelope files (all of them when ``file_glob`` is None).
+    """
+    streams = {t: parse_topic(topic_source(spark, location, [t], file_glob=file_glob), TOPIC_SCHEMAS[t])
+                   .drop("event_time") for t in topics}
     return stream_fan_out(streams, out, trigger=trigger)
 
 
@@ -339,3 +343,21 @@ def late_ride_drops_from(spark: SparkSession, feed_dir: str, delay: str = "1 min
     except Exception:
         return spark.createDataFrame([], "topic string, partition int, offset bigint, ride_id string, "
                                          "event_time timestamp, watermark timestamp, batch_id int")
+
+
+def ride_fraud_pipeline(spark: SparkSession, location: str, out: str, fmt: str = "parquet",
+                        file_glob: str | None = None, trigger: dict | None = None) -> dict[str, str]:
+    """Three topics in, two alert tables out: customer and driver fraud alerts as concurrent streams.
+
+    Each alert stream has its own checkpoint under ``out/_checkpoints`` and appends
+    windows as the one-minute watermark closes them.
+    """
+    def topic(name: str) -> DataFrame:
+        return parse_topic(topic_source(spark, location, [name], fmt=fmt, file_glob=file_glob), TOPIC_SCHEMAS[name])
+
+    rides = topic(RIDE_TOPIC).withWatermark("event_time", "1 minute")
+    joined = stream_join_three(rides, topic(CUSTOMER_TOPIC).drop("event_time"), topic(DRIVER_TOPIC).drop("event_time"))
+    return stream_fan_out({
+        "customer_alerts": fraud_customers(joined, watermark=None),
+        "driver_alerts": fraud_drivers(joined, watermark=None),
+    }, out, trigger=trigger)
