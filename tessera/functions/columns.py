@@ -148,3 +148,16 @@ def stamp_text(at: str | Column, fmt: str = "yyyy-MM-dd HH:mm:ss.SSS") -> Column
     """A load time as text with milliseconds; ``at`` is a timestamp column or timestamp text."""
     c = F.to_timestamp(F.lit(at)) if isinstance(at, str) else at
     return F.date_format(c, fmt)
+
+
+def surrogate_ids(df: DataFrame, key_cols: Sequence[str], seed: int = 42) -> DataFrame:
+    """Add ``hash_id`` (Murmur3 of the key columns), ``uuid`` (random) and ``rand_id`` (seeded integer).
+
+    Only ``hash_id`` is reproducible from the data; the others differ on every run.
+    """
+    return df.select(
+        "*",
+        F.hash(*[_col(c) for c in key_cols]).alias("hash_id"),
+        F.expr("uuid()").alias("uuid"),
+        F.floor(F.rand(seed) * F.lit(2**31 - 1)).cast("int").alias("rand_id"),
+    )

@@ -61,7 +61,11 @@ def cached(df: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK) ->
 
 
 def column_statistics(spark: SparkSession, table: str, cols: Sequence[str]) -> DataFrame:
-    """Compute optimizer statistics (distinct count, min, max, nulls) for join keys of a catalog table."""
+    """Compute optimizer statistics (distinct count, min, max, nulls) for join keys of a catalog table.
+
+    The statistics land in the catalog, where the cost-based optimizer reads them to
+    order joins and size broadcasts; they are returned as ``(column, statistic, value)``.
+    """
     spark.sql(f"ANALYZE TABLE {table} COMPUTE STATISTICS FOR COLUMNS {', '.join(cols)}")
     rows = [spark.sql(f"DESCRIBE EXTENDED {table} {c}").withColumn("column", F.lit(c)) for c in cols]
     out = rows[0]

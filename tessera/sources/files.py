@@ -76,3 +76,8 @@ def read_with_schema(spark: SparkSession, path: str | Sequence[str], schema: T.S
 
 def _paths(path: str | Sequence[str]) -> list[str]:
     return [path] if isinstance(path, str) else list(path)
+
+
+def inline_table(spark: SparkSession, rows: Sequence[tuple], schema: T.StructType | str) -> DataFrame:
+    """A small literal lookup table (or an empty one) under a declared schema."""
+    return spark.createDataFrame(list(rows), schema)

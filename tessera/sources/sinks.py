@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 WRITE_FORMATS = ("parquet", "json", "csv", "orc")
 LAKEHOUSE_FORMATS = ("delta", "iceberg")
@@ -23,20 +22,17 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "ove
 
 
 def write_partitioned(df: DataFrame, path: str, by: str | Sequence[str], mode: str = "append",
-                      fmt: str = "parquet", cluster: bool = True) -> str:
+                      fmt: str = "parquet", rebalance: bool = True) -> str:
     """Append (or overwrite) a directory-partitioned dataset.
 
-    With ``cluster`` the rows are first clustered on the partition columns, so each
-    task writes few partition folders and each folder gets few files. The clustering
-    adds a random spread key so one very large partition value is still written by
-    many tasks instead of one.
+    With ``rebalance`` the rows are shuffled on the partition columns under Spark's
+    ``REBALANCE`` hint: adaptive execution then splits a partition value that is
+    too large for one task into several files and merges small ones, so each
+    folder gets few, reasonably sized files even when one value holds a third of
+    the rows.
     """
     cols = [by] if isinstance(by, str) else list(by)
-    out = df
-    if cluster:
-        n = df.sparkSession.sparkContext.defaultParallelism
-        spread = F.floor(F.rand(17) * F.lit(max(1, n // 4)))
-        out = df.repartition(n, *[F.col(c) for c in cols], spread)
+    out = df.hint("rebalance", *cols) if rebalance else df
     out.write.mode(mode).format(fmt).partitionBy(*cols).save(path)
     return path
 

@@ -198,3 +198,29 @@ def test_relational_helpers(spark):
     assert union_all([df, df, df]).count() == 9
     top = top_k(df, [F.col("v").desc(), F.col("date")], 2).collect()
     assert [(r.rank, r.v) for r in top] == [(1, 2), (2, 2)]
+
+
+def test_column_statistics_on_a_catalog_table(spark, sf001):
+    from tessera.operators.layout import column_statistics
+    from tessera.sources.catalog import register_table
+    name = register_table(spark, "stats_db", "stores", f"{sf001}/stores.parquet")
+    stats = {(r.column, r.statistic): r.value for r in column_statistics(spark, name, ["id"]).collect()}
+    assert stats[("id", "distinct_count")] == "99" and stats[("id", "max")] == "98"
+
+
+def test_generators_and_inline_tables(spark):
+    from tessera.functions.columns import surrogate_ids
+    from tessera.sources.files import inline_table
+    from tessera.sources.generate import gen_readings, gen_star
+    star = gen_star(spark, 1000, parts=4)
+    assert star["transactions"].count() == 1000 and star["stores"].count() == 99
+    assert star["countries"].count() == 12
+    missing = star["transactions"].join(star["stores"], star["transactions"].store_id == star["stores"].id, "left_anti")
+    assert missing.count() == 10
+    readings = gen_readings(spark, 120, sensors=3)
+    assert readings.select("id").distinct().count() == 3 and readings.count() == 120
+    empty = inline_table(spark, [], "id bigint, name string")
+    assert empty.count() == 0 and empty.columns == ["id", "name"]
+    ids = surrogate_ids(inline_table(spark, [(1, "a"), (1, "a")], "id bigint, name string"), ["id", "name"])
+    rows = ids.collect()
+    assert rows[0].hash_id == rows[1].hash_id and rows[0].uuid != rows[1].uuid
