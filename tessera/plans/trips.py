@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.columns import company_name, durations
+from tessera.functions.columns import FARE_PARTS as FARE_PARTS_COLUMNS, company_name, durations, total_fare
 from tessera.operators.aggregates import (COMPANY_KEYS, ROUTE_KEYS, company_totals, describe, quantiles,
                                           route_totals, value_counts)
 from tessera.operators.joins import Role, bounded_broadcast, join_roles
@@ -153,6 +153,22 @@ def unmatched_trip_zones(spark: SparkSession, root: str) -> DataFrame:
     return unmatched.groupBy("side", "location_id").agg(F.count(F.lit(1)).alias("trips"))
 
 
+def company_fare_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Fare, miles and reported time per company over trips matching a zone on both sides.
+
+    The licence is decoded natively, and codes no company owns pass through
+    unchanged (a NULL code stays NULL). One scan, two broadcast zone joins and a
+    partial-plus-final aggregate; no sort.
+    """
+    trips = read_table(spark, root, "trips")
+    joined = join_roles(trips, read_table(spark, root, "zones"), "LocationID", [PICKUP, DROPOFF])
+    return (joined.select(company_name("hvfhs_license_num", default=None).alias("hvfhs_license_num"),
+                          *FARE_PARTS_COLUMNS, "trip_miles", "trip_time")
+                  .groupBy("hvfhs_license_num")
+                  .agg(F.sum(total_fare()).alias("total_fare"), F.sum("trip_miles").alias("total_trip_miles"),
+                       F.sum("trip_time").alias("total_trip_time")))
+
+
 def trip_row_count(spark: SparkSession, root: str) -> DataFrame:
     """Number of trip rows; Parquet answers it from the files without decoding any column."""
     return read_table(spark, root, "trips").agg(F.count(F.lit(1)).alias("trips"))
@@ -333,3 +349,13 @@ GROUP BY 1, 2
 """
 
 TRIPS_CATALOG_COUNT_SQL = TRIP_ROW_COUNT_SQL
+
+COMPANY_FARE_TOTALS_SQL = """
+WITH z AS (SELECT TRY_CAST(trim(LocationID) AS BIGINT) AS id FROM zones)
+SELECT CASE t.hvfhs_license_num WHEN 'HV0002' THEN 'Juno' WHEN 'HV0003' THEN 'Uber'
+            WHEN 'HV0004' THEN 'Via' WHEN 'HV0005' THEN 'Lyft' ELSE t.hvfhs_license_num END AS hvfhs_license_num,
+       sum(base_passenger_fare + tolls + bcf + sales_tax + congestion_surcharge + tips) AS total_fare,
+       sum(trip_miles) AS total_trip_miles, sum(trip_time) AS total_trip_time
+FROM trips t JOIN z pu ON t.PULocationID = pu.id JOIN z dz ON t.DOLocationID = dz.id
+GROUP BY 1
+"""

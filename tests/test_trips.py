@@ -20,6 +20,7 @@ CASES = [
     (T.trip_company_totals, T.TRIP_COMPANY_TOTALS_SQL, False),
     (T.company_totals_report, T.COMPANY_TOTALS_REPORT_SQL, True),
     (T.trips_catalog_count, T.TRIPS_CATALOG_COUNT_SQL, False),
+    (T.company_fare_totals, T.COMPANY_FARE_TOTALS_SQL, False),
 ]
 
 
