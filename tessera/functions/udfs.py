@@ -1,6 +1,6 @@
 """Python UDF forms of the licence decoder: row-at-a-time, SQL-registered and vectorized.
 
-The pipelines use the native ``company_name`` expression; these exist for callers
+The trip jobs use the native ``company_name`` expression; these exist for callers
 who need a Python function in SQL, and they agree with it given the same default.
 """
 

@@ -345,7 +345,7 @@ def late_ride_drops_from(spark: SparkSession, feed_dir: str, delay: str = "1 min
                                          "event_time timestamp, watermark timestamp, batch_id int")
 
 
-def ride_fraud_pipeline(spark: SparkSession, location: str, out: str, fmt: str = "parquet",
+def run_fraud_alerts(spark: SparkSession, location: str, out: str, fmt: str = "parquet",
                         file_glob: str | None = None, trigger: dict | None = None) -> dict[str, str]:
     """Three topics in, two alert tables out: customer and driver fraud alerts as concurrent streams.
 

@@ -155,6 +155,7 @@ def test_validation_rules_on_hand_built_rows(spark):
 
 
 def test_step_and_range_rules_treat_null_and_nan(spark):
+    # Made-up ratings: NULL, NaN, off-step, below and at the bounds.
     df = spark.createDataFrame([(None,), (float("nan"),), (2.7,), (0.0,), (5.0,), (0.5,)], "stars float")
     bad = sorted(str(r.stars) for r in Q.off_step(df, "stars", 0.5, 5.0, 0.5).collect())
     assert bad == ["0.0", "2.700000047683716", "nan"]
@@ -192,6 +193,7 @@ def test_layout_helpers(spark):
 
 
 def test_relational_helpers(spark):
+    # Made-up rows with a repeated row.
     df = spark.createDataFrame([(1, "2020-01-01"), (2, "2020-01-02"), (2, "2020-01-02")], "v int, date string")
     amp = amplify_skew(df, "date", "2024-07-02", copies=5)
     assert amp.count() == 18 and amp.filter("date = '2024-07-02'").count() == 15

@@ -51,6 +51,7 @@ def test_business_column_profile(spark, request, which):
 
 def test_profile_kinds_of_text_columns(spark):
     from tessera.operators.profiling import profile_columns
+    # Made-up text columns, one per inferred kind.
     df = spark.createDataFrame([("1", "1.5", "TRUE", None, "x"), ("-2", "3", "false", None, "1")],
                                "i string, f string, b string, n string, s string")
     kinds = {r.column: r.data_type for r in profile_columns(df).collect()}
@@ -103,6 +104,7 @@ def test_fare_quantiles_are_within_rank_bounds(spark, request, which):
 def test_table_diff(spark, sf001):
     b = spark.read.parquet(f"{sf001}/businesses.parquet")
     assert diff_tables(b, b).count() == 0
+    # Three rows altered for the test.
     changed = b.filter("business_id IS NOT NULL").limit(3).withColumn("name", F.lit("changed"))
     rest = b.exceptAll(b.filter("business_id IS NOT NULL").limit(3))
     actual = rest.unionByName(changed).drop("categories")

@@ -49,6 +49,7 @@ def _zigzag(n: int) -> bytes:
 
 
 def test_avro_record_decoder_round_trip():
+    # A made-up ride record encoded by hand for the test.
     body = (_zigzag(7) + _zigzag(-3) + _zigzag(2**31 - 1) + struct.pack("<ff", 1.5, -2.25)
             + struct.pack("<ff", 0.0, 3.0) + _zigzag(1709511269) + _zigzag(-1) + struct.pack("<f", 12.5))
     framed = b"\x00\x00\x00\x00\x01" + body

@@ -1,4 +1,4 @@
-"""Streams really run: restarts neither lose nor repeat messages, the fraud pipeline matches its queries,
+"""Streams really run: restarts neither lose nor repeat messages, the fraud alert job matches its queries,
 windows agree with their batch twins, and continuous landing runs on a continuous source."""
 
 from __future__ import annotations
@@ -35,9 +35,9 @@ def test_topic_landing_resumes_without_loss_or_duplicates(spark, sf001):
     assert _rows(landed.select(*expected.columns)) == _rows(expected)
 
 
-def test_fraud_pipeline_matches_the_alert_queries(spark, sf001):
-    out = scratch_path(spark, "fraud-pipeline")
-    paths = R.ride_fraud_pipeline(spark, sf001, out, file_glob="ride_feed.parquet")
+def test_fraud_alert_job_matches_the_alert_queries(spark, sf001):
+    out = scratch_path(spark, "fraud-alerts")
+    paths = R.run_fraud_alerts(spark, sf001, out, file_glob="ride_feed.parquet")
     customers = spark.read.parquet(paths["customer_alerts"]).select("window", "customer_id", "total_fare",
                                                                      "ride_count")
     drivers = spark.read.parquet(paths["driver_alerts"]).select("window", "driver_id", "ride_count", "customer_ids")
