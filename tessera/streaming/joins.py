@@ -12,25 +12,45 @@ CUSTOMER_COLUMNS = {"name": "customer_name", "email": "email", "phone_number": "
 DRIVER_COLUMNS = {"name": "driver_name", "license_number": "license_number", "rating": "rating"}
 
 
-def _profile(df: DataFrame, key: str, columns: dict[str, str]) -> DataFrame:
-    return df.select(F.col(key).alias(f"__{key}"), *[F.col(s).alias(t) for s, t in columns.items()])
+def _profile(df: DataFrame, key: str, columns: dict[str, str], time_col: str | None = None) -> DataFrame:
+    keep = [F.col(time_col)] if time_col else []
+    return df.select(F.col(key).alias(f"__{key}"), *[F.col(s).alias(t) for s, t in columns.items()], *keep)
 
 
-def stream_join(rides: DataFrame, customers: DataFrame) -> DataFrame:
-    """Inner join of rides to customer messages on customer id, however far apart in time.
+def _bounded(joined_cond, rides: DataFrame, profile: DataFrame, max_gap: str | None, time_col: str):
+    if not max_gap:
+        return joined_cond
+    gap = F.expr(f"INTERVAL {max_gap}")
+    return (joined_cond & (profile[time_col] >= rides["event_time"] - gap)
+            & (profile[time_col] <= rides["event_time"] + gap))
 
-    Repeated profiles and deliveries multiply rows. Only the ride keeps its event
-    time, so downstream windows follow the ride's clock.
+
+def stream_join(rides: DataFrame, customers: DataFrame, max_gap: str | None = None,
+                profile_time: str = "profile_time") -> DataFrame:
+    """Inner join of rides to customer messages on customer id.
+
+    Without ``max_gap`` the join has no time bound: every pair matches however far
+    apart, and Spark keeps both sides in state for good. With ``max_gap`` (e.g.
+    ``"1 hour"``) a profile matches only rides within that distance of its own
+    ``profile_time``; with watermarks on both inputs Spark then drops old state.
+    ``customers`` may also be a batch frame, which makes this a stateless
+    stream-static join. Repeated profiles and deliveries multiply rows; only the
+    ride's event time is kept.
     """
-    c = _profile(customers, "customer_id", CUSTOMER_COLUMNS)
-    return rides.join(c, rides["customer_id"] == c["__customer_id"], "inner").drop("__customer_id")
+    c = _profile(customers, "customer_id", CUSTOMER_COLUMNS, profile_time if max_gap else None)
+    cond = _bounded(rides["customer_id"] == c["__customer_id"], rides, c, max_gap, profile_time)
+    out = rides.join(c, cond, "inner").drop("__customer_id")
+    return out.drop(profile_time) if max_gap else out
 
 
-def stream_join_three(rides: DataFrame, customers: DataFrame, drivers: DataFrame) -> DataFrame:
+def stream_join_three(rides: DataFrame, customers: DataFrame, drivers: DataFrame, max_gap: str | None = None,
+                      profile_time: str = "profile_time") -> DataFrame:
     """Rides joined to customer messages and then to driver messages (two chained inner joins)."""
-    d = _profile(drivers, "driver_id", DRIVER_COLUMNS)
-    joined = stream_join(rides, customers)
-    return joined.join(d, joined["driver_id"] == d["__driver_id"], "inner").drop("__driver_id")
+    d = _profile(drivers, "driver_id", DRIVER_COLUMNS, profile_time if max_gap else None)
+    joined = stream_join(rides, customers, max_gap, profile_time)
+    cond = _bounded(joined["driver_id"] == d["__driver_id"], joined, d, max_gap, profile_time)
+    out = joined.join(d, cond, "inner").drop("__driver_id")
+    return out.drop(profile_time) if max_gap else out
 
 
 def fraud_customers(joined: DataFrame, size: str = "1 minute", over: int = 5,

@@ -65,3 +65,25 @@ def test_continuous_landing_on_a_continuous_source(spark):
         assert spark.sql("SELECT count(*) FROM rides_continuous").first()[0] > 0
     finally:
         q.stop()
+
+
+def test_time_bounded_stream_join_keeps_close_pairs_only(spark, sf001):
+    from tessera.streaming.joins import stream_join
+    rides = R.parsed(spark, sf001, R.RIDE_TOPIC, streaming=False)
+    customers = R.parsed(spark, sf001, R.CUSTOMER_TOPIC, streaming=False).withColumnRenamed("event_time",
+                                                                                            "profile_time")
+    unbounded = stream_join(rides, customers.drop("profile_time"))
+    wide = stream_join(rides, customers, max_gap="30 days")
+    assert _rows(wide.select(*unbounded.columns)) == _rows(unbounded)
+    near = stream_join(rides, customers, max_gap="1 hour")
+    brute = (rides.alias("r").join(customers.alias("c"), F.col("r.customer_id") == F.col("c.customer_id"))
+             .filter(F.abs(F.col("c.profile_time").cast("double") - F.col("r.event_time").cast("double")) <= 3600))
+    assert near.count() == brute.count() < unbounded.count()
+
+    base = scratch_path(spark, "bounded-join")
+    srides = R.parsed(spark, sf001, R.RIDE_TOPIC).withWatermark("event_time", "10 minutes")
+    scust = (R.parsed(spark, sf001, R.CUSTOMER_TOPIC).withColumnRenamed("event_time", "profile_time")
+             .withWatermark("profile_time", "10 minutes"))
+    from tessera.streaming.sinks import run_until_done, stream_to_table
+    run_until_done([stream_to_table(stream_join(srides, scust, max_gap="1 hour"), f"{base}/t", f"{base}/c")])
+    assert spark.read.parquet(f"{base}/t").count() == near.count()
