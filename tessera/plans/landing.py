@@ -68,6 +68,7 @@ def flatten_app_users(users: DataFrame) -> DataFrame:
 
 
 def app_user_flatten(spark: SparkSession, root: str) -> DataFrame:
+    """App users with every nested field promoted to a top-level column (a NULL struct gives NULL fields)."""
     return flatten_app_users(read_table(spark, root, "app_users"))
 
 
