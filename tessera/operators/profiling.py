@@ -335,8 +335,7 @@ def profile_report(df: DataFrame, bins: int = 10, top: int = 5) -> DataFrame:
 
     if text:
         counts = (_cells(df, text).groupBy("column", "v").agg(F.count(F.lit(1)).alias("k")))
-        w = Window.partitionBy("column").orderBy(F.col("k").desc(), F.col("v"))
-        parts.append(counts.withColumn("rk", F.row_number().over(w)).filter(F.col("rk") <= top)
+        parts.append(top_per_group(counts, "column", [F.col("k").desc(), F.col("v")], top)
                      .select(F.lit("top_values").alias("section"), "column", F.col("v").alias("metric"),
                              F.col("k").cast("double").alias("value")))
 
@@ -346,6 +345,21 @@ def profile_report(df: DataFrame, bins: int = 10, top: int = 5) -> DataFrame:
     return out.select(*names)
 
 
+def top_per_group(df: DataFrame, group: str, order: Sequence[Column], k: int, buckets: int = 64) -> DataFrame:
+    """The first ``k`` rows of each group by ``order``, exactly, without ranking a whole group in one task.
+
+    Rows are first ranked within ``(group, hash bucket)`` slices, which spreads a
+    group with millions of rows over ``buckets`` tasks; the global top ``k`` is
+    among the per-slice top ``k``, so only ``buckets * k`` rows per group reach the
+    final ranking.
+    """
+    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(buckets))
+    sliced = Window.partitionBy(F.col(group), bucket).orderBy(*order)
+    local = df.withColumn("__rk", F.row_number().over(sliced)).filter(F.col("__rk") <= k).drop("__rk")
+    final = Window.partitionBy(group).orderBy(*order)
+    return local.withColumn("__rk", F.row_number().over(final)).filter(F.col("__rk") <= k).drop("__rk")
+
+
 # ---------------------------------------------------------------- size and diff
 
 _FIXED_WIDTH = {T.LongType: 8, T.DoubleType: 8, T.TimestampType: 8, T.TimestampNTZType: 8,

@@ -122,3 +122,17 @@ def test_review_size_estimate_total(spark, request, which):
     assert got["*"] == sum(v for k, v in got.items() if k != "*")
     _, text = duck_rows(root, "SELECT sum(octet_length(encode(text))) FROM reviews")
     assert got["text"] == text[0][0]
+
+
+def test_top_per_group_equals_a_full_ranking(spark):
+    from pyspark.sql.window import Window
+
+    from tessera.operators.profiling import top_per_group
+    # Made-up counts: one large group and a few small ones, with ties broken by value.
+    rows = [("big", f"v{i:04d}", (i * 37) % 101) for i in range(2000)] + [("small", "a", 3), ("small", "b", 3)]
+    df = spark.createDataFrame(rows, "g string, v string, k bigint")
+    order = [F.col("k").desc(), F.col("v")]
+    got = top_per_group(df, "g", order, 5, buckets=16)
+    full = (df.withColumn("r", F.row_number().over(Window.partitionBy("g").orderBy(*order)))
+              .filter("r <= 5").drop("r"))
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, full.collect()))
