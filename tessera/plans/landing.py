@@ -10,7 +10,6 @@ import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tessera.functions.columns import clean_missing, normalize_columns, stamp_text
 from tessera.operators.aggregates import count_per_key, range_average

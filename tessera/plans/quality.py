@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tessera.operators.profiling import (HALF_STARS, analyze, diff_tables, estimate_size, is_complete,
                                          is_contained_in, is_non_negative, is_unique, profile_columns,

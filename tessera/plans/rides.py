@@ -17,7 +17,6 @@ from tessera.functions.avro import decode_avro
 from tessera.functions.columns import to_json_value
 from tessera.session import scratch_path
 from tessera.sources.schemas import AVRO_RIDE_SCHEMA, CUSTOMER_SCHEMA, DRIVER_SCHEMA, RIDE_SCHEMA
-from tessera.sources.sinks import write_table
 from tessera.streaming.joins import fraud_customers, fraud_drivers, stream_join, stream_join_three
 from tessera.streaming.quality import split_messages
 from tessera.streaming.sinks import run_until_done, stream_fan_out, stream_to_table

@@ -15,8 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.columns import FARE_PARTS as FARE_PARTS_COLUMNS, company_name, durations, total_fare
-from tessera.operators.aggregates import (COMPANY_KEYS, ROUTE_KEYS, company_totals, describe, quantiles,
-                                          route_totals, value_counts)
+from tessera.operators.aggregates import company_totals, describe, quantiles, route_totals, value_counts
 from tessera.operators.joins import Role, bounded_broadcast, join_roles
 from tessera.operators.quality import missing_counts
 from tessera.operators.relational import filter_time_range, top_k
