@@ -38,6 +38,7 @@ class RatingConfig:
     output_path: str
     business_format: str = "parquet"
     review_format: str = "parquet"
+    copy_inputs_to: str | None = None
 
 
 def rating_table(businesses: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -56,9 +57,16 @@ def rating_table(businesses: DataFrame, reviews: DataFrame) -> DataFrame:
 
 
 def run_rating_etl(spark: SparkSession, config: RatingConfig) -> str:
-    """Read both inputs as configured, build the rating table, overwrite it as Parquet."""
+    """Read both inputs as configured, build the rating table, overwrite it as Parquet.
+
+    With ``copy_inputs_to`` the two inputs are also kept as Parquet under that folder
+    (``businesses`` and ``reviews``), e.g. to land JSON inputs in a columnar format.
+    """
     businesses = read_data(spark, config.business_path, config.business_format)
     reviews = read_data(spark, config.review_path, config.review_format)
+    if config.copy_inputs_to:
+        write_table(businesses, f"{config.copy_inputs_to}/businesses")
+        write_table(reviews, f"{config.copy_inputs_to}/reviews")
     write_table(rating_table(businesses, reviews), config.output_path, "parquet", "overwrite")
     return config.output_path
 

@@ -37,3 +37,18 @@ CASES = [
 def test_review_queries_match_sql(spark, request, which, query, sql, ordered):
     root = request.getfixturevalue(which)
     assert_same(query(spark, root), root, sql, ordered=ordered)
+
+
+def test_rating_etl_from_json_inputs_with_copies(spark, sf001):
+    from tessera.session import scratch_path
+    src = scratch_path(spark, "rating-json")
+    spark.read.parquet(f"{sf001}/businesses.parquet").write.json(f"{src}/b")
+    spark.read.parquet(f"{sf001}/reviews.parquet").write.json(f"{src}/r")
+    config = R.RatingConfig(f"{src}/b", f"{src}/r", f"{src}/out", "json", "json", copy_inputs_to=f"{src}/copies")
+    out = spark.read.parquet(R.run_rating_etl(spark, config))
+    expected = R.rating_etl(spark, sf001)
+    cols = ["id", "business_id", "avg_rating"]
+    assert sorted(map(repr, out.select(*cols).collect())) == sorted(map(repr, expected.select(*cols).collect()))
+    assert spark.read.parquet(f"{src}/copies/reviews").count() == spark.read.parquet(f"{sf001}/reviews.parquet").count()
+    with pytest.raises(ValueError):
+        R.read_data(spark, f"{src}/b", "xml")
