@@ -108,8 +108,10 @@ def parse_json(col: str | Column, schema: T.StructType) -> Column:
     of a JSON number.
     """
     text = _col(col).cast("string")
-    # from_json keeps the fields read before a truncation point; only whole objects count.
-    return F.when(F.json_object_keys(text).isNotNull(), F.from_json(text, schema, {"mode": "PERMISSIVE"}))
+    # from_json keeps the fields read before a truncation point or ahead of trailing text;
+    # only one whole object counts.
+    whole = F.json_object_keys(text).isNotNull() & text.rlike(r"\}\s*$")
+    return F.when(whole, F.from_json(text, schema, {"mode": "PERMISSIVE"}))
 
 
 def to_json_value(cols: Sequence[str | Column]) -> Column:

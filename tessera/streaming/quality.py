@@ -36,7 +36,8 @@ def ride_message_reason(value: str = "value") -> Column:
     text = raw.cast("string")
     v = F.try_parse_json(text)
     top = F.schema_of_variant(v)
-    malformed = ~F.is_valid_utf8(text) | v.isNull() | ~top.startswith("OBJECT")
+    malformed = (~F.is_valid_utf8(text) | v.isNull() | ~top.startswith("OBJECT")
+                 | ~text.rlike(r"\}\s*$"))
     bad_field = (
         _bad(_kind(v, "$.ride_id"), _NUMBER_OR_TEXT)
         | _bad(_kind(v, "$.driver_id"), _NUMBER_OR_TEXT)

@@ -88,3 +88,17 @@ def test_encoded_messages_parse_back_to_the_same_rides(spark, sf001):
     assert back.filter(F.col("key") != F.col("ride_id")).count() == 0
     assert back.drop("key").exceptAll(source).count() == 0
     assert source.exceptAll(back.drop("key")).count() == 0
+
+
+def test_parse_json_takes_only_one_whole_object(spark):
+    from tessera.functions.columns import parse_json
+    from tessera.streaming.quality import ride_message_reason
+    # Made-up message values: good, trailing text, truncated, wrong kind, not an object, NULL.
+    values = ['{"ride_id": 1, "fare": 2.5}', '{"ride_id": 1} trailing', '{"ride_id": 1, "fare"',
+              '{"ride_id": 1, "fare": "2.5"}', '[1, 2]', None, '{"ride_id": 1, "start_location": 5}\n']
+    df = spark.createDataFrame([(v,) for v in values], "value string")
+    out = df.select(parse_json("value", RIDE_SCHEMA).alias("r"), ride_message_reason().alias("why")).collect()
+    assert [(r.r.ride_id if r.r else None) for r in out] == ["1", None, None, "1", None, None, "1"]
+    assert out[3].r.fare is None and out[0].r.fare == 2.5
+    assert [r.why for r in out] == [None, "malformed", "malformed", "bad_field", "malformed", "null_value",
+                                    "bad_field"]
