@@ -226,3 +226,12 @@ def test_generators_and_inline_tables(spark):
     ids = surrogate_ids(inline_table(spark, [(1, "a"), (1, "a")], "id bigint, name string"), ["id", "name"])
     rows = ids.collect()
     assert rows[0].hash_id == rows[1].hash_id and rows[0].uuid != rows[1].uuid
+
+
+def test_cluster_conf_scales_the_shuffle_width():
+    from tessera.session import cluster_conf
+    small = cluster_conf(10 * 2**20, 8)
+    big = cluster_conf(100 * 2**40, 8000)
+    assert small["spark.sql.shuffle.partitions"] == "24"
+    assert int(big["spark.sql.shuffle.partitions"]) == 100 * 2**40 // (128 * 2**20)
+    assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
