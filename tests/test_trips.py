@@ -29,3 +29,36 @@ CASES = [
 def test_trip_queries_match_sql(spark, request, which, query, sql, ordered):
     root = request.getfixturevalue(which)
     assert_same(query(spark, root), root, sql, ordered=ordered)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_trip_elt_writes_detail_and_totals(spark, request, which):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from tessera.session import scratch_path
+    root = request.getfixturevalue(which)
+    zones_csv = scratch_path(spark, "zones-csv")
+    spark.read.parquet(f"{root}/zones.parquet").coalesce(1).write.option("header", True).csv(zones_csv)
+    out = scratch_path(spark, "trip-elt-test")
+    load = "2024-02-29"
+    paths = T.run_trip_elt(spark, f"{root}/trips.parquet", zones_csv, out, load_date=load)
+    sql = T.ENRICHED_TRIPS_SQL.replace("current_date", f"DATE '{load}'")
+    assert_same(T.read_enriched(spark, paths["trips"]), root, sql)
+    routes = spark.read.parquet(paths["routes"]).select(*T.route_totals(T.read_enriched(spark, paths["trips"])).columns)
+    assert_same(routes, root, T.TRIP_ROUTE_TOTALS_SQL.replace("current_date", f"DATE '{load}'"))
+    companies = spark.read.parquet(paths["companies"])
+    assert_same(companies.select(*T.company_totals(T.read_enriched(spark, paths["trips"])).columns), root,
+                T.TRIP_COMPANY_TOTALS_SQL.replace("current_date", f"DATE '{load}'"))
+    local = paths["trips"].replace("file:", "")
+    folders = [d for d in os.listdir(local) if not d.startswith(("_", "."))]
+    assert folders == [f"ingestion_timestamp={load}"]
+    assert {d.split("=")[1] for d in os.listdir(paths["companies"].replace("file:", "")) if "=" in d} <= \
+        {"Juno", "Uber", "Via", "Lyft", "Unknown"}
+    # Each detail file is sorted newest request first.
+    detail = spark.read.parquet(paths["trips"]).withColumn("f", F.input_file_name())
+    for f in [r.f for r in detail.select("f").distinct().collect()]:
+        times = [r.request_datetime for r in spark.read.parquet(f.replace("file:", "")).collect()]
+        present = [t for t in times if t is not None]
+        assert present == sorted(present, reverse=True)
