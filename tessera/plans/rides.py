@@ -72,17 +72,22 @@ def ride_customer_stream_join(spark: SparkSession, root: str) -> DataFrame:
     """Rides joined to customer messages on customer id (stream-stream inner join)."""
     rides = parsed(spark, root, RIDE_TOPIC)
     customers = parsed(spark, root, CUSTOMER_TOPIC).drop("event_time")
-    out = stream_join(rides, customers).select(*JOINED_RIDE_COLUMNS)
+    out = stream_join(rides, customers, salts=PROFILE_SALTS).select(*JOINED_RIDE_COLUMNS)
     return drain(spark, out, "ride-customer-join").select(*JOINED_RIDE_COLUMNS)
 
 
-def _profiled_rides(spark: SparkSession, root: str, watermark: str | None = None) -> DataFrame:
+# Join partitions each customer and driver is spread over in the ride-profile joins (hot riders and drivers).
+PROFILE_SALTS = 4
+
+
+def _profiled_rides(spark: SparkSession, root: str, watermark: str | None = None,
+                    salts: int = PROFILE_SALTS) -> DataFrame:
     rides = parsed(spark, root, RIDE_TOPIC)
     if watermark:
         rides = rides.withWatermark("event_time", watermark)
     customers = parsed(spark, root, CUSTOMER_TOPIC).drop("event_time")
     drivers = parsed(spark, root, DRIVER_TOPIC).drop("event_time")
-    return stream_join_three(rides, customers, drivers)
+    return stream_join_three(rides, customers, drivers, salts=salts)
 
 
 def ride_profile_stream_join(spark: SparkSession, root: str) -> DataFrame:
@@ -355,7 +360,8 @@ def run_fraud_alerts(spark: SparkSession, location: str, out: str, fmt: str = "p
         return parse_topic(topic_source(spark, location, [name], fmt=fmt, file_glob=file_glob), TOPIC_SCHEMAS[name])
 
     rides = topic(RIDE_TOPIC).withWatermark("event_time", "1 minute")
-    joined = stream_join_three(rides, topic(CUSTOMER_TOPIC).drop("event_time"), topic(DRIVER_TOPIC).drop("event_time"))
+    joined = stream_join_three(rides, topic(CUSTOMER_TOPIC).drop("event_time"), topic(DRIVER_TOPIC).drop("event_time"),
+                               salts=PROFILE_SALTS)
     return stream_fan_out({
         "customer_alerts": fraud_customers(joined, watermark=None),
         "driver_alerts": fraud_drivers(joined, watermark=None),

@@ -25,8 +25,25 @@ def _bounded(joined_cond, rides: DataFrame, profile: DataFrame, max_gap: str | N
             & (profile[time_col] <= rides["event_time"] + gap))
 
 
+def _salted_rides(rides: DataFrame, salts: int) -> DataFrame:
+    if salts <= 1 or "__salt" in rides.columns:
+        return rides
+    cols = [F.col(f"`{c}`") for c in rides.columns]
+    return rides.withColumn("__salt", F.pmod(F.xxhash64(*cols), F.lit(salts)).cast("int"))
+
+
+def _salted_profile(profile: DataFrame, salts: int) -> DataFrame:
+    if salts <= 1:
+        return profile
+    return profile.withColumn("__psalt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+
+
+def _salt_cond(cond, rides: DataFrame, profile: DataFrame, salts: int):
+    return cond & (rides["__salt"] == profile["__psalt"]) if salts > 1 else cond
+
+
 def stream_join(rides: DataFrame, customers: DataFrame, max_gap: str | None = None,
-                profile_time: str = "profile_time") -> DataFrame:
+                profile_time: str = "profile_time", salts: int = 1) -> DataFrame:
     """Inner join of rides to customer messages on customer id.
 
     Without ``max_gap`` the join has no time bound: every pair matches however far
@@ -36,20 +53,28 @@ def stream_join(rides: DataFrame, customers: DataFrame, max_gap: str | None = No
     ``customers`` may also be a batch frame, which makes this a stateless
     stream-static join. Repeated profiles and deliveries multiply rows; only the
     ride's event time is kept.
+
+    ``salts`` spreads each customer over that many join partitions: a ride takes
+    one salt from a hash of its own content and every profile message is copied
+    once per salt, so each pair still meets exactly once while a hot customer's
+    rides and state are split across tasks.
     """
-    c = _profile(customers, "customer_id", CUSTOMER_COLUMNS, profile_time if max_gap else None)
-    cond = _bounded(rides["customer_id"] == c["__customer_id"], rides, c, max_gap, profile_time)
-    out = rides.join(c, cond, "inner").drop("__customer_id")
-    return out.drop(profile_time) if max_gap else out
+    r = _salted_rides(rides, salts)
+    c = _salted_profile(_profile(customers, "customer_id", CUSTOMER_COLUMNS, profile_time if max_gap else None), salts)
+    cond = _bounded(r["customer_id"] == c["__customer_id"], r, c, max_gap, profile_time)
+    out = r.join(c, _salt_cond(cond, r, c, salts), "inner").drop("__customer_id", "__psalt")
+    out = out.drop(profile_time) if max_gap else out
+    return out if "__salt" in rides.columns else out.drop("__salt")
 
 
 def stream_join_three(rides: DataFrame, customers: DataFrame, drivers: DataFrame, max_gap: str | None = None,
-                      profile_time: str = "profile_time") -> DataFrame:
+                      profile_time: str = "profile_time", salts: int = 1) -> DataFrame:
     """Rides joined to customer messages and then to driver messages (two chained inner joins)."""
-    d = _profile(drivers, "driver_id", DRIVER_COLUMNS, profile_time if max_gap else None)
-    joined = stream_join(rides, customers, max_gap, profile_time)
+    r = _salted_rides(rides, salts)
+    d = _salted_profile(_profile(drivers, "driver_id", DRIVER_COLUMNS, profile_time if max_gap else None), salts)
+    joined = stream_join(r, customers, max_gap, profile_time, salts)
     cond = _bounded(joined["driver_id"] == d["__driver_id"], joined, d, max_gap, profile_time)
-    out = joined.join(d, cond, "inner").drop("__driver_id")
+    out = joined.join(d, _salt_cond(cond, joined, d, salts), "inner").drop("__driver_id", "__psalt", "__salt")
     return out.drop(profile_time) if max_gap else out
 
 

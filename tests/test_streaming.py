@@ -87,3 +87,16 @@ def test_time_bounded_stream_join_keeps_close_pairs_only(spark, sf001):
     from tessera.streaming.sinks import run_until_done, stream_to_table
     run_until_done([stream_to_table(stream_join(srides, scust, max_gap="1 hour"), f"{base}/t", f"{base}/c")])
     assert spark.read.parquet(f"{base}/t").count() == near.count()
+
+
+def test_salted_stream_joins_equal_plain_joins(spark, odd):
+    from tessera.streaming.joins import stream_join, stream_join_three
+    rides = R.parsed(spark, odd, R.RIDE_TOPIC, streaming=False)
+    customers = R.parsed(spark, odd, R.CUSTOMER_TOPIC, streaming=False).drop("event_time")
+    drivers = R.parsed(spark, odd, R.DRIVER_TOPIC, streaming=False).drop("event_time")
+    plain = stream_join(rides, customers)
+    assert _rows(stream_join(rides, customers, salts=5)) == _rows(plain)
+    plain3 = stream_join_three(rides, customers, drivers)
+    salted3 = stream_join_three(rides, customers, drivers, salts=5)
+    assert salted3.columns == plain3.columns
+    assert _rows(salted3) == _rows(plain3)
