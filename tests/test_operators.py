@@ -235,3 +235,28 @@ def test_cluster_conf_scales_the_shuffle_width():
     assert small["spark.sql.shuffle.partitions"] == "24"
     assert int(big["spark.sql.shuffle.partitions"]) == 100 * 2**40 // (128 * 2**20)
     assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def test_register_table_never_replaces_a_managed_table(spark, sf001):
+    from tessera.sources.catalog import register_table
+    spark.sql("CREATE DATABASE IF NOT EXISTS guard_db")
+    spark.sql("DROP TABLE IF EXISTS guard_db.managed")
+    spark.range(3).write.saveAsTable("guard_db.managed")
+    with pytest.raises(ValueError, match="MANAGED"):
+        register_table(spark, "guard_db", "managed", f"{sf001}/stores.parquet")
+    assert spark.table("guard_db.managed").count() == 3
+    name = register_table(spark, "guard_db", "ext", f"{sf001}/stores.parquet")
+    assert register_table(spark, "guard_db", "ext", f"{sf001}/countries.parquet") == name
+    assert spark.table(name).count() == 12
+
+
+def test_average_over_join_on_the_three_business_case(spark):
+    from tessera.operators.aggregates import average_over_join
+    # Made-up businesses 1, 2 and 3 with one review each.
+    businesses = spark.createDataFrame([("1", "A", 4.0, 10), ("2", "B", 3.5, 5), ("3", "C", 5.0, 1)],
+                                       "business_id string, name string, stars double, review_count bigint")
+    reviews = spark.createDataFrame([("r1", "u1", "1", 5), ("r2", "u2", "2", 4), ("r3", "", "3", 3)],
+                                    "review_id string, user_id string, business_id string, stars bigint")
+    out = average_over_join(reviews.withColumnRenamed("stars", "review_stars"), businesses, "business_id",
+                            "business_id", "review_stars", "average_stars")
+    assert sorted((r.business_id, r.average_stars) for r in out.collect()) == [("1", 5.0), ("2", 4.0), ("3", 3.0)]
