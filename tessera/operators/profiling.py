@@ -174,18 +174,13 @@ def profile_columns(df: DataFrame, rsd: float = 0.02) -> DataFrame:
         elif isinstance(f.dataType, T.BooleanType):
             kind = F.lit("Boolean")
         elif isinstance(f.dataType, T.StringType):
-            kind = (F.when(F.col(f"nn{i}") == 0, F.lit("Unknown"))
-                     .when(F.col(f"ni{i}") == 0, F.lit("Integral"))
+            kind = (F.when(F.col(f"ni{i}") == 0, F.lit("Integral"))
                      .when(F.col(f"nf{i}") == 0, F.lit("Fractional"))
                      .when(F.col(f"nb{i}") == 0, F.lit("Boolean"))
                      .otherwise(F.lit("String")))
         else:
-            kind = F.lit(f.dataType.simpleString())
-        if isinstance(f.dataType, T.StringType):
-            pass
-        elif not isinstance(f.dataType, (T.BooleanType,) + _INTEGRAL + _FRACTIONAL):
-            kind = F.lit("Unknown")
-        kind = F.when((F.col(f"nn{i}") == 0), F.lit("Unknown")).otherwise(kind)
+            kind = F.lit("String")
+        kind = F.when(F.col(f"nn{i}") == 0, F.lit("Unknown")).otherwise(kind)
         numeric = isinstance(f.dataType, _INTEGRAL + _FRACTIONAL)
         none = F.lit(None).cast("double")
         rows.append(F.struct(
