@@ -263,3 +263,11 @@ TRANSACTION_ETL_SQL = """
 SELECT t.id, t.amount, c.name AS country_name, s.employees, s.name AS store_name
 FROM transactions t LEFT JOIN stores s ON t.store_id = s.id LEFT JOIN countries c ON t.country_id = c.id
 """
+
+
+def run_transaction_etl(spark: SparkSession, n: int, out: str, parts: int | None = None, seed: int = 42) -> str:
+    """Generate ``n`` transactions with their stores and countries on the cluster, join and overwrite at ``out``."""
+    from tessera.sources.generate import gen_star
+
+    star = gen_star(spark, n, parts, seed)
+    return write_table(transaction_table(star["transactions"], star["stores"], star["countries"]), out)

@@ -52,3 +52,11 @@ def test_rating_etl_from_json_inputs_with_copies(spark, sf001):
     assert spark.read.parquet(f"{src}/copies/reviews").count() == spark.read.parquet(f"{sf001}/reviews.parquet").count()
     with pytest.raises(ValueError):
         R.read_data(spark, f"{src}/b", "xml")
+
+
+def test_generated_transaction_etl(spark):
+    from tessera.session import scratch_path
+    out = spark.read.parquet(R.run_transaction_etl(spark, 5000, scratch_path(spark, "tx-gen"), parts=4))
+    assert out.count() == 5000 and out.select("id").distinct().count() == 5000
+    assert out.filter("store_name IS NULL").count() == 50
+    assert out.filter("country_name IS NULL").count() == 0

@@ -100,3 +100,15 @@ def test_salted_stream_joins_equal_plain_joins(spark, odd):
     salted3 = stream_join_three(rides, customers, drivers, salts=5)
     assert salted3.columns == plain3.columns
     assert _rows(salted3) == _rows(plain3)
+
+
+def test_default_trigger_stream_to_memory(spark, sf001):
+    from tessera.streaming.sinks import stream_micro_batch
+    rides = R.parsed(spark, sf001, R.RIDE_TOPIC)
+    q = stream_micro_batch(rides, sink="memory", name="rides_micro_batch")
+    try:
+        q.processAllAvailable()
+        assert spark.sql("SELECT count(*) FROM rides_micro_batch").first()[0] == \
+            R.parsed(spark, sf001, R.RIDE_TOPIC, streaming=False).count()
+    finally:
+        q.stop()
