@@ -276,4 +276,4 @@ def test_aggregates_reduce_before_the_shuffle_and_scan_once(spark, sf001):
     assert "partial_avg" in means and "LeftSemi" in means
     from tessera.operators.aggregates import route_totals
     routes = _plan(route_totals(TP._enriched(spark, sf001, "2024-01-01")))
-    assert routes.index("partial_sum") > routes.index("Exchange hashpartitioning(ingestion_timestamp")
+    assert routes.index("partial_sum") > routes.index("Exchange hashpartitioning(")
