@@ -131,19 +131,32 @@ def store_country_cross(spark: SparkSession, root: str) -> DataFrame:
     return join_cross(stores, countries, max_rows=100_000)
 
 
+def joined_review_stats(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
+    """Per business row: its city and the sum and count of its reviews' non-NULL stars.
+
+    Reviews are reduced per business before the join (partial aggregation first),
+    so the join moves one row per business instead of every review, while any
+    mean over joined reviews stays exact: each business row carries its reviews'
+    totals, and a business listed twice carries them twice.
+    """
+    stats = reviews.groupBy("business_id").agg(F.sum("stars").alias("stars_sum"),
+                                                 F.count("stars").alias("stars_count"))
+    return stats.join(businesses.select("business_id", "city"), "business_id", "inner")
+
+
 def city_review_average(spark: SparkSession, root: str) -> DataFrame:
     """Mean review stars per business city over the review-business join.
 
-    The joined reviews are persisted (memory, spilling to disk) so later steps of
-    the job reuse them; the small per-city result is checkpointed to the shared
-    folder before the join is released.
+    The joined review totals are persisted (memory, spilling to disk) so later
+    steps of the job reuse them; the small per-city result is checkpointed to the
+    shared folder before the join is released.
     """
     reviews, businesses = _inputs(spark, root)
-    joined = (reviews.select("business_id", "stars")
-                     .join(businesses.select("business_id", "city"), "business_id", "inner")
-                     .persist(StorageLevel.MEMORY_AND_DISK))
+    joined = joined_review_stats(reviews, businesses).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        by_city = joined.groupBy("city").agg(F.avg("stars").alias("avg_stars")).checkpoint(eager=True)
+        by_city = (joined.groupBy("city")
+                         .agg(F.try_divide(F.sum("stars_sum").cast("double"), F.sum("stars_count")).alias("avg_stars"))
+                         .checkpoint(eager=True))
     finally:
         joined.unpersist()
     return by_city
