@@ -116,6 +116,13 @@ def review_day_counts(spark: SparkSession, root: str) -> DataFrame:
                    .orderBy(F.col("reviews").desc(), F.col("day").asc()))
 
 
+def review_business_hot_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Reviews per business id, busiest first (ties by id, NULL last): the join-skew profile of the reviews."""
+    from tessera.operators.aggregates import hot_keys
+
+    return hot_keys(read_table(spark, root, "reviews"), "business_id", "reviews")
+
+
 def review_skew_amplification(spark: SparkSession, root: str, day: str = HOT_DAY, copies: int = 5) -> DataFrame:
     """The reviews plus ``copies`` copies of each moved to ``day``, overwritten as Parquet and read back."""
     reviews = read_table(spark, root, "reviews")
@@ -284,3 +291,7 @@ def run_transaction_etl(spark: SparkSession, n: int, out: str, parts: int | None
 
     star = gen_star(spark, n, parts, seed)
     return write_table(transaction_table(star["transactions"], star["stores"], star["countries"]), out)
+
+REVIEW_BUSINESS_HOT_KEYS_SQL = """
+SELECT business_id, count(*) AS reviews FROM reviews GROUP BY 1 ORDER BY 2 DESC, 1 ASC NULLS LAST
+"""

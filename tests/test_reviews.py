@@ -13,6 +13,7 @@ CASES = [
     (R.review_business_join, R.REVIEW_BUSINESS_JOIN_SQL, False),
     (R.hot_date_review_join, R.HOT_DATE_REVIEW_JOIN_SQL, False),
     (R.review_day_counts, R.REVIEW_DAY_COUNTS_SQL, True),
+    (R.review_business_hot_keys, R.REVIEW_BUSINESS_HOT_KEYS_SQL, True),
     (R.review_skew_amplification, R.REVIEW_SKEW_AMPLIFICATION_SQL, False),
     (R.store_country_cross, R.STORE_COUNTRY_CROSS_SQL, False),
     (R.city_review_average, R.CITY_REVIEW_AVERAGE_SQL, False),
