@@ -116,3 +116,25 @@ def validate_reviews(df: DataFrame) -> Validation:
 def validate_users(df: DataFrame) -> Validation:
     """Reviewers: missing cells, repeated ``user_id``, ``average_stars`` outside 0 to 5."""
     return validate(df, "user_id", range_violation(F.col("average_stars"), 0.0, 5.0))
+
+
+def write_validation(v: Validation, out: str) -> DataFrame:
+    """Write a check's three outputs under ``out`` and return the summary computed from them.
+
+    ``missing`` (one row of per-column counts), ``duplicates`` (key, count) and
+    ``invalid`` (the failing rows) are overwritten as Parquet. The summary reads
+    them back: row counts come from the Parquet footers, and missing cells are the
+    sum of the one-row missing table.
+    """
+    for name, df in (("missing", v.missing), ("duplicates", v.duplicates), ("invalid", v.invalid)):
+        df.write.mode("overwrite").parquet(f"{out}/{name}")
+    spark = v.missing.sparkSession
+    missing = spark.read.parquet(f"{out}/missing")
+    duplicates = spark.read.parquet(f"{out}/duplicates").count()
+    invalid = spark.read.parquet(f"{out}/invalid").count()
+    total = F.lit(0)
+    for c in missing.columns:
+        total = total + F.coalesce(F.col(f"`{c}`"), F.lit(0))
+    return missing.select(total.cast("bigint").alias("missing_cells"),
+                          F.lit(duplicates).cast("bigint").alias("duplicate_keys"),
+                          F.lit(invalid).cast("bigint").alias("invalid_rows"))

@@ -8,24 +8,40 @@ from tessera.operators.profiling import (HALF_STARS, analyze, diff_tables, estim
                                          is_contained_in, is_non_negative, is_unique, profile_columns,
                                          profile_report as statistical_profile, suggest_constraints, verify)
 from tessera.operators.quality import (duplicate_keys, off_step, out_of_range, validate_business,
-                                       validate_reviews, validate_users)
+                                       validate_reviews, validate_users, write_validation)
+from tessera.session import scratch_path
 from tessera.sources.files import read_table, read_with_schema, table_path
 from tessera.sources.schemas import BUSINESS_SCHEMA
 
 
 def validate_businesses(spark: SparkSession, root: str) -> DataFrame:
-    """Missing cells, repeated business ids and ratings off the half-star scale, as one summary row."""
-    return validate_business(read_table(spark, root, "businesses")).summary
+    """Missing cells, repeated business ids and ratings off the half-star scale.
+
+    Writes the per-column missing counts, the repeated ids and the invalid rows,
+    and returns one summary row computed from them.
+    """
+    return write_validation(validate_business(read_table(spark, root, "businesses")),
+                            scratch_path(spark, "validate-businesses"))
 
 
 def validate_reviews_table(spark: SparkSession, root: str) -> DataFrame:
-    """Missing cells, repeated review ids and ratings outside one to five, as one summary row."""
-    return validate_reviews(read_table(spark, root, "reviews")).summary
+    """Missing cells, repeated review ids and ratings outside one to five.
+
+    Writes the per-column missing counts, the repeated ids and the invalid rows,
+    and returns one summary row computed from them.
+    """
+    return write_validation(validate_reviews(read_table(spark, root, "reviews")),
+                            scratch_path(spark, "validate-reviews"))
 
 
 def validate_reviewers(spark: SparkSession, root: str) -> DataFrame:
-    """Missing cells, repeated user ids and average ratings outside zero to five, as one summary row."""
-    return validate_users(read_table(spark, root, "reviewers")).summary
+    """Missing cells, repeated user ids and average ratings outside zero to five.
+
+    Writes the per-column missing counts, the repeated ids and the invalid rows,
+    and returns one summary row computed from them.
+    """
+    return write_validation(validate_users(read_table(spark, root, "reviewers")),
+                            scratch_path(spark, "validate-reviewers"))
 
 
 def duplicate_review_ids(spark: SparkSession, root: str) -> DataFrame:

@@ -277,3 +277,13 @@ def test_aggregates_reduce_before_the_shuffle_and_scan_once(spark, sf001):
     from tessera.operators.aggregates import route_totals
     routes = _plan(route_totals(TP._enriched(spark, sf001, "2024-01-01")))
     assert routes.index("partial_sum") > routes.index("Exchange hashpartitioning(")
+
+
+def test_written_validation_agrees_with_the_single_pass_summary(spark, odd):
+    from tessera.session import scratch_path
+    for table, fn in (("businesses", Q.validate_business), ("reviews", Q.validate_reviews),
+                      ("reviewers", Q.validate_users)):
+        v = fn(spark.read.parquet(f"{odd}/{table}.parquet"))
+        out = scratch_path(spark, f"validation-{table}")
+        assert Q.write_validation(v, out).first() == v.summary.first()
+        assert spark.read.parquet(f"{out}/duplicates").columns[1] == "count"
