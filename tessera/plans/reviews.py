@@ -40,6 +40,23 @@ class RatingConfig:
     review_format: str = "parquet"
     copy_inputs_to: str | None = None
 
+    @classmethod
+    def from_mapping(cls, conf: dict) -> "RatingConfig":
+        """Build from a mapping such as a parsed JSON config file; unknown keys are refused."""
+        known = set(cls.__dataclass_fields__)
+        extra = set(conf) - known
+        if extra:
+            raise ValueError(f"unknown rating ETL settings: {sorted(extra)}")
+        return cls(**conf)
+
+    @classmethod
+    def from_json(cls, path: str) -> "RatingConfig":
+        """Read the settings from a local JSON file."""
+        import json
+
+        with open(path, encoding="utf-8") as fh:
+            return cls.from_mapping(json.load(fh))
+
 
 def rating_table(businesses: DataFrame, reviews: DataFrame) -> DataFrame:
     """Active businesses (stars >= 1) joined to the mean stars of their reviews.

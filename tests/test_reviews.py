@@ -61,3 +61,14 @@ def test_generated_transaction_etl(spark):
     assert out.count() == 5000 and out.select("id").distinct().count() == 5000
     assert out.filter("store_name IS NULL").count() == 50
     assert out.filter("country_name IS NULL").count() == 0
+
+
+def test_rating_config_from_json(tmp_path):
+    import json
+    path = tmp_path / "rating.json"
+    path.write_text(json.dumps({"business_path": "b", "review_path": "r", "output_path": "o",
+                                "business_format": "json"}))
+    conf = R.RatingConfig.from_json(str(path))
+    assert (conf.business_format, conf.review_format, conf.output_path) == ("json", "parquet", "o")
+    with pytest.raises(ValueError):
+        R.RatingConfig.from_mapping({"business_path": "b", "review_path": "r", "output_path": "o", "oops": 1})
