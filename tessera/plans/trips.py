@@ -168,6 +168,17 @@ def company_fare_totals(spark: SparkSession, root: str) -> DataFrame:
                        F.sum("trip_time").alias("total_trip_time")))
 
 
+def trip_partition_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Rows in each partition of the trip scan, to size later repartition or coalesce steps.
+
+    Counted by the tasks holding the partitions (one grouped count), not by
+    collecting partitions to the driver.
+    """
+    from tessera.operators.layout import partition_profile
+
+    return partition_profile(read_table(spark, root, "trips").select("pickup_datetime"))
+
+
 def trip_row_count(spark: SparkSession, root: str) -> DataFrame:
     """Number of trip rows; Parquet answers it from the files without decoding any column."""
     return read_table(spark, root, "trips").agg(F.count(F.lit(1)).alias("trips"))

@@ -62,3 +62,13 @@ def test_trip_elt_writes_detail_and_totals(spark, request, which):
         times = [r.request_datetime for r in spark.read.parquet(f.replace("file:", "")).collect()]
         present = [t for t in times if t is not None]
         assert present == sorted(present, reverse=True)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_trip_partition_profile_covers_every_row(spark, request, which):
+    from pyspark.sql import functions as F
+    root = request.getfixturevalue(which)
+    prof = T.trip_partition_profile(spark, root)
+    total = spark.read.parquet(f"{root}/trips.parquet").count()
+    assert prof.agg(F.sum("rows")).first()[0] == total
+    assert prof.select("partition").distinct().count() == prof.count()
