@@ -239,12 +239,13 @@ def test_cluster_conf_scales_the_shuffle_width():
 
 def test_register_table_never_replaces_a_managed_table(spark, sf001):
     from tessera.sources.catalog import register_table
+    import uuid
+    managed = f"managed_{uuid.uuid4().hex[:8]}"
     spark.sql("CREATE DATABASE IF NOT EXISTS guard_db")
-    spark.sql("DROP TABLE IF EXISTS guard_db.managed")
-    spark.range(3).write.saveAsTable("guard_db.managed")
+    spark.range(3).write.saveAsTable(f"guard_db.{managed}")
     with pytest.raises(ValueError, match="MANAGED"):
-        register_table(spark, "guard_db", "managed", f"{sf001}/stores.parquet")
-    assert spark.table("guard_db.managed").count() == 3
+        register_table(spark, "guard_db", managed, f"{sf001}/stores.parquet")
+    assert spark.table(f"guard_db.{managed}").count() == 3
     name = register_table(spark, "guard_db", "ext", f"{sf001}/stores.parquet")
     assert register_table(spark, "guard_db", "ext", f"{sf001}/countries.parquet") == name
     assert spark.table(name).count() == 12
