@@ -288,3 +288,42 @@ def test_written_validation_agrees_with_the_single_pass_summary(spark, odd):
         out = scratch_path(spark, f"validation-{table}")
         assert Q.write_validation(v, out).first() == v.summary.first()
         assert spark.read.parquet(f"{out}/duplicates").columns[1] == "count"
+
+
+def test_small_helpers(spark):
+    from tessera.functions.columns import (deterministic_bucket, epoch_to_text, round_half_up, salt_key,
+                                           stamp_text, text_length)
+    from tessera.operators.aggregates import aggregate, count_per_key, hot_keys, row_count, value_counts
+    from tessera.operators.joins import join_on, join_using
+    from tessera.operators.relational import (filter_active, filter_rows, flatten_struct, point_lookup, preview,
+                                              project, sort_rows, stamp_ingestion)
+    # Made-up keyed rows, one with a NULL key.
+    df = spark.createDataFrame([("a", 1, 2.345, 1700000000), ("a", 2, 0.5, 0), (None, 3, 1.0, 60)],
+                               "k string, v int, x double, t bigint")
+    row = df.select(salt_key("k", F.lit(3)).alias("s"), deterministic_bucket(["k", "v"], 4).alias("b"),
+                    epoch_to_text("t").alias("e"), round_half_up("x", 2).alias("r"),
+                    text_length("k").alias("n")).collect()
+    assert row[0].s == "a_3" and row[2].s is None and all(0 <= r.b < 4 for r in row)
+    assert row[1].e.endswith("00:00:00") and row[0].r == 2.35 and row[2].n is None
+    assert df.select(stamp_text("2024-01-02 03:04:05").alias("l")).first().l == "2024-01-02 03:04:05.000"
+    assert {r.k: r.total for r in count_per_key(df, "k").collect()} == {"a": 2, None: 0}
+    assert [r["count"] for r in value_counts(df, "k").collect()] == [2, 1]
+    assert hot_keys(df, "k", only="a").first()["count"] == 2
+    assert row_count(df).first()["count"] == 3
+    assert {r.k: r.m for r in aggregate(df, "k", "v", "max", "m").collect()} == {"a": 2, None: 3}
+    with pytest.raises(ValueError):
+        aggregate(df, "k", "v", "median", "m")
+    assert project(df, ["k", "v"], {"v": "value"}).columns == ["k", "value"]
+    assert filter_rows(df, "v >= 2").count() == 2 and filter_rows(df, F.col("v") < 2).count() == 1
+    assert point_lookup(df, "v", "3").count() == 1 and preview(df, 2).count() == 2
+    assert [r.v for r in sort_rows(df, [F.col("v").desc()]).collect()] == [3, 2, 1]
+    assert stamp_ingestion(df, "2024-05-01").schema["ingestion_timestamp"].dataType.simpleString() == "date"
+    stars = spark.createDataFrame([(0.5,), (1.0,), (None,)], "stars double")
+    assert filter_active(stars).count() == 1
+    dim = spark.createDataFrame([("a", "A")], "key string, name string")
+    assert join_on(df, dim, "k", "key", "left").columns[-2:] == ["key", "name"]
+    assert join_using(df, dim.withColumnRenamed("key", "k"), "k").count() == 2
+    nested = spark.createDataFrame([(1, (2, (3.0, 4.0))), (5, None)],
+                                   "id int, s struct<a:int, c:struct<lat:double, lng:double>>")
+    flat = flatten_struct(nested, "s")
+    assert flat.columns == ["id", "a", "lat", "lng"] and flat.collect()[1].lat is None
