@@ -27,6 +27,9 @@ FEED = "ride_feed"
 RIDE_TOPIC, CUSTOMER_TOPIC, DRIVER_TOPIC, AVRO_TOPIC = "ride-json", "customer-json", "driver-json", "ride-avro"
 TOPIC_SCHEMAS = {RIDE_TOPIC: RIDE_SCHEMA, CUSTOMER_TOPIC: CUSTOMER_SCHEMA, DRIVER_TOPIC: DRIVER_SCHEMA}
 
+# Join partitions each customer and driver is spread over in the ride-profile joins (hot riders and drivers).
+PROFILE_SALTS = 4
+
 
 def feed(spark: SparkSession, root: str, topics: Sequence[str], streaming: bool = True) -> DataFrame:
     """The message feed stored as ``<root>/ride_feed.parquet``, narrowed to ``topics``."""
@@ -76,10 +79,6 @@ def ride_customer_stream_join(spark: SparkSession, root: str) -> DataFrame:
     return drain(spark, out, "ride-customer-join").select(*JOINED_RIDE_COLUMNS)
 
 
-# Join partitions each customer and driver is spread over in the ride-profile joins (hot riders and drivers).
-PROFILE_SALTS = 4
-
-
 def _profiled_rides(spark: SparkSession, root: str, watermark: str | None = None,
                     salts: int = PROFILE_SALTS) -> DataFrame:
     rides = parsed(spark, root, RIDE_TOPIC)
