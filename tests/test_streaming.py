@@ -112,3 +112,12 @@ def test_default_trigger_stream_to_memory(spark, sf001):
             R.parsed(spark, sf001, R.RIDE_TOPIC, streaming=False).count()
     finally:
         q.stop()
+
+
+def test_stream_sessions_equal_bucketed_batch_sessions(spark, sf001):
+    from tessera.operators.sessions import session_counts
+    streamed = R.driver_sessions(spark, sf001)
+    drivers = R.parsed(spark, sf001, R.DRIVER_TOPIC, streaming=False)
+    latest = drivers.agg(F.max("event_time")).first()[0]
+    batch = closed_windows(session_counts(drivers, "driver_id", "10 minutes"), "session_window", latest, 300)
+    assert _rows(streamed) == _rows(batch.select(*streamed.columns))
