@@ -66,6 +66,17 @@ def driver_sessions(spark: SparkSession, root: str) -> DataFrame:
     return drain(spark, out, "driver-sessions").select("session_window", "driver_id", "session_count")
 
 
+def driver_ride_sessions(spark: SparkSession, root: str, gap: str = "10 minutes") -> DataFrame:
+    """Sessions of ride messages per driver over the whole feed (a new session after ``gap`` without a ride).
+
+    Batch, and split by time bucket so the busiest drivers are sessionized by many
+    tasks; equal to Spark's ``session_window`` grouping.
+    """
+    from tessera.operators.sessions import session_counts
+
+    return session_counts(parsed(spark, root, RIDE_TOPIC, streaming=False), "driver_id", gap)
+
+
 RIDE_FIELDS = [f.name for f in RIDE_SCHEMA.fields]
 JOINED_RIDE_COLUMNS = RIDE_FIELDS + ["event_time", "customer_name", "email", "phone_number", "address"]
 PROFILE_RIDE_COLUMNS = JOINED_RIDE_COLUMNS + ["driver_name", "license_number", "rating"]
@@ -365,3 +376,18 @@ def run_fraud_alerts(spark: SparkSession, location: str, out: str, fmt: str = "p
         "customer_alerts": fraud_customers(joined, watermark=None),
         "driver_alerts": fraud_drivers(joined, watermark=None),
     }, out, trigger=trigger)
+
+DRIVER_RIDE_SESSIONS_SQL = f"""
+WITH d AS ({RIDES_SQL}),
+g AS (
+  SELECT driver_id, event_time,
+         CASE WHEN event_time - lag(event_time) OVER (PARTITION BY driver_id ORDER BY event_time)
+                   <= INTERVAL 10 MINUTE THEN 0 ELSE 1 END AS fresh
+  FROM d WHERE event_time IS NOT NULL
+),
+s AS (SELECT driver_id, event_time, sum(fresh) OVER (PARTITION BY driver_id ORDER BY event_time
+                                                      ROWS UNBOUNDED PRECEDING) AS sid FROM g)
+SELECT {{'start': min(event_time), 'end': max(event_time) + INTERVAL 10 MINUTE}} AS session_window, driver_id,
+       count(*) AS session_count
+FROM s GROUP BY driver_id, sid
+"""

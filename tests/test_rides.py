@@ -25,6 +25,7 @@ CASES = [
     (R.customer_topic_landing, R.CUSTOMER_TOPIC_LANDING_SQL),
     (R.driver_topic_landing, R.DRIVER_TOPIC_LANDING_SQL),
     (R.ride_message_quarantine, R.RIDE_MESSAGE_QUARANTINE_SQL),
+    (R.driver_ride_sessions, R.DRIVER_RIDE_SESSIONS_SQL),
 ]
 
 
