@@ -41,10 +41,16 @@ def parsed(spark: SparkSession, root: str, topic: str, streaming: bool = True) -
     return parse_topic(feed(spark, root, [topic], streaming), TOPIC_SCHEMAS[topic])
 
 
+def state_partitions(spark: SparkSession) -> int:
+    """State partitions for a new stream checkpoint: one per core of the cluster."""
+    return spark.sparkContext.defaultParallelism
+
+
 def drain(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """Run a stream until its input is drained into a fresh table folder; return the table."""
     base = scratch_path(spark, name)
-    run_until_done([stream_to_table(df, f"{base}/table", f"{base}/checkpoint")])
+    run_until_done([stream_to_table(df, f"{base}/table", f"{base}/checkpoint",
+                                    state_partitions=state_partitions(spark))])
     return spark.read.parquet(f"{base}/table")
 
 
@@ -159,7 +165,8 @@ def ride_message_quarantine(spark: SparkSession, root: str) -> DataFrame:
     base = scratch_path(spark, "ride-quarantine")
     run_until_done([
         stream_to_table(bad.select("topic", "partition", "offset", "reason", "key", "value", "timestamp"),
-                        f"{base}/quarantine", f"{base}/checkpoint-quarantine"),
+                        f"{base}/quarantine", f"{base}/checkpoint-quarantine",
+                        state_partitions=state_partitions(spark)),
         stream_to_table(parse_topic(good, RIDE_SCHEMA).drop("event_time"), f"{base}/rides", f"{base}/checkpoint-rides"),
     ])
     return spark.read.parquet(f"{base}/quarantine").select("topic", "partition", "offset", "reason")
@@ -375,7 +382,7 @@ def run_fraud_alerts(spark: SparkSession, location: str, out: str, fmt: str = "p
     return stream_fan_out({
         "customer_alerts": fraud_customers(joined, watermark=None),
         "driver_alerts": fraud_drivers(joined, watermark=None),
-    }, out, trigger=trigger)
+    }, out, trigger=trigger, state_partitions=state_partitions(spark))
 
 DRIVER_RIDE_SESSIONS_SQL = f"""
 WITH d AS ({RIDES_SQL}),
