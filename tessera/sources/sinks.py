@@ -61,20 +61,29 @@ def write_landing(df: DataFrame, root: str, source: str, entity: str, fmt: str =
     return path
 
 
-def lakehouse_available(spark: SparkSession, fmt: str) -> bool:
-    """True when the session can load the ``delta`` or ``iceberg`` data source."""
-    jvm = spark.sparkContext._jvm
-    classes = {
-        "delta": "io.delta.sql.DeltaSparkSessionExtension",
-        "iceberg": "org.apache.iceberg.spark.source.IcebergSource",
-    }
+# A class each optional connector ships, to tell whether its package is on the session's classpath.
+CONNECTOR_CLASSES = {
+    "delta": "io.delta.sql.DeltaSparkSessionExtension",
+    "iceberg": "org.apache.iceberg.spark.source.IcebergSource",
+    "kafka": "org.apache.spark.sql.kafka010.KafkaSourceProvider",
+    "avro": "org.apache.spark.sql.avro.AvroDataToCatalyst",
+}
+
+
+def connector_available(spark: SparkSession, name: str) -> bool:
+    """True when the optional connector ``name`` (delta, iceberg, kafka, avro) is installed in the session."""
     try:
-        jvm.java.lang.Class.forName(classes[fmt])
+        spark.sparkContext._jvm.java.lang.Class.forName(CONNECTOR_CLASSES[name])
         return True
     except Exception:
         return False
 
 
+def lakehouse_available(spark: SparkSession, fmt: str) -> bool:
+    """True when the session can load the ``delta`` or ``iceberg`` data source."""
+    return connector_available(spark, fmt)
+
+
 class FormatUnavailable(RuntimeError):
     """The requested table format is not installed in this session."""
 

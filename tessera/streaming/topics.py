@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.functions.columns import parse_json
+from tessera.sources.sinks import FormatUnavailable, connector_available
 from tessera.sources.schemas import MESSAGE_SCHEMA
 
 
@@ -28,6 +29,9 @@ def topic_source(spark: SparkSession, location: str, topics: Sequence[str], stre
     files matching ``file_glob``. A missing connector raises instead of falling back.
     """
     if fmt == "kafka":
+        if not connector_available(spark, "kafka"):
+            raise FormatUnavailable("the Kafka connector is not available in this Spark session; add the "
+                                    "spark-sql-kafka package to read topics from a broker")
         reader = spark.readStream if streaming else spark.read
         raw = (reader.format("kafka").option("kafka.bootstrap.servers", location)
                .option("subscribe", ",".join(topics)).option("startingOffsets", "earliest")

@@ -103,3 +103,19 @@ def test_parse_json_takes_only_one_whole_object(spark):
     assert out[3].r.fare is None and out[0].r.fare == 2.5
     assert [r.why for r in out] == [None, "malformed", "malformed", "bad_field", "malformed", "null_value",
                                     "bad_field"]
+
+
+def test_avro_schema_text_and_missing_connectors(spark, sf001):
+    import json
+
+    from tessera.functions.avro import avro_schema_json
+    from tessera.sources.sinks import FormatUnavailable, connector_available
+    from tessera.streaming.topics import topic_source
+    schema = json.loads(avro_schema_json(AVRO_RIDE_SCHEMA, "ride"))
+    assert schema["type"] == "record" and [f["name"] for f in schema["fields"]][:3] == \
+        ["ride_id", "driver_id", "customer_id"]
+    assert schema["fields"][3]["type"]["fields"] == [{"name": "lat", "type": "float"}, {"name": "lon", "type": "float"}]
+    assert schema["fields"][5]["type"] == "long" and schema["fields"][7]["type"] == "float"
+    if not connector_available(spark, "kafka"):
+        with pytest.raises(FormatUnavailable):
+            topic_source(spark, "localhost:9092", ["ride-json"], fmt="kafka")
