@@ -366,6 +366,22 @@ def late_ride_drops_from(spark: SparkSession, feed_dir: str, delay: str = "1 min
                                          "event_time timestamp, watermark timestamp, batch_id int")
 
 
+def ride_arrival_lateness(spark: SparkSession, root: str) -> DataFrame:
+    """Ride messages delivered after a later event of their broker partition, with how late they are.
+
+    Each row is a ride message whose event time trails the greatest event time
+    already delivered in its partition; ``lateness`` (seconds) against a window's
+    watermark delay shows which messages a stream with that delay would be at risk
+    of dropping, and how large a delay would keep them.
+    """
+    from tessera.streaming.late import arrival_lateness
+
+    rides = parse_topic(feed(spark, root, [RIDE_TOPIC], streaming=False), RIDE_SCHEMA,
+                        keep=["topic", "partition", "offset"])
+    out = arrival_lateness(rides).filter(F.col("lateness") > 0)
+    return out.select("topic", "partition", "offset", "ride_id", "event_time", "seen_max", "lateness")
+
+
 def run_fraud_alerts(spark: SparkSession, location: str, out: str, fmt: str = "parquet",
                         file_glob: str | None = None, trigger: dict | None = None) -> dict[str, str]:
     """Three topics in, two alert tables out: customer and driver fraud alerts as concurrent streams.
@@ -398,3 +414,13 @@ SELECT {{'start': min(event_time), 'end': max(event_time) + INTERVAL 10 MINUTE}}
        count(*) AS session_count
 FROM s GROUP BY driver_id, sid
 """
+
+RIDE_ARRIVAL_LATENESS_SQL = f"""
+WITH m AS (SELECT topic, "partition", "offset", {_json_text('ride_id')} AS ride_id, timestamp AS event_time
+           FROM ({_messages_sql('ride-json')})),
+s AS (SELECT *, max(event_time) OVER (PARTITION BY "partition" ORDER BY "offset"
+                                      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen_max FROM m)
+SELECT topic, "partition", "offset", ride_id, event_time, seen_max,
+       (epoch_us(seen_max) - epoch_us(event_time)) / 1e6 AS lateness
+FROM s WHERE seen_max > event_time
+"""

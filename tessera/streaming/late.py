@@ -18,6 +18,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.window import Window
 
 
 def _seconds(delay: str) -> int:
@@ -57,3 +58,29 @@ def late_drop_report(stream: DataFrame, out: str, checkpoint: str, time_col: str
 
     return (stream.writeStream.foreachBatch(report).option("checkpointLocation", checkpoint)
                   .trigger(**(trigger or {"availableNow": True})).start())
+
+
+def arrival_lateness(messages: DataFrame, time_col: str = "event_time", partition: str = "partition",
+                     offset: str = "offset", chunk: int = 100_000) -> DataFrame:
+    """How far each message's event time lies behind the latest one already delivered in its partition.
+
+    Delivery order is offset order within a broker partition. ``seen_max`` is the
+    greatest event time at a lower offset of the same partition and ``lateness``
+    the seconds by which the message trails it (NULL for a partition's first
+    message). The running maximum is a parallel prefix scan: offsets are cut into
+    chunks of ``chunk``; each chunk's maximum is computed in parallel, a small
+    window over those maxima gives each chunk the maximum of all earlier chunks,
+    and a window inside each chunk finishes the job. No partition is scanned by
+    one task.
+    """
+    ck = F.floor(F.col(offset) / F.lit(chunk))
+    keyed = messages.withColumn("__chunk", ck)
+    maxima = keyed.groupBy(partition, "__chunk").agg(F.max(time_col).alias("__chunk_max"))
+    earlier = Window.partitionBy(partition).orderBy("__chunk").rowsBetween(Window.unboundedPreceding, -1)
+    prefix = maxima.select(partition, "__chunk", F.max("__chunk_max").over(earlier).alias("__before"))
+    inside = Window.partitionBy(partition, "__chunk").orderBy(offset).rowsBetween(Window.unboundedPreceding, -1)
+    local = keyed.withColumn("__local", F.max(time_col).over(inside))
+    seen = (local.join(prefix, [partition, "__chunk"], "left")
+                 .withColumn("seen_max", F.greatest("__local", "__before")))
+    lateness = (F.unix_micros("seen_max") - F.unix_micros(time_col)) / F.lit(1_000_000.0)
+    return seen.withColumn("lateness", lateness).drop("__chunk", "__local", "__before")

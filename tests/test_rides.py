@@ -26,6 +26,7 @@ CASES = [
     (R.driver_topic_landing, R.DRIVER_TOPIC_LANDING_SQL),
     (R.ride_message_quarantine, R.RIDE_MESSAGE_QUARANTINE_SQL),
     (R.driver_ride_sessions, R.DRIVER_RIDE_SESSIONS_SQL),
+    (R.ride_arrival_lateness, R.RIDE_ARRIVAL_LATENESS_SQL),
 ]
 
 
@@ -119,3 +120,12 @@ def test_avro_schema_text_and_missing_connectors(spark, sf001):
     if not connector_available(spark, "kafka"):
         with pytest.raises(FormatUnavailable):
             topic_source(spark, "localhost:9092", ["ride-json"], fmt="kafka")
+
+
+def test_arrival_lateness_chunks_do_not_change_the_answer(spark, sf001):
+    from tessera.streaming.late import arrival_lateness
+    rides = R.parse_topic(R.feed(spark, sf001, [R.RIDE_TOPIC], streaming=False), RIDE_SCHEMA,
+                          keep=["partition", "offset"])
+    one = arrival_lateness(rides, chunk=10**9).select("partition", "offset", "seen_max", "lateness")
+    many = arrival_lateness(rides, chunk=7).select("partition", "offset", "seen_max", "lateness")
+    assert sorted(map(repr, one.collect())) == sorted(map(repr, many.collect()))
