@@ -99,7 +99,7 @@ def verify(df: DataFrame, check: str, level: str, constraints: Sequence[Constrai
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    compliance = F.when(F.col("n") == 0, F.lit(1.0)).otherwise(F.col("passing") / F.col("n"))
+    compliance = F.when(F.col("n") == 0, F.lit(1.0)).otherwise(F.try_divide(F.col("passing"), F.col("n")))
     out = out.select("constraint", compliance.cast("double").alias("compliance"))
     ok = F.col("compliance") == F.lit(1.0)
     all_ok = F.min(ok.cast("int")).over(Window.partitionBy())
@@ -125,7 +125,7 @@ def analyze(df: DataFrame, completeness: Sequence[str] = (), approx_distinct: Se
     exprs = [F.count(F.lit(1)).cast("double").alias("m0")]
     items: list[tuple[str, str, str, str]] = [("Dataset", "*", "Size", "m0")]
     for c in completeness:
-        exprs.append((F.count(_q(c)) / F.count(F.lit(1))).cast("double").alias(f"m{len(exprs)}"))
+        exprs.append(F.try_divide(F.count(_q(c)), F.count(F.lit(1))).cast("double").alias(f"m{len(exprs)}"))
         items.append(("Column", c, "Completeness", f"m{len(exprs) - 1}"))
     for c in approx_distinct:
         exprs.append(F.approx_count_distinct(_q(c), rsd).cast("double").alias(f"m{len(exprs)}"))
@@ -185,7 +185,7 @@ def profile_columns(df: DataFrame, rsd: float = 0.02) -> DataFrame:
         none = F.lit(None).cast("double")
         rows.append(F.struct(
             F.lit(f.name).alias("column"), kind.alias("data_type"),
-            (F.col(f"nn{i}") / F.col("__n")).cast("double").alias("completeness"),
+            F.try_divide(F.col(f"nn{i}"), F.col("__n")).cast("double").alias("completeness"),
             F.col(f"ad{i}").cast("bigint").alias("approx_distinct"),
             (F.col(f"mean{i}") if numeric else none).alias("mean"),
             (F.col(f"min{i}") if numeric else none).alias("minimum"),

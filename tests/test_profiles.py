@@ -136,3 +136,22 @@ def test_top_per_group_equals_a_full_ranking(spark):
     full = (df.withColumn("r", F.row_number().over(Window.partitionBy("g").orderBy(*order)))
               .filter("r <= 5").drop("r"))
     assert sorted(map(repr, got.collect())) == sorted(map(repr, full.collect()))
+
+
+def test_operators_on_an_empty_table(spark, sf001):
+    from tessera.operators import profiling as P
+    from tessera.operators import quality as QO
+    from tessera.operators.aggregates import describe
+    empty = spark.read.parquet(f"{sf001}/businesses.parquet").limit(0)
+    checks = P.verify(empty, "Business Data Check", "Error", [P.is_complete("business_id"),
+                                                              P.is_unique("business_id")]).collect()
+    assert {r.compliance for r in checks} == {1.0} and {r.check_status for r in checks} == {"Success"}
+    metrics = {r.name: r.value for r in P.analyze(empty, ["business_id"], ["business_id"], ["stars"]).collect()}
+    assert metrics["Size"] == 0 and metrics["Completeness"] is None and metrics["Mean"] is None
+    prof = P.profile_columns(empty).collect()
+    assert {r.data_type for r in prof} == {"Unknown"} and all(r.is_unique for r in prof)
+    assert QO.validate_business(empty).summary.first().asDict() == \
+        {"missing_cells": 0, "duplicate_keys": 0, "invalid_rows": 0}
+    assert {r.value for r in describe(empty, ["stars"]).filter("statistic = 'count'").collect()} == {0.0}
+    assert {r.bytes for r in P.estimate_size(empty).collect()} == {0}
+    assert P.profile_report(empty).filter("section = 'overview' AND metric = 'rows'").first().value in (0, None)
