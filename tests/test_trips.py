@@ -72,3 +72,19 @@ def test_trip_partition_profile_covers_every_row(spark, request, which):
     total = spark.read.parquet(f"{root}/trips.parquet").count()
     assert prof.agg(F.sum("rows")).first()[0] == total
     assert prof.select("partition").distinct().count() == prof.count()
+
+
+def test_company_report_is_one_sorted_json_file(spark, sf001):
+    import os
+
+    from tessera.operators.aggregates import company_totals
+    from tessera.session import scratch_path
+    from tessera.sources.sinks import write_report
+    totals = company_totals(T._enriched(spark, sf001, "2024-02-29"))
+    path = write_report(totals, scratch_path(spark, "report-test"), ["hvfhs_license_num", "ingestion_timestamp"])
+    files = [f for f in os.listdir(path.replace("file:", "")) if f.endswith(".json")]
+    assert len(files) == 1
+    import json
+    with open(os.path.join(path.replace("file:", ""), files[0])) as fh:
+        names = [json.loads(line)["hvfhs_license_num"] for line in fh]
+    assert names == sorted(names) and len(names) == totals.count()
