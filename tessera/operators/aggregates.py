@@ -65,6 +65,46 @@ def company_totals(trips: DataFrame) -> DataFrame:
     return trip_totals(trips, COMPANY_KEYS)
 
 
+def route_and_company_sets(trips: DataFrame) -> DataFrame:
+    """Route and company totals from one scan, as grouping sets marked by a ``__set`` grouping id.
+
+    Zone names may be NULL in real groups, so the grouping id, not NULL tests,
+    separates the two result sets (see ``split_route_and_company``). Persist the
+    result when both sets are used.
+    """
+    keys = list(dict.fromkeys(ROUTE_KEYS + COMPANY_KEYS))
+    return trips.groupingSets([ROUTE_KEYS, COMPANY_KEYS], *keys).agg(
+        F.sum(total_fare(FARE_PARTS)).alias("total_fare"),
+        F.sum("trip_miles").alias("total_trip_miles"),
+        F.sum("trip_time").alias("total_trip_time"),
+        F.sum("time_taken_seconds").alias("total_time_taken_seconds"),
+        F.sum("time_taken_minutes").alias("total_time_taken_minutes"),
+        F.sum("time_taken_hours").alias("total_time_taken_hours"),
+        F.grouping_id().alias("__set"),
+    )
+
+
+TOTAL_COLUMNS = ["total_fare", "total_trip_miles", "total_trip_time", "total_time_taken_seconds",
+                 "total_time_taken_minutes", "total_time_taken_hours"]
+
+
+def split_route_and_company(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The route totals and the company totals held in a ``route_and_company_sets`` result."""
+    keys = list(dict.fromkeys(ROUTE_KEYS + COMPANY_KEYS))
+    routes = sets.filter(F.col("__set") == _grouping_id(keys, ROUTE_KEYS)).select(*ROUTE_KEYS, *TOTAL_COLUMNS)
+    companies = sets.filter(F.col("__set") == _grouping_id(keys, COMPANY_KEYS)).select(*COMPANY_KEYS,
+                                                                                       *TOTAL_COLUMNS)
+    return routes, companies
+
+
+def _grouping_id(keys: Sequence[str], grouped: Sequence[str]) -> int:
+    """Spark's grouping id: one bit per key, most significant first, set when the key is not grouped."""
+    gid = 0
+    for k in keys:
+        gid = (gid << 1) | (0 if k in grouped else 1)
+    return gid
+
+
 def count_per_key(df: DataFrame, key: str, alias: str = "total") -> DataFrame:
     """``COUNT(key)`` per key, so the NULL group reports 0."""
     return df.groupBy(key).agg(F.count(key).alias(alias))

@@ -15,7 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.columns import FARE_PARTS as FARE_PARTS_COLUMNS, company_name, durations, total_fare
-from tessera.operators.aggregates import company_totals, describe, quantiles, route_totals, value_counts
+from tessera.operators.aggregates import (company_totals, describe, quantiles, route_and_company_sets,
+                                          route_totals, split_route_and_company, value_counts)
+from tessera.operators.layout import cached
 from tessera.operators.joins import Role, bounded_broadcast, join_roles
 from tessera.operators.quality import missing_counts
 from tessera.operators.relational import filter_time_range, top_k
@@ -77,7 +79,8 @@ def run_trip_elt(spark: SparkSession, trips_path: str, zones_path: str, out: str
     * ``companies``: company totals, appended partitioned by company.
 
     The totals are computed from the written detail (reading only the columns they
-    sum), so the zone join runs once and the detail's sort feeds nothing else.
+    sum) in one grouping-sets aggregate, so the zone join runs once, the detail is
+    scanned once for both totals, and the detail's sort feeds nothing else.
     """
     load_date = load_date or today_utc()
     trips = read_data(spark, trips_path, "parquet")
@@ -87,8 +90,10 @@ def run_trip_elt(spark: SparkSession, trips_path: str, zones_path: str, out: str
     (detail.orderBy(F.col("ingestion_timestamp"), F.col("request_datetime").desc_nulls_last())
            .write.mode("append").partitionBy("ingestion_timestamp").parquet(paths["trips"]))
     written = spark.read.parquet(paths["trips"])
-    write_partitioned(route_totals(written), paths["routes"], "ingestion_timestamp")
-    write_partitioned(company_totals(written), paths["companies"], "hvfhs_license_num")
+    with cached(route_and_company_sets(written)) as sets:
+        routes, companies = split_route_and_company(sets)
+        write_partitioned(routes, paths["routes"], "ingestion_timestamp")
+        write_partitioned(companies, paths["companies"], "hvfhs_license_num")
     return paths
 
 

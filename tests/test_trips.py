@@ -88,3 +88,15 @@ def test_company_report_is_one_sorted_json_file(spark, sf001):
     with open(os.path.join(path.replace("file:", ""), files[0])) as fh:
         names = [json.loads(line)["hvfhs_license_num"] for line in fh]
     assert names == sorted(names) and len(names) == totals.count()
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_grouping_sets_equal_the_separate_totals(spark, request, which):
+    from tessera.operators.aggregates import (company_totals, route_and_company_sets, route_totals,
+                                              split_route_and_company)
+    root = request.getfixturevalue(which)
+    enriched = T._enriched(spark, root, "2024-02-29")
+    routes, companies = split_route_and_company(route_and_company_sets(enriched))
+    for got, want in ((routes, route_totals(enriched)), (companies, company_totals(enriched))):
+        assert got.columns == want.columns
+        assert sorted(map(repr, got.collect())) == sorted(map(repr, want.collect()))
