@@ -111,8 +111,12 @@ def join_hot_slice(fact: DataFrame, dim: DataFrame, key: str, where: Column, how
     return fact.filter(where).join(dim, key, how)
 
 
-def hot_keys_of(fact: DataFrame, key: str, fraction: float) -> DataFrame:
-    """Keys holding at least ``fraction`` of ``fact``'s rows.
+# A key needs at least this many rows before spreading it over several tasks pays off.
+MIN_HOT_ROWS = 10_000
+
+
+def hot_keys_of(fact: DataFrame, key: str, fraction: float, min_rows: int = MIN_HOT_ROWS) -> DataFrame:
+    """Keys holding at least ``fraction`` of ``fact``'s rows and at least ``min_rows`` rows.
 
     At most ``1 / fraction`` keys qualify, so the result has a proven size bound
     and can be broadcast. Counting is a partial-plus-final aggregate.
@@ -120,24 +124,25 @@ def hot_keys_of(fact: DataFrame, key: str, fraction: float) -> DataFrame:
     if not 0 < fraction <= 1:
         raise ValueError("fraction must be in (0, 1]")
     total = fact.count()
-    threshold = max(1, int(total * fraction))
+    threshold = max(1, min_rows, int(total * fraction))
     return (fact.filter(F.col(key).isNotNull()).groupBy(key).count()
                 .filter(F.col("count") >= F.lit(threshold)).select(key))
 
 
 def join_salted(fact: DataFrame, dim: DataFrame, key: str, salts: int = 400, hot_fraction: float = 0.001,
-                how: str = "inner") -> DataFrame:
+                how: str = "inner", min_rows: int = MIN_HOT_ROWS) -> DataFrame:
     """Inner or left join that spreads each hot key of ``fact`` over ``salts`` tasks.
 
-    Hot keys (at least ``hot_fraction`` of the fact rows, so at most ``1/hot_fraction``
-    of them) are found first. A fact row with a hot key gets a salt from a hash of its
-    own content, so the same row always gets the same salt; every dimension row with
-    a hot key is replicated once per salt. Other keys keep salt 0 and are not
-    replicated. The result equals the plain join on ``key``.
+    Hot keys (at least ``hot_fraction`` of the fact rows, so at most
+    ``1/hot_fraction`` of them, and at least ``min_rows`` rows each) are found
+    first. A fact row with a hot key gets a salt from a hash of its own content,
+    so the same row always gets the same salt; every dimension row with a hot key
+    is replicated once per salt. Other keys keep salt 0 and are not replicated.
+    The result equals the plain join on ``key``.
     """
     if how not in ("inner", "left"):
         raise ValueError("join_salted supports inner and left joins")
-    hot = F.broadcast(hot_keys_of(fact, key, hot_fraction).withColumn("__hot", F.lit(True)))
+    hot = F.broadcast(hot_keys_of(fact, key, hot_fraction, min_rows).withColumn("__hot", F.lit(True)))
     fact_cols = [F.col(f"`{c}`") for c in fact.columns]
     salted_fact = (fact.join(hot, key, "left")
                        .withColumn("__salt", F.when(F.col("__hot"), F.pmod(F.xxhash64(*fact_cols), F.lit(salts)))

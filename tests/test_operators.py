@@ -40,9 +40,9 @@ def test_join_strategies_give_the_same_rows(spark, review_pair):
     plain = reviews.join(businesses, "business_id")
     for strategy in (J.join_broadcast, J.join_shuffle_hash, J.join_sort_merge):
         assert _rows(strategy(reviews, businesses, "business_id")) == _rows(plain)
-    salted = J.join_salted(reviews, businesses, "business_id", salts=16, hot_fraction=0.01)
+    salted = J.join_salted(reviews, businesses, "business_id", salts=16, hot_fraction=0.01, min_rows=1)
     assert _rows(salted.select(*plain.columns)) == _rows(plain)
-    left = J.join_salted(reviews, businesses, "business_id", salts=8, hot_fraction=0.01, how="left")
+    left = J.join_salted(reviews, businesses, "business_id", salts=8, hot_fraction=0.01, how="left", min_rows=1)
     assert _rows(left.select(*plain.columns)) == _rows(reviews.join(businesses, "business_id", "left")
                                                        .select(*plain.columns))
 
@@ -68,8 +68,10 @@ def test_hot_keys_are_bounded_and_salted_join_spreads_them(spark):
     # Made-up facts: key 'a' holds most rows.
     fact = spark.createDataFrame([("a", i) for i in range(90)] + [("b", 1), ("c", 2), (None, 3)], "k string, v int")
     dim = spark.createDataFrame([("a", "A"), ("b", "B"), ("b", "B2"), (None, "N")], "k string, name string")
-    assert [r.k for r in J.hot_keys_of(fact, "k", 0.5).collect()] == ["a"]
-    salted = J.join_salted(fact, dim, "k", salts=7, hot_fraction=0.5)
+    assert [r.k for r in J.hot_keys_of(fact, "k", 0.5, min_rows=1).collect()] == ["a"]
+    assert J.hot_keys_of(fact, "k", 0.5).count() == 0
+    salted = J.join_salted(fact, dim, "k", salts=7, hot_fraction=0.5, min_rows=1)
+    assert "Expand" not in _plan(salted) and "Generate" in _plan(salted)
     assert _rows(salted.select("k", "v", "name")) == _rows(fact.join(dim, "k").select("k", "v", "name"))
 
 
