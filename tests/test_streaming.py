@@ -16,7 +16,8 @@ from tessera.streaming.windows import closed_windows, fare_per_minute
 
 
 def _rows(df):
-    return sorted(map(repr, df.collect()))
+    from tests.oracle import norm
+    return sorted(repr(norm(tuple(r))) for r in df.collect())
 
 
 def test_topic_landing_resumes_without_loss_or_duplicates(spark, sf001):

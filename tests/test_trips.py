@@ -97,6 +97,8 @@ def test_grouping_sets_equal_the_separate_totals(spark, request, which):
     root = request.getfixturevalue(which)
     enriched = T._enriched(spark, root, "2024-02-29")
     routes, companies = split_route_and_company(route_and_company_sets(enriched))
+    from tests.oracle import norm
     for got, want in ((routes, route_totals(enriched)), (companies, company_totals(enriched))):
         assert got.columns == want.columns
-        assert sorted(map(repr, got.collect())) == sorted(map(repr, want.collect()))
+        assert sorted(repr(norm(tuple(r))) for r in got.collect()) == \
+            sorted(repr(norm(tuple(r))) for r in want.collect())
