@@ -259,14 +259,15 @@ def suggest_constraints(df: DataFrame, max_categories: int = 10) -> DataFrame:
 REPORT_QUANTILES = [0.05, 0.25, 0.5, 0.75, 0.95]
 
 
-def profile_report(df: DataFrame, bins: int = 10, top: int = 5) -> DataFrame:
+def profile_report(df: DataFrame, bins: int = 10, top: int = 5, max_correlation_columns: int = 30) -> DataFrame:
     """A statistical profile as ``(section, column, metric, value)`` rows.
 
     Sections: ``overview`` (rows, duplicate rows), ``quantile`` per numeric column,
     ``histogram`` (equal-width bins between each column's min and max),
     ``top_values`` (the ``top`` most frequent values of each text column) and
-    ``correlation`` (Pearson, every pair of numeric columns). Each section is one
-    or two aggregates over the table.
+    ``correlation`` (Pearson, every pair among the first ``max_correlation_columns``
+    numeric columns, which bounds the pairs one aggregate carries). Each section
+    is one or two aggregates over the table.
     """
     fields = df.schema.fields
     numeric = [f.name for f in fields if isinstance(f.dataType, _INTEGRAL + _FRACTIONAL)]
@@ -319,7 +320,8 @@ def profile_report(df: DataFrame, bins: int = 10, top: int = 5) -> DataFrame:
                                       F.lit(")")).alias("metric"),
                              "value"))
 
-        pairs = [(a, b) for k, a in enumerate(numeric) for b in numeric[k + 1:]]
+        paired = numeric[:max_correlation_columns]
+        pairs = [(a, b) for k, a in enumerate(paired) for b in paired[k + 1:]]
         if pairs:
             corr = df.agg(*[F.corr(_q(a).cast("double"), _q(b).cast("double")).alias(f"c{k}")
                             for k, (a, b) in enumerate(pairs)])

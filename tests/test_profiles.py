@@ -155,3 +155,10 @@ def test_operators_on_an_empty_table(spark, sf001):
     assert {r.value for r in describe(empty, ["stars"]).filter("statistic = 'count'").collect()} == {0.0}
     assert {r.bytes for r in P.estimate_size(empty).collect()} == {0}
     assert P.profile_report(empty).filter("section = 'overview' AND metric = 'rows'").first().value in (0, None)
+
+
+def test_profile_report_caps_correlation_pairs(spark, odd):
+    from tessera.operators.profiling import profile_report
+    users = spark.read.parquet(f"{odd}/reviewers.parquet")
+    rep = profile_report(users, max_correlation_columns=4)
+    assert rep.filter("section = 'correlation'").count() == 6
