@@ -9,14 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Country names of the twelve-country lookup.
-COUNTRIES = ["Brazil", "USA", "Canada", "Mexico", "Argentina", "Chile", "Germany", "France", "Italy",
-             "Spain", "Japan", "China"]
-
-
-def gen_star(spark: SparkSession, n: int, parts: int | None = None, seed: int = 42) -> dict[str, DataFrame]:
+def gen_star(spark: SparkSession, n: int, parts: int | None = None, seed: int = 42,
+             countries: list[str] | None = None) -> dict[str, DataFrame]:
     """``transactions`` (n rows), ``stores`` (ids 0-98) and ``countries`` (ids 0-11).
 
+    Country names are ``country_00`` to ``country_11`` unless ``countries`` gives
+    twelve names.
+
     Transactions point at store ``id % 100``, so store 99 is missing on purpose
     and one transaction in a hundred finds no store.
     """
@@ -33,8 +32,11 @@ def gen_star(spark: SparkSession, n: int, parts: int | None = None, seed: int =
         (F.col("id") % 10).alias("country_id"),
         F.expr("uuid()").alias("name"),
     )
-    countries = spark.createDataFrame(list(enumerate(COUNTRIES)), "id bigint, name string")
-    return {"transactions": transactions, "stores": stores, "countries": countries}
+    names = countries or [f"country_{i:02d}" for i in range(12)]
+    if len(names) != 12:
+        raise ValueError("the country lookup has twelve rows")
+    lookup = spark.createDataFrame(list(enumerate(names)), "id bigint, name string")
+    return {"transactions": transactions, "stores": stores, "countries": lookup}
 
 
 def gen_readings(spark: SparkSession, n: int, start_epoch: int = 1701692381, parts: int | None = None,
