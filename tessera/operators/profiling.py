@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
+from tessera.session import shared_root
+
 _INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 _FRACTIONAL = (T.FloatType, T.DoubleType, T.DecimalType)
 
@@ -293,6 +295,7 @@ def profile_report(df: DataFrame, bins: int = 10, top: int = 5, max_correlation_
             x = _q(c).cast("double")
             exprs += [F.percentile_approx(x, probs, 10000).alias(f"q{i}"), F.min(x).alias(f"lo{i}"),
                       F.max(x).alias(f"hi{i}")]
+        shared_root(df.sparkSession)
         wide = df.agg(*exprs).checkpoint(eager=True)
         for i, c in enumerate(numeric):
             for j, p in enumerate(REPORT_QUANTILES):

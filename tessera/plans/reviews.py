@@ -19,7 +19,7 @@ from tessera.functions.columns import is_blank, text_length
 from tessera.operators.aggregates import average_rating
 from tessera.operators.joins import Dim, join_cross, join_salted, join_star
 from tessera.operators.relational import amplify_skew, filter_active
-from tessera.session import scratch_path
+from tessera.session import scratch_path, shared_root
 from tessera.sources.files import read_data, read_table, table_path
 from tessera.sources.sinks import write_lakehouse, write_table
 
@@ -176,6 +176,7 @@ def city_review_average(spark: SparkSession, root: str) -> DataFrame:
     shared folder before the join is released.
     """
     reviews, businesses = _inputs(spark, root)
+    shared_root(spark)
     joined = joined_review_stats(reviews, businesses).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         by_city = (joined.groupBy("city")
