@@ -129,3 +129,12 @@ def test_arrival_lateness_chunks_do_not_change_the_answer(spark, sf001):
     one = arrival_lateness(rides, chunk=10**9).select("partition", "offset", "seen_max", "lateness")
     many = arrival_lateness(rides, chunk=7).select("partition", "offset", "seen_max", "lateness")
     assert sorted(map(repr, one.collect())) == sorted(map(repr, many.collect()))
+
+
+def test_publishing_needs_the_kafka_connector(spark, sf001):
+    from tessera.sources.sinks import FormatUnavailable, connector_available
+    from tessera.streaming.sinks import publish_messages
+    if connector_available(spark, "kafka"):
+        pytest.skip("a Kafka connector is installed")
+    with pytest.raises(FormatUnavailable):
+        publish_messages(R.ride_message_encoding(spark, sf001), "localhost:9092", "rides-out")
