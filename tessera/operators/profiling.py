@@ -268,8 +268,9 @@ def profile_report(df: DataFrame, bins: int = 10, top: int = 5, max_correlation_
     ``histogram`` (equal-width bins between each column's min and max),
     ``top_values`` (the ``top`` most frequent values of each text column) and
     ``correlation`` (Pearson, every pair among the first ``max_correlation_columns``
-    numeric columns, which bounds the pairs one aggregate carries). Each section
-    is one or two aggregates over the table.
+    numeric columns, which bounds the pairs one aggregate carries). Quantiles,
+    bounds and correlations share one aggregate; the other sections are one
+    grouped count each.
     """
     fields = df.schema.fields
     numeric = [f.name for f in fields if isinstance(f.dataType, _INTEGRAL + _FRACTIONAL)]
@@ -295,6 +296,9 @@ def profile_report(df: DataFrame, bins: int = 10, top: int = 5, max_correlation_
             x = _q(c).cast("double")
             exprs += [F.percentile_approx(x, probs, 10000).alias(f"q{i}"), F.min(x).alias(f"lo{i}"),
                       F.max(x).alias(f"hi{i}")]
+        paired = numeric[:max_correlation_columns]
+        pairs = [(a, b) for k, a in enumerate(paired) for b in paired[k + 1:]]
+        exprs += [F.corr(_q(a).cast("double"), _q(b).cast("double")).alias(f"c{k}") for k, (a, b) in enumerate(pairs)]
         shared_root(df.sparkSession)
         wide = df.agg(*exprs).checkpoint(eager=True)
         for i, c in enumerate(numeric):
@@ -323,12 +327,8 @@ def profile_report(df: DataFrame, bins: int = 10, top: int = 5, max_correlation_
                                       F.lit(")")).alias("metric"),
                              "value"))
 
-        paired = numeric[:max_correlation_columns]
-        pairs = [(a, b) for k, a in enumerate(paired) for b in paired[k + 1:]]
         if pairs:
-            corr = df.agg(*[F.corr(_q(a).cast("double"), _q(b).cast("double")).alias(f"c{k}")
-                            for k, (a, b) in enumerate(pairs)])
-            parts.append(corr.select(F.explode(F.array(*[
+            parts.append(wide.select(F.explode(F.array(*[
                 F.struct(F.lit("correlation").alias("section"), F.lit(a).alias("column"), F.lit(b).alias("metric"),
                          F.col(f"c{k}").cast("double").alias("value")) for k, (a, b) in enumerate(pairs)
             ])).alias("r")).select("r.*"))
