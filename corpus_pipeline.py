@@ -31,13 +31,13 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     """The document with the least id of each class of near duplicates."""
     leaders = near_duplicates(docs).filter("doc_id = class_id or class_id is null").select("doc_id").distinct()
     other = leaders.withColumnRenamed("doc_id", "leader")
-    return docs.join(other, docs["doc_id"].eqNullSafe(other["leader"]), "left_semi")
+    return docs.join(other.hint("merge"), docs["doc_id"].eqNullSafe(other["leader"]), "left_semi")
 
 
 def weighted_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the mix of sources takes them; copies are rows of their own."""
     copies = pareto_mix(docs).filter("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("_copies")).withColumnRenamed("doc_id", "_id")
-    taken = docs.join(copies, docs["doc_id"].eqNullSafe(copies["_id"]))
+    taken = docs.join(copies.hint("merge"), docs["doc_id"].eqNullSafe(copies["_id"]))
     return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns)
 
 

@@ -189,7 +189,7 @@ def drop_shared_lines(df: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     keyed = df.withColumn("_text_key", F.xxhash64(text_col))
     maps = shared_line_bitmaps(df, id_col, text_col, **limits).toDF("_doc", "_key", "_keep")
-    joined = keyed.join(maps, (keyed[id_col] == maps["_doc"]) & (keyed["_text_key"] == maps["_key"]), "left")
+    joined = keyed.join(maps.hint("merge"), (keyed[id_col] == maps["_doc"]) & (keyed["_text_key"] == maps["_key"]), "left")
 
     def start():
         def step(texts: pa.Array, maps: pa.Array) -> list[pa.Array]:
@@ -205,7 +205,7 @@ def line_dedup_digests(spark: SparkSession, root: str) -> DataFrame:
     """Per document: its lines, how many are dropped as shared, and a digest of what stays."""
     documents = spark.read.parquet(f"{root}/documents.parquet")
     docs, maps = identified(documents, "doc_id", "text"), shared_line_bitmaps(documents)
-    joined = docs.join(maps, same_document(docs, maps), "left").select(docs["doc_id"], docs["text"], maps["keep"])
+    joined = docs.join(maps.hint("merge"), same_document(docs, maps), "left").select(docs["doc_id"], docs["text"], maps["keep"])
 
     def start():
         def step(texts: pa.Array, maps: pa.Array) -> list[pa.Array]:

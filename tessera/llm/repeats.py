@@ -133,7 +133,7 @@ def repeated_ranges(df: DataFrame, id_col: str = "doc_id", text_col: str = "text
     repeated, unsettled = _refine(spark.read.schema(_SCHEMA).parquet(f"{path}/runs"), f"{path}/run-buckets")
 
     wanted = unsettled.groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("anchor", "near", "far")).alias("runs"))
-    once = docs.join(wanted, same_document(docs, wanted)).select(docs["doc_id"], docs["text_key"], docs["text"].cast("binary").alias("data"), F.explode("runs").alias("run"))
+    once = docs.join(wanted.hint("merge"), same_document(docs, wanted)).select(docs["doc_id"], docs["text_key"], docs["text"].cast("binary").alias("data"), F.explode("runs").alias("run"))
     cut = F.expr(f"substring(data, cast(run.anchor - run.far + 1 as int), run.far - run.near + {LENGTH})")
     (once.select("doc_id", "text_key", "run.anchor", "run.near", "run.far", cut.alias("data")).distinct().write.parquet(f"{path}/texts"))
     texts = spark.read.schema(f"{_NODE}, data binary").parquet(f"{path}/texts")
@@ -175,7 +175,7 @@ def repeat_removal_digests(df: DataFrame, id_col: str = "doc_id", text_col: str
     document included. Every row is a document, so repeated rows repeat their text; null texts are empty.
     """
     docs, found = identified(df, id_col, text_col), repeated_ranges(df, id_col, text_col)
-    joined = docs.join(found, same_document(docs, found), "left").select(docs["doc_id"], docs["text"], found["ranges"])
+    joined = docs.join(found.hint("merge"), same_document(docs, found), "left").select(docs["doc_id"], docs["text"], found["ranges"])
 
     def start():
         def step(column: pa.Array, ranges: pa.Array) -> list[pa.Array]:
