@@ -27,9 +27,11 @@ def join_using(a: DataFrame, b: DataFrame, key: str | Sequence[str], how: str =
     return a.join(b, key, how)
 
 
-def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads no more than ``max_rows + 1`` of them."""
-    return df.limit(max_rows + 1).count() <= max_rows
+def has_at_most(df: DataFrame, max_rows: int, max_bytes: int = 64 << 20) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows of ``max_bytes`` as text; reads at most one row more."""
+    size = F.sum(F.length(F.to_json(F.struct("*"))))
+    rows, found = df.limit(max_rows + 1).agg(F.count(F.lit(1)), size).first()
+    return rows <= max_rows and (found or 0) <= max_bytes
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
@@ -106,16 +108,7 @@ def join_star(fact: DataFrame, dims: Sequence[Dim], how: str = "left",
     return out
 
 
-def join_hot_slice(fact: DataFrame, dim: DataFrame, key: str, where: Column, how: str = "inner") -> DataFrame:
-    """Join only the fact rows meeting ``where`` (one hot date) to a dimension."""
-    return fact.filter(where).join(dim, key, how)
-
-
-# A key needs at least this many rows before spreading it over several tasks pays off.
-MIN_HOT_ROWS = 10_000
-
-
-def hot_keys_of(fact: DataFrame, key: str, fraction: float, min_rows: int = MIN_HOT_ROWS) -> DataFrame:
+def hot_keys_of(fact: DataFrame, key: str, fraction: float, min_rows: int = 1) -> DataFrame:
     """Keys holding at least ``fraction`` of ``fact``'s rows and at least ``min_rows`` rows.
 
     At most ``1 / fraction`` keys qualify, so the result has a proven size bound
@@ -130,7 +123,7 @@ def hot_keys_of(fact: DataFrame, key: str, fraction: float, min_rows: int = MIN_
 
 
 def join_salted(fact: DataFrame, dim: DataFrame, key: str, salts: int = 400, hot_fraction: float = 0.001,
-                how: str = "inner", min_rows: int = MIN_HOT_ROWS) -> DataFrame:
+                how: str = "inner", min_rows: int = 1) -> DataFrame:
     """Inner or left join that spreads each hot key of ``fact`` over ``salts`` tasks.
 
     Hot keys (at least ``hot_fraction`` of the fact rows, so at most
@@ -155,8 +148,6 @@ def join_salted(fact: DataFrame, dim: DataFrame, key: str, salts: int = 400, hot
     return salted_fact.join(salted_dim, [key, "__salt"], how).drop("__salt")
 
 
-def join_cross(a: DataFrame, b: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Explicit Cartesian product; ``b`` must be proven small, which bounds the output at ``|a| * max_rows``."""
-    if not has_at_most(b, max_rows):
-        raise ValueError(f"refusing a cross join with a side larger than {max_rows} rows")
-    return a.crossJoin(F.broadcast(b))
+def join_cross(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Explicit Cartesian product; Spark broadcasts a side that is small enough."""
+    return a.crossJoin(b)

@@ -208,7 +208,8 @@ def suggest_constraints(df: DataFrame, max_categories: int = 10) -> DataFrame:
     Allowed-value sets are gathered only for text columns whose approximate
     distinct count is at most ``max_categories``, so each set has a size bound.
     """
-    prof = profile_columns(df)
+    shared_root(df.sparkSession)
+    prof = profile_columns(df).checkpoint()
     small = [r["column"] for r in prof.filter(
         (F.col("approx_distinct") <= max_categories) & (F.col("approx_distinct") > 0)).select("column").collect()
         if isinstance(df.schema[r["column"]].dataType, T.StringType)]
@@ -228,9 +229,9 @@ def suggest_constraints(df: DataFrame, max_categories: int = 10) -> DataFrame:
         F.when((F.col("completeness") < 1.0) & (F.col("completeness") > 0), F.struct(
             F.lit("completeness").alias("constraint"),
             F.concat(F.lit("'"), F.col("column"), F.lit("' has less than "),
-                     F.format_number((1 - F.col("completeness")) * 100, 0), F.lit("% missing values")).alias("description"),
+                     (F.floor((1 - F.col("completeness")) * 100) + 1).cast("string"), F.lit("% missing values")).alias("description"),
             F.concat(F.lit(".hasCompleteness(\""), F.col("column"), F.lit("\", _ >= "),
-                     F.format_number(F.col("completeness"), 2), F.lit(")")).alias("code"))),
+                     F.format_number(F.floor(F.col("completeness") * 100) / 100, 2), F.lit(")")).alias("code"))),
         F.when(F.col("data_type").isin("Integral", "Fractional", "Boolean"), F.struct(
             F.lit("data_type").alias("constraint"),
             F.concat(F.lit("'"), F.col("column"), F.lit("' has type "), F.col("data_type")).alias("description"),
@@ -261,16 +262,28 @@ def suggest_constraints(df: DataFrame, max_categories: int = 10) -> DataFrame:
 REPORT_QUANTILES = [0.05, 0.25, 0.5, 0.75, 0.95]
 
 
-def profile_report(df: DataFrame, bins: int = 10, top: int = 5, max_correlation_columns: int = 30) -> DataFrame:
+PAIRS_PER_SCAN = 400
+
+
+def _number(column: str) -> Column:
+    """The column as a double, with NaN as NULL."""
+    x = _q(column).cast("double")
+    return F.when(~F.isnan(x), x)
+
+
+def _correlations(pairs: Sequence[tuple[str, str]]) -> list[Column]:
+    return [F.corr(_number(a), _number(b)).alias(f"c{k}") for k, (a, b) in enumerate(pairs)]
+
+
+def profile_report(df: DataFrame, bins: int = 10, top: int = 5) -> DataFrame:
     """A statistical profile as ``(section, column, metric, value)`` rows.
 
     Sections: ``overview`` (rows, duplicate rows), ``quantile`` per numeric column,
     ``histogram`` (equal-width bins between each column's min and max),
     ``top_values`` (the ``top`` most frequent values of each text column) and
-    ``correlation`` (Pearson, every pair among the first ``max_correlation_columns``
-    numeric columns, which bounds the pairs one aggregate carries). Quantiles,
-    bounds and correlations share one aggregate; the other sections are one
-    grouped count each.
+    ``correlation`` (Pearson, every pair of numeric columns). NaN counts as missing.
+    Quantiles, bounds and the first correlations share one aggregate, further pairs
+    take one for every few hundred; the other sections are one grouped count each.
     """
     fields = df.schema.fields
     numeric = [f.name for f in fields if isinstance(f.dataType, _INTEGRAL + _FRACTIONAL)]
@@ -293,12 +306,12 @@ def profile_report(df: DataFrame, bins: int = 10, top: int = 5, max_correlation_
         probs = F.array(*[F.lit(p) for p in REPORT_QUANTILES])
         exprs, items = [], []
         for i, c in enumerate(numeric):
-            x = _q(c).cast("double")
+            x = _number(c)
             exprs += [F.percentile_approx(x, probs, 10000).alias(f"q{i}"), F.min(x).alias(f"lo{i}"),
                       F.max(x).alias(f"hi{i}")]
-        paired = numeric[:max_correlation_columns]
-        pairs = [(a, b) for k, a in enumerate(paired) for b in paired[k + 1:]]
-        exprs += [F.corr(_q(a).cast("double"), _q(b).cast("double")).alias(f"c{k}") for k, (a, b) in enumerate(pairs)]
+        every = [(a, b) for k, a in enumerate(numeric) for b in numeric[k + 1:]]
+        pairs, further = every[:PAIRS_PER_SCAN], every[PAIRS_PER_SCAN:]
+        exprs += _correlations(pairs)
         shared_root(df.sparkSession)
         wide = df.agg(*exprs).checkpoint(eager=True)
         for i, c in enumerate(numeric):
@@ -327,11 +340,14 @@ def profile_report(df: DataFrame, bins: int = 10, top: int = 5, max_correlation_
                                       F.lit(")")).alias("metric"),
                              "value"))
 
-        if pairs:
-            parts.append(wide.select(F.explode(F.array(*[
-                F.struct(F.lit("correlation").alias("section"), F.lit(a).alias("column"), F.lit(b).alias("metric"),
-                         F.col(f"c{k}").cast("double").alias("value")) for k, (a, b) in enumerate(pairs)
-            ])).alias("r")).select("r.*"))
+        scans = [(wide, pairs)] + [(df.agg(*_correlations(part)), part) for i in range(0, len(further), PAIRS_PER_SCAN)
+                                   if (part := further[i:i + PAIRS_PER_SCAN])]
+        for scan, part in scans:
+            if part:
+                parts.append(scan.select(F.explode(F.array(*[
+                    F.struct(F.lit("correlation").alias("section"), F.lit(a).alias("column"), F.lit(b).alias("metric"),
+                             F.col(f"c{k}").cast("double").alias("value")) for k, (a, b) in enumerate(part)
+                ])).alias("r")).select("r.*"))
 
     if text:
         counts = (_cells(df, text).groupBy("column", "v").agg(F.count(F.lit(1)).alias("k")))

@@ -106,26 +106,34 @@ def preview(df: DataFrame, n: int = 20) -> DataFrame:
     return df.limit(n)
 
 
-# Largest exact sample taken through a per-partition top-n (each task buffers up to 2n rows).
-MAX_EXACT_SAMPLE = 1_000_000
+# Up to this size a sample is a per-partition top-n, for which each task buffers up to 2n rows.
+TOP_SAMPLE = 1_000_000
+_DRAW_BINS = 1 << 20
 
 
-def sample_rows(df: DataFrame, n: int, seed: int = 42) -> DataFrame:
+def sample_rows(df: DataFrame, n: int, seed: int = 42, top_sample: int = TOP_SAMPLE) -> DataFrame:
     """Exactly ``min(n, rows)`` rows without replacement.
 
     Each row draws a seeded uniform number where it is read; the ``n`` smallest
     draws are kept through a per-partition top-``n`` and one small merge, so the
     cost is a single scan with no full shuffle. The same seed over the same files
-    gives the same rows. When ``n`` reaches the row count every row is returned.
+    gives the same rows. When ``n`` reaches the row count every row is returned. Above
+    ``top_sample`` rows the cut-off draw is located in a histogram first, and rows below it are kept
+    where they are read.
     """
     if n <= 0:
         return df.limit(0)
-    if n > MAX_EXACT_SAMPLE:
-        if df.count() <= n:
-            return df
-        raise ValueError(f"exact samples are limited to {MAX_EXACT_SAMPLE} rows; use DataFrame.sample for more")
     draw = "__draw"
-    return df.withColumn(draw, F.rand(seed)).orderBy(draw).limit(n).drop(draw)
+    drawn = df.withColumn(draw, F.rand(seed))
+    if n <= top_sample:
+        return drawn.orderBy(draw).limit(n).drop(draw)
+    place = F.floor(F.col(draw) * _DRAW_BINS)
+    upto = F.sum("count").over(Window.orderBy("bin"))
+    cut = drawn.groupBy(place.alias("bin")).count().withColumn("upto", upto).filter(F.col("upto") >= n).orderBy("bin").first()
+    if cut is None:
+        return df
+    rest = drawn.filter(place == cut["bin"]).orderBy(draw).limit(n - cut["upto"] + cut["count"])
+    return drawn.filter(place < cut["bin"]).unionByName(rest).drop(draw)
 
 
 def union_all(dfs: Sequence[DataFrame]) -> DataFrame:

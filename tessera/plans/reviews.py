@@ -152,7 +152,7 @@ def store_country_cross(spark: SparkSession, root: str) -> DataFrame:
     stores = read_table(spark, root, "stores").select(F.col("id").alias("store_id"), F.col("name").alias("store_name"))
     countries = read_table(spark, root, "countries").select(F.col("id").alias("country_id"),
                                                              F.col("name").alias("country_name"))
-    return join_cross(stores, countries, max_rows=100_000)
+    return join_cross(stores, countries)
 
 
 def joined_review_stats(reviews: DataFrame, businesses: DataFrame) -> DataFrame:

@@ -31,9 +31,20 @@ TOPIC_SCHEMAS = {RIDE_TOPIC: RIDE_SCHEMA, CUSTOMER_TOPIC: CUSTOMER_SCHEMA, DRIVE
 PROFILE_SALTS = 4
 
 
+def feed_files(spark: SparkSession, root: str) -> tuple[str, str | None]:
+    """Folder to stream the feed from, and which of its files belong to the feed (all if None).
+
+    Streams read folders only, so a feed stored as one file is picked out of the folder around it.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{root}/{FEED}.parquet")
+    store = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return (path.toString(), None) if store.getFileStatus(path).isDirectory() else (root, f"{FEED}.parquet")
+
+
 def feed(spark: SparkSession, root: str, topics: Sequence[str], streaming: bool = True) -> DataFrame:
-    """The message feed stored as ``<root>/ride_feed.parquet``, narrowed to ``topics``."""
-    return topic_source(spark, root, topics, streaming=streaming, file_glob=f"{FEED}.parquet")
+    """The message feed stored as ``<root>/ride_feed.parquet`` (one file or a folder), narrowed to ``topics``."""
+    location, file_glob = feed_files(spark, root)
+    return topic_source(spark, location, topics, streaming=streaming, file_glob=file_glob)
 
 
 def parsed(spark: SparkSession, root: str, topic: str, streaming: bool = True) -> DataFrame:
@@ -125,7 +136,7 @@ def driver_fraud_alerts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def land_topics(spark: SparkSession, location: str, out: str, topics: Sequence[str],
-                trigger: dict | None = None, file_glob: str | None = f"{FEED}.parquet") -> dict[str, str]:
+                trigger: dict | None = None, file_glob: str | None = None) -> dict[str, str]:
     """Land each JSON topic concurrently into ``out/<topic>`` with its own checkpoint.
 
     ``location`` is a folder of envelope files (all of them when ``file_glob`` is None).
@@ -135,21 +146,26 @@ def land_topics(spark: SparkSession, location: str, out: str, topics: Sequence[s
     return stream_fan_out(streams, out, trigger=trigger)
 
 
+def _land_feed(spark: SparkSession, root: str, topics: Sequence[str]) -> dict[str, str]:
+    location, file_glob = feed_files(spark, root)
+    return land_topics(spark, location, scratch_path(spark, "topics"), topics, file_glob=file_glob)
+
+
 def ride_topic_landing(spark: SparkSession, root: str) -> DataFrame:
     """Land the ride topic, together with the customer and driver topics, and return the ride table."""
-    paths = land_topics(spark, root, scratch_path(spark, "topics"), [RIDE_TOPIC, CUSTOMER_TOPIC, DRIVER_TOPIC])
+    paths = _land_feed(spark, root, [RIDE_TOPIC, CUSTOMER_TOPIC, DRIVER_TOPIC])
     return spark.read.parquet(paths[RIDE_TOPIC]).select(*RIDE_FIELDS)
 
 
 def customer_topic_landing(spark: SparkSession, root: str) -> DataFrame:
     """Land the customer profile topic and return the landed table."""
-    paths = land_topics(spark, root, scratch_path(spark, "topics"), [CUSTOMER_TOPIC])
+    paths = _land_feed(spark, root, [CUSTOMER_TOPIC])
     return spark.read.parquet(paths[CUSTOMER_TOPIC]).select(*CUSTOMER_SCHEMA.fieldNames())
 
 
 def driver_topic_landing(spark: SparkSession, root: str) -> DataFrame:
     """Land the driver profile topic and return the landed table."""
-    paths = land_topics(spark, root, scratch_path(spark, "topics"), [DRIVER_TOPIC])
+    paths = _land_feed(spark, root, [DRIVER_TOPIC])
     return spark.read.parquet(paths[DRIVER_TOPIC]).select(*DRIVER_SCHEMA.fieldNames())
 
 
@@ -314,7 +330,7 @@ DRIVER_TOPIC_LANDING_SQL = f"SELECT driver_id, name, license_number, rating FROM
 
 
 def _bad_kind(path: str, kinds: str) -> str:
-    return f"(json_type(j, '$.{path}') IS NOT NULL AND json_type(j, '$.{path}') NOT IN ({kinds}, 'NULL'))"
+    return f"(json_type(j, '$.{path}') IS NOT NULL AND json_type(j, '$.{path}') NOT IN ({kinds}))"
 
 
 _NUM = "'BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT'"
@@ -322,7 +338,7 @@ _INT = "'BIGINT', 'UBIGINT', 'HUGEINT'"
 
 
 def _bad_location_sql(field: str) -> str:
-    return (f"(json_type(j, '$.{field}') NOT IN ('OBJECT', 'NULL') OR (json_type(j, '$.{field}') = 'OBJECT' AND "
+    return (f"(json_type(j, '$.{field}') <> 'OBJECT' OR (json_type(j, '$.{field}') = 'OBJECT' AND "
             f"({_bad_kind(field + '.lat', _NUM)} OR {_bad_kind(field + '.lon', _NUM)})))")
 
 
@@ -358,12 +374,8 @@ def late_ride_drops_from(spark: SparkSession, feed_dir: str, delay: str = "1 min
     rides = parse_topic(raw, RIDE_SCHEMA, keep=["topic", "partition", "offset"])
     base = scratch_path(spark, "late-rides")
     run_until_done([late_drop_report(rides, f"{base}/report", f"{base}/checkpoint", delay=delay, window=window)])
-    try:
-        return spark.read.parquet(f"{base}/report/late").select(
-            "topic", "partition", "offset", "ride_id", "event_time", "watermark", "batch_id")
-    except Exception:
-        return spark.createDataFrame([], "topic string, partition int, offset bigint, ride_id string, "
-                                         "event_time timestamp, watermark timestamp, batch_id int")
+    return spark.read.parquet(f"{base}/report/late").select(
+        "topic", "partition", "offset", "ride_id", "event_time", "watermark", "batch_id")
 
 
 def ride_arrival_lateness(spark: SparkSession, root: str) -> DataFrame:

@@ -78,9 +78,8 @@ def run_trip_elt(spark: SparkSession, trips_path: str, zones_path: str, out: str
     * ``routes``: route totals, appended partitioned by load date;
     * ``companies``: company totals, appended partitioned by company.
 
-    The totals are computed from the written detail (reading only the columns they
-    sum) in one grouping-sets aggregate, so the zone join runs once, the detail is
-    scanned once for both totals, and the detail's sort feeds nothing else.
+    Both totals cover this run's trips only, so a later run appends its own. They come from
+    one grouping-sets aggregate over a second scan of the trips, which reads only the columns it sums.
     """
     load_date = load_date or today_utc()
     trips = read_data(spark, trips_path, "parquet")
@@ -89,8 +88,7 @@ def run_trip_elt(spark: SparkSession, trips_path: str, zones_path: str, out: str
     paths = {"trips": f"{out}/trips", "routes": f"{out}/routes", "companies": f"{out}/companies"}
     (detail.orderBy(F.col("ingestion_timestamp"), F.col("request_datetime").desc_nulls_last())
            .write.mode("append").partitionBy("ingestion_timestamp").parquet(paths["trips"]))
-    written = spark.read.parquet(paths["trips"])
-    with cached(route_and_company_sets(written)) as sets:
+    with cached(route_and_company_sets(detail)) as sets:
         routes, companies = split_route_and_company(sets)
         write_partitioned(routes, paths["routes"], "ingestion_timestamp")
         write_partitioned(companies, paths["companies"], "hvfhs_license_num")

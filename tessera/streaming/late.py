@@ -37,19 +37,16 @@ def late_drop_report(stream: DataFrame, out: str, checkpoint: str, time_col: str
         spark = batch.sparkSession
         previous = None
         if batch_id > 0:
-            try:
-                previous = (spark.read.parquet(f"{out}/max").filter(F.col("batch_id") < batch_id - 1)
-                                 .agg(F.max("max_time")).first()[0])
-            except Exception:
-                previous = None
+            previous = (spark.read.parquet(f"{out}/max").filter(F.col("batch_id") < batch_id - 1)
+                             .agg(F.max("max_time")).first()[0])
         batch = batch.persist()
         try:
-            if previous is not None:
-                watermark = previous - dt.timedelta(seconds=delay_s)
-                bound = F.window(time_col, window).end if window else F.col(time_col)
-                late = (batch.filter(bound <= F.lit(watermark))
-                             .withColumn("watermark", F.lit(watermark).cast("timestamp")))
-                (late.write.mode("overwrite").parquet(f"{out}/late/batch_id={batch_id}"))
+            # Without a watermark nothing is late; the empty table is written all the same, so a reader finds one.
+            watermark = None if previous is None else previous - dt.timedelta(seconds=delay_s)
+            bound = F.window(time_col, window).end if window else F.col(time_col)
+            late = (batch.filter(bound <= F.lit(watermark).cast("timestamp"))
+                         .withColumn("watermark", F.lit(watermark).cast("timestamp")))
+            late.write.mode("overwrite").parquet(f"{out}/late/batch_id={batch_id}")
             current = batch.agg(F.max(time_col).alias("max_time")).first()[0]
             (spark.createDataFrame([(batch_id, current)], "batch_id bigint, max_time timestamp")
                   .write.mode("overwrite").parquet(f"{out}/max/part={batch_id}"))

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_NUMBER = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(\d+,\d+\)|VOID)$"
-_INTEGER = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL\(\d+,0\)|VOID)$"
-_NUMBER_OR_TEXT = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(\d+,\d+\)|STRING|VOID)$"
+_NUMBER = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(\d+,\d+\))$"
+_INTEGER = r"^(TINYINT|SMALLINT|INT|BIGINT)$"
+_NUMBER_OR_TEXT = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(\d+,\d+\)|STRING)$"
 
 
 def _kind(v: Column, path: str) -> Column:
@@ -21,7 +21,7 @@ def _bad(kind: Column, pattern: str) -> Column:
 
 def _bad_location(v: Column, field: str) -> Column:
     loc = _kind(v, f"$.{field}")
-    not_object = loc.isNotNull() & (loc != F.lit("VOID")) & ~loc.startswith("OBJECT")
+    not_object = loc.isNotNull() & ~loc.startswith("OBJECT")
     bad_coord = (_bad(_kind(v, f"$.{field}.lat"), _NUMBER) | _bad(_kind(v, f"$.{field}.lon"), _NUMBER))
     return not_object | (loc.startswith("OBJECT") & bad_coord)
 
@@ -30,7 +30,8 @@ def ride_message_reason(value: str = "value") -> Column:
     """Why a ride message cannot be used: null_value, malformed, bad_field; NULL when it is good.
 
     Kinds are read from the message's own JSON (as a variant), so a fare sent as
-    text is told apart from a fare that is absent.
+    text is told apart from a fare that is absent. A JSON null is a value of the wrong
+    kind, and times must be written without a fraction.
     """
     raw = F.col(value)
     text = raw.cast("string")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tessera.functions import udfs
 from tessera.functions.columns import company_name, durations, is_blank, total_fare
 from tessera.operators import joins as J
+from tessera.operators.relational import sample_rows
 from tessera.operators import quality as Q
 from tessera.operators.layout import cached, coalesce_to, partition_profile, repartition_to
 from tessera.operators.relational import amplify_skew, top_k, union_all
@@ -69,17 +70,22 @@ def test_hot_keys_are_bounded_and_salted_join_spreads_them(spark):
     fact = spark.createDataFrame([("a", i) for i in range(90)] + [("b", 1), ("c", 2), (None, 3)], "k string, v int")
     dim = spark.createDataFrame([("a", "A"), ("b", "B"), ("b", "B2"), (None, "N")], "k string, name string")
     assert [r.k for r in J.hot_keys_of(fact, "k", 0.5, min_rows=1).collect()] == ["a"]
-    assert J.hot_keys_of(fact, "k", 0.5).count() == 0
+    assert J.hot_keys_of(fact, "k", 0.5, min_rows=100).count() == 0
     salted = J.join_salted(fact, dim, "k", salts=7, hot_fraction=0.5, min_rows=1)
     assert "Expand" not in _plan(salted) and "Generate" in _plan(salted)
     assert _rows(salted.select("k", "v", "name")) == _rows(fact.join(dim, "k").select("k", "v", "name"))
 
 
-def test_cross_join_refuses_large_sides(spark):
-    a = spark.range(3)
-    with pytest.raises(ValueError):
-        J.join_cross(a, spark.range(10), max_rows=5)
-    assert J.join_cross(a, spark.range(4).withColumnRenamed("id", "j"), max_rows=5).count() == 12
+def test_cross_join_pairs_every_row(spark):
+    assert J.join_cross(spark.range(3), spark.range(4).withColumnRenamed("id", "j")).count() == 12
+
+
+def test_large_samples_are_exact_and_the_same_as_small_ones(spark):
+    rows = spark.range(0, 5000, 1, 4)
+    small = {r.id for r in sample_rows(rows, 1700).collect()}
+    large = [r.id for r in sample_rows(rows, 1700, top_sample=10).collect()]
+    assert len(large) == 1700 and set(large) == small
+    assert sample_rows(rows, 6000, top_sample=10).count() == 5000
 
 
 def test_pushdown_and_pruning_reach_the_scan(spark, sf001):
@@ -139,21 +145,21 @@ def _validate(spark, rows, schema, fn):
 
 
 def test_validation_rules_on_hand_built_rows(spark):
-    # Made-up rows in the shape of the business, review and user tables: one repeated key each,
-    # one out-of-range rating for reviews and users, none for businesses.
-    b = [("1", None, None, None, None, None, None, None, 4.5, None, None),
-         ("2", None, None, None, None, None, None, None, 3.0, None, None),
-         ("3", None, None, None, None, None, None, None, 5.0, None, None),
-         ("1", None, None, None, None, None, None, None, 4.0, None, None)]
-    got = _validate(spark, b, BUSINESS_SCHEMA, Q.validate_business)
-    assert got == {"missing_cells": 4 * 9, "duplicate_keys": 1, "invalid_rows": 0}
-    r = [(k, "u", "b", s, "2024-01-01", "t", 0, 0, 0) for k, s in [("1", 5), ("2", 4), ("3", 6), ("1", 3)]]
-    got = _validate(spark, r, REVIEW_SCHEMA, Q.validate_reviews)
-    assert got == {"missing_cells": 0, "duplicate_keys": 1, "invalid_rows": 1}
-    u = [(k, "n", 1, "2020-01-01 00:00:00", 0, 0, 0, 0, a) + (0,) * 11
-         for k, a in [("1", 4.5), ("2", 5.5), ("3", 4.0), ("1", 3.5)]]
-    got = _validate(spark, u, USER_SCHEMA, Q.validate_users)
-    assert got == {"missing_cells": 0, "duplicate_keys": 1, "invalid_rows": 1}
+    # Made-up rows: two keys repeat, one of them twice; ratings include NULL, NaN and values just outside the scale.
+    stars = [("p", 0.5), ("q", 0.4), ("q", None), ("q", float("nan")), ("s", 2.25), ("t", 5.5), ("t", 1.5)]
+    got = _validate(spark, [_row(BUSINESS_SCHEMA, business_id=k, stars=v) for k, v in stars],
+                    BUSINESS_SCHEMA, Q.validate_business)
+    assert got["duplicate_keys"] == 2 and got["invalid_rows"] == 4
+    got = _validate(spark, [_row(REVIEW_SCHEMA, review_id=k, stars=v) for k, v in [("a", 0), ("b", 1), ("b", 5), ("c", None), ("d", 7)]],
+                    REVIEW_SCHEMA, Q.validate_reviews)
+    assert got["duplicate_keys"] == 1 and got["invalid_rows"] == 2
+    got = _validate(spark, [_row(USER_SCHEMA, user_id=k, average_stars=v) for k, v in [("m", -0.5), ("n", 0.0), ("m", float("nan")), ("o", 5.0), ("o", None)]],
+                    USER_SCHEMA, Q.validate_users)
+    assert got["duplicate_keys"] == 2 and got["invalid_rows"] == 2
+
+
+def _row(schema, **values):
+    return tuple(values.get(f.name) for f in schema.fields)
 
 
 def test_step_and_range_rules_treat_null_and_nan(spark):
@@ -253,16 +259,13 @@ def test_register_table_never_replaces_a_managed_table(spark, sf001):
     assert spark.table(name).count() == 12
 
 
-def test_average_over_join_on_the_three_business_case(spark):
+def test_average_over_join_counts_every_match(spark):
     from tessera.operators.aggregates import average_over_join
-    # Made-up businesses 1, 2 and 3 with one review each.
-    businesses = spark.createDataFrame([("1", "A", 4.0, 10), ("2", "B", 3.5, 5), ("3", "C", 5.0, 1)],
-                                       "business_id string, name string, stars double, review_count bigint")
-    reviews = spark.createDataFrame([("r1", "u1", "1", 5), ("r2", "u2", "2", 4), ("r3", "", "3", 3)],
-                                    "review_id string, user_id string, business_id string, stars bigint")
-    out = average_over_join(reviews.withColumnRenamed("stars", "review_stars"), businesses, "business_id",
-                            "business_id", "review_stars", "average_stars")
-    assert sorted((r.business_id, r.average_stars) for r in out.collect()) == [("1", 5.0), ("2", 4.0), ("3", 3.0)]
+    # Made-up rows: a shop listed twice, one without ratings, a rating that is NULL and one without a shop.
+    shops = spark.createDataFrame([("x",), ("x",), ("y",), ("z",)], "shop string")
+    ratings = spark.createDataFrame([("x", 2), ("x", 5), ("x", None), ("y", 1), ("w", 4), (None, 3)], "shop string, given int")
+    out = average_over_join(ratings, shops, "shop", "shop", "given", "mean")
+    assert sorted((r.shop, r["mean"]) for r in out.collect()) == [("x", 3.5), ("y", 1.0)]
 
 
 def test_aggregates_reduce_before_the_shuffle_and_scan_once(spark, sf001):

@@ -157,8 +157,21 @@ def test_operators_on_an_empty_table(spark, sf001):
     assert P.profile_report(empty).filter("section = 'overview' AND metric = 'rows'").first().value in (0, None)
 
 
-def test_profile_report_caps_correlation_pairs(spark, odd):
-    from tessera.operators.profiling import profile_report
-    users = spark.read.parquet(f"{odd}/reviewers.parquet")
-    rep = profile_report(users, max_correlation_columns=4)
-    assert rep.filter("section = 'correlation'").count() == 6
+def test_profile_report_covers_all_pairs_and_leaves_out_nan(spark, monkeypatch):
+    from tessera.operators import profiling
+    # Made-up measures: b is twice a, c falls as a rises, and a NaN stands beside them.
+    rows = [(float(i), 2.0 * i, -float(i)) for i in range(1, 11)] + [(float("nan"), 1.0, 1.0)]
+    monkeypatch.setattr(profiling, "PAIRS_PER_SCAN", 2)
+    found = {(r.section, r.column, r.metric): r.value for r in profiling.profile_report(spark.createDataFrame(rows, "a double, b double, c double")).collect()}
+    near = {k[1:]: round(v, 6) for k, v in found.items() if k[0] == "correlation"}
+    assert near[("a", "b")] == 1.0 and near[("a", "c")] == -1.0 and len(near) == 3
+    assert sorted(v for k, v in found.items() if k[:2] == ("histogram", "a")) == [1.0] * 10
+    assert found[("quantile", "a", "p50")] == 5.0
+
+
+def test_suggested_completeness_holds_on_its_own_data(spark):
+    from tessera.operators.profiling import suggest_constraints
+    # Made-up column with one value in a thousand missing.
+    df = spark.range(1000).selectExpr("nullif(id, 7) as v")
+    rule = suggest_constraints(df).filter("constraint = 'completeness'").first()
+    assert ">= 0.99" in rule.code and "less than 1%" in rule.description

@@ -3,6 +3,8 @@ windows agree with their batch twins, and continuous landing runs on a continuou
 
 from __future__ import annotations
 
+import pytest
+
 import time
 
 from pyspark.sql import functions as F
@@ -122,3 +124,26 @@ def test_stream_sessions_equal_bucketed_batch_sessions(spark, sf001):
     latest = drivers.agg(F.max("event_time")).first()[0]
     batch = closed_windows(session_counts(drivers, "driver_id", "10 minutes"), "session_window", latest, 300)
     assert _rows(streamed) == _rows(batch.select(*streamed.columns))
+
+
+def test_feed_reads_the_same_from_one_file_and_from_several(spark, tiny):
+    from tessera.session import scratch_path
+    several = scratch_path(spark, "feed-parts")
+    spark.read.parquet(f"{tiny}/ride_feed.parquet").repartition(4).write.parquet(f"{several}/ride_feed.parquet")
+    for query in (R.customer_topic_landing, R.customer_activity_sliding, R.ride_customer_stream_join):
+        one, four = query(spark, tiny), query(spark, several)
+        assert one.count() == four.count() > 0 and one.exceptAll(four).isEmpty()
+
+
+def test_null_and_fractional_fields_are_bad(spark):
+    from tessera.streaming.quality import ride_message_reason
+    # Made-up messages for the test.
+    texts = {'{"ride_id": null}': "bad_field", '{"start_time": 1710000000.0}': "bad_field", '{"start_time": 1710000000}': None,
+             '{"end_time": null}': "bad_field", '{"ride_id": "7", "fare": 2.5}': None, '{"start_location": null}': "bad_field"}
+    rows = spark.createDataFrame([(t.encode(), t) for t in texts], "value binary, text string")
+    assert {r.text: r.reason for r in rows.select("text", ride_message_reason().alias("reason")).collect()} == texts
+
+
+def test_an_unreadable_report_is_an_error(spark):
+    with pytest.raises(Exception):
+        R.late_ride_drops_from(spark, "/no/such/feed")

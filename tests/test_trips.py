@@ -102,3 +102,16 @@ def test_grouping_sets_equal_the_separate_totals(spark, request, which):
         assert got.columns == want.columns
         assert sorted(repr(norm(tuple(r))) for r in got.collect()) == \
             sorted(repr(norm(tuple(r))) for r in want.collect())
+
+
+def test_each_run_appends_only_its_own_totals(spark, tiny):
+    from pyspark.sql import functions as F
+
+    from tessera.plans.trips import run_trip_elt
+    from tessera.session import scratch_path
+    out = scratch_path(spark, "two-loads")
+    for day in ("2024-07-01", "2024-07-02"):
+        paths = run_trip_elt(spark, f"{tiny}/trips.parquet", f"{tiny}/zones.parquet", out, day, zones_format="parquet")
+    for name in ("routes", "companies"):
+        counts = spark.read.parquet(paths[name]).groupBy("ingestion_timestamp").agg(F.count("*").alias("n")).collect()
+        assert len(counts) == 2 and len({r.n for r in counts}) == 1
