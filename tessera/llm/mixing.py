@@ -20,6 +20,7 @@ WEIGHTS = (3, 1, 2)
 SHARE = 1.5
 MOST_COPIES = 2.0
 BINS = 4096
+SALTS = 64
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -52,10 +53,18 @@ def source_targets(sizes: DataFrame, weights: Sequence[int] = WEIGHTS, share: fl
     return split.select("source", "source_size", F.when(F.col("filled"), F.col("limit")).otherwise(part).alias("target"))
 
 
+def _with_facts(rows: DataFrame, facts: DataFrame, how: str = "inner") -> DataFrame:
+    """Join what is known of each source (named ``of``) to its rows, of which each source's spread over ``SALTS`` tasks."""
+    salt = F.pmod(F.xxhash64("place"), F.lit(SALTS)) if "place" in rows.columns else F.pmod(F.xxhash64("draw"), F.lit(SALTS))
+    dealt = facts.withColumn("_turn", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).cast("long"))
+    salted = rows.withColumn("_salt", salt)
+    return salted.join(dealt, salted["source"].eqNullSafe(dealt["of"]) & (salted["_salt"] == dealt["_turn"]), how).drop("_salt", "_turn")
+
+
 def _cut(ranked: DataFrame, known: DataFrame, low: str, width: float) -> DataFrame:
     """Narrow each source's cut to one of ``BINS`` steps of ``width`` above ``low``."""
     at = F.floor((F.col("place") - F.col(low)) / width)
-    inside = ranked.join(known, ranked["source"].eqNullSafe(known["of"])).filter((F.col("place") >= F.col(low)) & (at < BINS))
+    inside = _with_facts(ranked, known).filter((F.col("place") >= F.col(low)) & (at < BINS))
     bins = inside.groupBy("of", "wanted", "below", low, at.alias("bin")).agg(F.sum("size").alias("words"))
     upto = F.sum("words").over(Window.partitionBy("of").orderBy("bin"))
     crossed = bins.withColumn("upto", upto).filter(F.col("below") + F.col("upto") > F.col("wanted"))
@@ -84,7 +93,7 @@ def pareto_mix(df: DataFrame, id_col: str = "doc_id", source_col: str = "source"
 
     # Random odds over inclusion odds, brought to between 0 and 1; a chance of 0 puts all documents last.
     odds = F.col("draw") / (1 - F.col("draw")) * (1 - F.col("chance")) / F.greatest(F.col("chance"), F.lit(1e-300))
-    joined = sized.join(targets, sized["source"].eqNullSafe(targets["of"]))
+    joined = _with_facts(sized, targets)
     ranked = joined.select("doc_id", "source", "size", "source_size", "target", "whole", "chance", "draw",
                            (odds / (1 + odds)).alias("place"))
     start = targets.select("of", (F.col("target") - F.col("whole") * F.col("source_size")).alias("wanted"),
@@ -93,12 +102,12 @@ def pareto_mix(df: DataFrame, id_col: str = "doc_id", source_col: str = "source"
     coarse = _cut(slim, start, "low", 1.0 / BINS).checkpoint()
     fine = _cut(slim, coarse, "low", 1.0 / BINS ** 2).checkpoint()
     # The document after the cut that best fills what is still missing closes the gap.
-    after = slim.withColumn("draw", F.col("place")).join(fine, slim["source"].eqNullSafe(fine["of"])).filter("place >= low and size > 0")
+    after = _with_facts(slim, fine).filter("place >= low and size > 0")
     gap = F.col("wanted") - F.col("below")
     filler = (after.filter(F.col("size") <= gap + 0.5 * F.least(F.col("size"), gap)).groupBy("of")
               .agg(F.min_by("place", F.struct(F.abs(gap - F.col("size")), F.col("place"))).alias("filler")))
     cuts = fine.join(filler.withColumnRenamed("of", "filled"), F.col("of").eqNullSafe(F.col("filled")), "left").select("of", "low", "filler")
-    chosen = ranked.join(cuts, ranked["source"].eqNullSafe(cuts["of"]), "left")
+    chosen = _with_facts(ranked, cuts, "left")
     more = F.when(F.col("chance") <= 1e-12, False).otherwise(
         F.col("low").isNull() | (F.col("place") < F.col("low")) | F.coalesce(F.col("place") == F.col("filler"), F.lit(False)))
     copies = F.col("whole") + more.cast("long")
