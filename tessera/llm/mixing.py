@@ -55,8 +55,8 @@ def source_targets(sizes: DataFrame, weights: Sequence[int] = WEIGHTS, share: fl
 
 def _with_facts(rows: DataFrame, facts: DataFrame, how: str = "inner") -> DataFrame:
     """Join what is known of each source (named ``of``) to its rows, of which each source's spread over ``SALTS`` tasks."""
-    salt = F.pmod(F.xxhash64("place"), F.lit(SALTS)) if "place" in rows.columns else F.pmod(F.xxhash64("draw"), F.lit(SALTS))
-    dealt = facts.withColumn("_turn", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).cast("long"))
+    salt = F.pmod(F.xxhash64("place" if "place" in rows.columns else "draw"), F.lit(SALTS))
+    dealt = facts.withColumn("_turn", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SALTS - 1).cast("long"))))
     salted = rows.withColumn("_salt", salt)
     return salted.join(dealt, salted["source"].eqNullSafe(dealt["of"]) & (salted["_salt"] == dealt["_turn"]), how).drop("_salt", "_turn")
 
