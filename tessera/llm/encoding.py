@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType
 
-CACHED_FRAGMENTS = 400_000
+CACHED_FRAGMENTS = 200_000
 CACHED_LENGTH = 64
 CUTS = " \n"
 MARKS = ",."
