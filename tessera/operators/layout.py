@@ -60,13 +60,19 @@ def cached(df: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK) ->
         kept.unpersist()
 
 
-def column_statistics(spark: SparkSession, table: str, cols: Sequence[str]) -> DataFrame:
+def column_statistics(spark: SparkSession, table: str, cols: Sequence[str], distinct_error: float = 0.01) -> DataFrame:
     """Compute optimizer statistics (distinct count, min, max, nulls) for join keys of a catalog table.
 
     The statistics land in the catalog, where the cost-based optimizer reads them to
     order joins and size broadcasts; they are returned as ``(column, statistic, value)``.
     """
-    spark.sql(f"ANALYZE TABLE {table} COMPUTE STATISTICS FOR COLUMNS {', '.join(cols)}")
+    setting = "spark.sql.statistics.ndv.maxError"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, str(distinct_error))
+    try:
+        spark.sql(f"ANALYZE TABLE {table} COMPUTE STATISTICS FOR COLUMNS {', '.join(cols)}")
+    finally:
+        spark.conf.set(setting, before)
     rows = [spark.sql(f"DESCRIBE EXTENDED {table} {c}").withColumn("column", F.lit(c)) for c in cols]
     out = rows[0]
     for r in rows[1:]:

@@ -408,8 +408,8 @@ def diff_tables(actual: DataFrame, expected: DataFrame) -> DataFrame:
     """Schema differences and rows present on only one side, as ``(kind, detail, count)`` rows.
 
     ``schema`` rows name each column missing on a side or typed differently. Rows
-    are compared as multisets over the shared columns (``exceptAll`` both ways, a
-    shuffle on the row content), each distinct differing row reported once with
+    are compared as multisets over the shared columns (one grouping on the
+    row content counts them up for one side and down for the other), each distinct differing row reported once with
     how many extra copies the side holds.
     """
     a_types = {f.name: f.dataType for f in actual.schema.fields}
@@ -426,12 +426,12 @@ def diff_tables(actual: DataFrame, expected: DataFrame) -> DataFrame:
                                           f"expected {e_types[name].simpleString()}", 1))
     schema = spark.createDataFrame(schema_rows, "kind string, detail string, count bigint")
     shared = [n for n in e_types if n in a_types]
-    a = actual.select(*[_q(n).cast("string").alias(n) for n in shared])
-    e = expected.select(*[_q(n).cast("string").alias(n) for n in shared])
 
-    def side(df: DataFrame, kind: str) -> DataFrame:
-        return (df.groupBy(*[_q(n) for n in shared]).agg(F.count(F.lit(1)).alias("count"))
-                  .select(F.lit(kind).alias("kind"),
-                          F.to_json(F.struct(*[_q(n) for n in shared])).alias("detail"), "count"))
+    def side(df: DataFrame, step: int) -> DataFrame:
+        return df.select(*[_q(n).cast("string").alias(n) for n in shared], F.lit(step).alias("__step"))
 
-    return schema.unionByName(side(a.exceptAll(e), "only_in_actual")).unionByName(side(e.exceptAll(a), "only_in_expected"))
+    extra = side(actual, 1).unionByName(side(expected, -1)).groupBy(*[_q(n) for n in shared]).agg(F.sum("__step").alias("__extra"))
+    rows = extra.filter("__extra != 0").select(
+        F.when(F.col("__extra") > 0, "only_in_actual").otherwise("only_in_expected").alias("kind"),
+        F.to_json(F.struct(*[_q(n) for n in shared])).alias("detail"), F.abs("__extra").alias("count"))
+    return schema.unionByName(rows)

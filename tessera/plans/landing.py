@@ -10,13 +10,14 @@ import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tessera.functions.columns import clean_missing, normalize_columns, stamp_text
 from tessera.operators.aggregates import count_per_key, range_average
 from tessera.operators.layout import file_inventory
 from tessera.operators.relational import flatten_struct, point_lookup, sample_rows
 from tessera.session import scratch_path
-from tessera.sources.files import read_many, read_table
+from tessera.sources.files import read_data, read_many, read_table
 from tessera.sources.schemas import CAB_RIDE_SCHEMA
 from tessera.sources.sinks import write_landing, write_partitioned
 
@@ -82,6 +83,40 @@ def ride_counts_per_rider(spark: SparkSession, paths: Sequence[str], fmt: str =
     return count_per_key(rides, "user_id", "total")
 
 
+def plan_revenue(rides: DataFrame, users: DataFrame) -> DataFrame:
+    """Riders, rides and revenue per subscription plan; a ride landed several times counts once.
+
+    Rides take the plan of their rider's newest record. They are summed per rider before the join, so no rider is hot.
+    """
+    newest = F.max(F.struct("dt_current_timestamp", "id", F.col("subscription.plan").alias("plan")))
+    current = users.groupBy("user_id").agg(newest["plan"].alias("plan"))
+    priced = F.when(~F.isnan("price"), F.col("price"))
+    ridden = (rides.drop("dt_current_timestamp").distinct().groupBy("user_id")
+              .agg(F.count(F.lit(1)).alias("rides"), F.sum(priced).alias("revenue")))
+    return ridden.join(current, "user_id", "left").groupBy("plan").agg(
+        F.count("user_id").alias("riders"), F.sum("rides").alias("rides"), F.sum("revenue").alias("revenue"))
+
+
+def ride_revenue_by_plan(spark: SparkSession, root: str) -> DataFrame:
+    """Riders, rides and revenue of the ride app per subscription plan."""
+    return plan_revenue(read_table(spark, root, "cab_rides"), read_table(spark, root, "app_users"))
+
+
+def compact_rides(spark: SparkSession, landing: str, out: str) -> DataFrame:
+    """Rewrite many JSON landing files as a few evenly filled Parquet files, under the schema found in them.
+
+    ``out/report`` counts files and rows before and after. Columns without a value in any file are NULL.
+    """
+    landed = read_data(spark, landing, "json")
+    missing = {f.name: F.lit(None).cast(f.dataType) for f in CAB_RIDE_SCHEMA if f.name not in landed.columns}
+    landed.withColumns(missing).hint("rebalance").write.parquet(f"{out}/rides")
+    rides = spark.read.parquet(f"{out}/rides")
+    counts = [df.agg(F.lit(state).alias("state"), F.lit(len(df.inputFiles())).alias("files"), F.count(F.lit(1)).alias("rows"))
+              for state, df in (("before", landed), ("after", rides))]
+    counts[0].union(counts[1]).write.json(f"{out}/report")
+    return rides.select(*CAB_RIDE_SCHEMA.fieldNames())
+
+
 def readings_range_average(spark: SparkSession, root: str, lo: str = READINGS_FROM,
                            hi: str = READINGS_TO) -> DataFrame:
     """Mean reading over a closed range of fixed-width time text (pushed to the scan)."""
@@ -138,6 +173,22 @@ FROM app_users
 
 RIDER_RIDE_COUNTS_SQL = "SELECT user_id, count(user_id) AS total FROM cab_rides GROUP BY user_id"
 
+RIDE_REVENUE_BY_PLAN_SQL = """
+WITH r AS (SELECT DISTINCT * EXCLUDE (dt_current_timestamp) FROM cab_rides),
+u AS (SELECT user_id, subscription.plan AS plan FROM app_users
+      QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY dt_current_timestamp DESC NULLS LAST, id DESC NULLS LAST,
+                                 subscription.plan DESC NULLS LAST) = 1)
+SELECT u.plan, count(DISTINCT r.user_id) AS riders, count(*) AS rides,
+       sum(CASE WHEN lower(CAST(price AS VARCHAR)) NOT LIKE '%nan' THEN price END) AS revenue
+FROM r LEFT JOIN u ON r.user_id = u.user_id GROUP BY u.plan
+"""
+
+RIDE_LANDING_COMPACTION_SQL = """
+SELECT * REPLACE (CASE WHEN isfinite(distance) THEN distance END AS distance, CASE WHEN isfinite(price) THEN price END AS price,
+                  CASE WHEN isfinite(surge_multiplier) THEN surge_multiplier END AS surge_multiplier)
+FROM cab_rides
+"""
+
 READINGS_RANGE_AVERAGE_SQL = """
 SELECT avg(value) AS avg_value FROM readings
 WHERE time >= '2023-12-04 12:19:00' AND time <= '2023-12-04 13:01:20'

@@ -10,6 +10,7 @@ are pre-aggregated per business before any join where the result allows it.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -18,8 +19,10 @@ from pyspark.sql import functions as F
 from tessera.functions.columns import is_blank, text_length
 from tessera.operators.aggregates import average_rating
 from tessera.operators.joins import Dim, join_cross, join_salted, join_star
+from tessera.operators.layout import cached, column_statistics
 from tessera.operators.relational import amplify_skew, filter_active
 from tessera.session import scratch_path, shared_root
+from tessera.sources.catalog import register_table
 from tessera.sources.files import read_data, read_table, table_path
 from tessera.sources.sinks import write_lakehouse, write_table
 
@@ -27,6 +30,7 @@ BUSINESS_COLUMNS = ["business_id", "name", "address", "city", "state", "postal_c
                     "stars", "review_count", "is_open", "categories"]
 
 HOT_DAY = "2024-07-02"
+STAR_KEYS = {"transactions": ["country_id", "store_id"], "stores": ["id"], "countries": ["id"]}
 
 
 @dataclass(frozen=True)
@@ -187,6 +191,40 @@ def city_review_average(spark: SparkSession, root: str) -> DataFrame:
     return by_city
 
 
+def review_rating_report(spark: SparkSession, root: str) -> DataFrame:
+    """Review counts and mean stars by state, month and business category, each level also a table of its own.
+
+    Reviews are summed per business and month before the one join, whose result is kept for all three levels.
+    """
+    reviews, businesses = _inputs(spark, root)
+    monthly = reviews.groupBy("business_id", F.substring("date", 1, 7).alias("month")).agg(
+        F.count(F.lit(1)).alias("reviews"), F.sum("stars").alias("stars"), F.count("stars").alias("rated"))
+    joined = monthly.join(businesses.select("business_id", "state", "categories"), "business_id")
+    parts = F.array_distinct(F.transform(F.split("categories", ","), lambda part: F.trim(part)))
+    levels = {"state": F.col("state"), "month": F.col("month"), "category": F.explode(F.array_remove(parts, ""))}
+    out = scratch_path(spark, "review-ratings")
+    with cached(joined) as kept:
+        for level, name in levels.items():
+            named = kept.select(F.lit(level).alias("level"), name.alias("name"), "reviews", "stars", "rated")
+            write_table(named.groupBy("level", "name").agg(
+                F.sum("reviews").alias("reviews"), F.try_divide(F.sum("stars").cast("double"), F.sum("rated")).alias("avg_stars")),
+                f"{out}/{level}")
+    return spark.read.parquet(*[f"{out}/{level}" for level in levels])
+
+
+def join_key_statistics(spark: SparkSession, root: str, database: str = "sales") -> DataFrame:
+    """Rows, NULLs, distinct values and range of the star join's keys, stored in the catalog for the optimizer too."""
+    tables = []
+    for table, keys in STAR_KEYS.items():
+        name = register_table(spark, database, table, table_path(root, table))
+        found = {alias: F.max(F.when(F.col("statistic") == statistic, F.col("value").try_cast("bigint"))).alias(alias)
+                 for alias, statistic in [("null_count", "num_nulls"), ("distinct_count", "distinct_count"),
+                                          ("min_value", "min"), ("max_value", "max")]}
+        tables.append(column_statistics(spark, name, keys).groupBy(F.lit(table).alias("table_name"), F.col("column").alias("column_name"))
+                      .agg(F.lit(spark.table(name).count()).alias("row_count"), *found.values()))
+    return reduce(DataFrame.unionByName, tables)
+
+
 def business_review_average(spark: SparkSession, root: str) -> DataFrame:
     """Mean review stars per business that matches at least one business row.
 
@@ -219,9 +257,9 @@ def blank_user_reviews(spark: SparkSession, root: str) -> DataFrame:
 
 
 def review_distinct_users_approx(spark: SparkSession, root: str) -> DataFrame:
-    """HyperLogLog estimate (2% relative error) of distinct reviewer ids."""
+    """HyperLogLog estimate (1% relative error) of distinct reviewer ids."""
     reviews = read_table(spark, root, "reviews")
-    return reviews.agg(F.approx_count_distinct("user_id", 0.02).alias("users"))
+    return reviews.agg(F.approx_count_distinct("user_id", 0.01).alias("users"))
 
 
 def transaction_table(transactions: DataFrame, stores: DataFrame, countries: DataFrame) -> DataFrame:
@@ -313,3 +351,14 @@ def run_transaction_etl(spark: SparkSession, n: int, out: str, parts: int | None
 REVIEW_BUSINESS_HOT_KEYS_SQL = """
 SELECT business_id, count(*) AS reviews FROM reviews GROUP BY 1 ORDER BY 2 DESC, 1 ASC NULLS LAST
 """
+
+REVIEW_RATING_REPORT_SQL = """
+WITH j AS (SELECT r.stars, substr(r.date, 1, 7) AS month, b.state, b.categories
+           FROM reviews r JOIN businesses b ON r.business_id = b.business_id),
+named AS (
+  SELECT 'state' AS level, state AS name, stars FROM j
+  UNION ALL SELECT 'month', month, stars FROM j
+  UNION ALL SELECT 'category', unnest(list_distinct([trim(c) for c in string_split(categories, ',') if trim(c) <> ''])), stars FROM j
+)
+SELECT level, name, count(*) AS reviews, avg(stars) AS avg_stars FROM named GROUP BY level, name
+"""

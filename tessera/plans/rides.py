@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from tessera.functions.avro import decode_avro
 from tessera.functions.columns import to_json_value
-from tessera.session import scratch_path
+from tessera.session import PARTITION_BYTES, scratch_path
 from tessera.sources.schemas import AVRO_RIDE_SCHEMA, CUSTOMER_SCHEMA, DRIVER_SCHEMA, RIDE_SCHEMA
+from tessera.sources.sinks import write_table
 from tessera.streaming.joins import fraud_customers, fraud_drivers, stream_join, stream_join_three
 from tessera.streaming.quality import split_messages
 from tessera.streaming.sinks import run_until_done, stream_fan_out, stream_to_table
@@ -31,13 +32,18 @@ TOPIC_SCHEMAS = {RIDE_TOPIC: RIDE_SCHEMA, CUSTOMER_TOPIC: CUSTOMER_SCHEMA, DRIVE
 PROFILE_SALTS = 4
 
 
+def _feed_store(spark: SparkSession, root: str):
+    """Path of the feed and the file system that holds it."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{root}/{FEED}.parquet")
+    return path, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def feed_files(spark: SparkSession, root: str) -> tuple[str, str | None]:
     """Folder to stream the feed from, and which of its files belong to the feed (all if None).
 
     Streams read folders only, so a feed stored as one file is picked out of the folder around it.
     """
-    path = spark._jvm.org.apache.hadoop.fs.Path(f"{root}/{FEED}.parquet")
-    store = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    path, store = _feed_store(spark, root)
     return (path.toString(), None) if store.getFileStatus(path).isDirectory() else (root, f"{FEED}.parquet")
 
 
@@ -52,35 +58,36 @@ def parsed(spark: SparkSession, root: str, topic: str, streaming: bool = True) -
     return parse_topic(feed(spark, root, [topic], streaming), TOPIC_SCHEMAS[topic])
 
 
-def state_partitions(spark: SparkSession) -> int:
-    """State partitions for a new stream checkpoint: one per core of the cluster."""
-    return spark.sparkContext.defaultParallelism
+def state_partitions(spark: SparkSession, root: str) -> int:
+    """State partitions for a new stream checkpoint: one per core, or more if that leaves each over 128 MiB of the feed."""
+    path, store = _feed_store(spark, root)
+    return max(spark.sparkContext.defaultParallelism, -(-store.getContentSummary(path).getLength() // PARTITION_BYTES))
 
 
-def drain(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+def drain(spark: SparkSession, root: str, df: DataFrame, name: str) -> DataFrame:
     """Run a stream until its input is drained into a fresh table folder; return the table."""
     base = scratch_path(spark, name)
     run_until_done([stream_to_table(df, f"{base}/table", f"{base}/checkpoint",
-                                    state_partitions=state_partitions(spark))])
+                                    state_partitions=state_partitions(spark, root))])
     return spark.read.parquet(f"{base}/table")
 
 
 def driver_fare_per_minute(spark: SparkSession, root: str) -> DataFrame:
     """Fare total and ride count per driver per one-minute window, 1 minute watermark."""
     out = fare_per_minute(parsed(spark, root, RIDE_TOPIC))
-    return drain(spark, out, "fare-per-minute").select("tumbling_window", "driver_id", "total_fare", "ride_count")
+    return drain(spark, root, out, "fare-per-minute").select("tumbling_window", "driver_id", "total_fare", "ride_count")
 
 
 def customer_activity_sliding(spark: SparkSession, root: str) -> DataFrame:
     """Customer profile messages per customer in 5-minute windows sliding every 2 minutes."""
     out = customer_activity(parsed(spark, root, CUSTOMER_TOPIC))
-    return drain(spark, out, "customer-activity").select("sliding_window", "customer_id", "activity_count")
+    return drain(spark, root, out, "customer-activity").select("sliding_window", "customer_id", "activity_count")
 
 
 def driver_sessions(spark: SparkSession, root: str) -> DataFrame:
     """Driver profile messages per driver session (10-minute gap, 5-minute watermark)."""
     out = sessions_per_driver(parsed(spark, root, DRIVER_TOPIC))
-    return drain(spark, out, "driver-sessions").select("session_window", "driver_id", "session_count")
+    return drain(spark, root, out, "driver-sessions").select("session_window", "driver_id", "session_count")
 
 
 def driver_ride_sessions(spark: SparkSession, root: str, gap: str = "10 minutes") -> DataFrame:
@@ -104,14 +111,11 @@ def ride_customer_stream_join(spark: SparkSession, root: str) -> DataFrame:
     rides = parsed(spark, root, RIDE_TOPIC)
     customers = parsed(spark, root, CUSTOMER_TOPIC).drop("event_time")
     out = stream_join(rides, customers, salts=PROFILE_SALTS).select(*JOINED_RIDE_COLUMNS)
-    return drain(spark, out, "ride-customer-join").select(*JOINED_RIDE_COLUMNS)
+    return drain(spark, root, out, "ride-customer-join").select(*JOINED_RIDE_COLUMNS)
 
 
-def _profiled_rides(spark: SparkSession, root: str, watermark: str | None = None,
-                    salts: int = PROFILE_SALTS) -> DataFrame:
+def _profiled_rides(spark: SparkSession, root: str, salts: int = PROFILE_SALTS) -> DataFrame:
     rides = parsed(spark, root, RIDE_TOPIC)
-    if watermark:
-        rides = rides.withWatermark("event_time", watermark)
     customers = parsed(spark, root, CUSTOMER_TOPIC).drop("event_time")
     drivers = parsed(spark, root, DRIVER_TOPIC).drop("event_time")
     return stream_join_three(rides, customers, drivers, salts=salts)
@@ -120,19 +124,19 @@ def _profiled_rides(spark: SparkSession, root: str, watermark: str | None = None
 def ride_profile_stream_join(spark: SparkSession, root: str) -> DataFrame:
     """Rides joined to customer and driver messages (two chained stream-stream inner joins)."""
     out = _profiled_rides(spark, root).select(*PROFILE_RIDE_COLUMNS)
-    return drain(spark, out, "ride-profile-join").select(*PROFILE_RIDE_COLUMNS)
+    return drain(spark, root, out, "ride-profile-join").select(*PROFILE_RIDE_COLUMNS)
 
 
 def customer_fraud_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Alerts for customers with more than five joined rides in a one-minute window."""
-    alerts = fraud_customers(_profiled_rides(spark, root, "1 minute"), watermark=None)
-    return drain(spark, alerts, "customer-fraud").select("window", "customer_id", "total_fare", "ride_count")
+    alerts = fraud_customers(_profiled_rides(spark, root))
+    return drain(spark, root, alerts, "customer-fraud").select("window", "customer_id", "total_fare", "ride_count")
 
 
 def driver_fraud_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Alerts for drivers with more than one joined ride in a one-minute window, with the customers."""
-    alerts = fraud_drivers(_profiled_rides(spark, root, "1 minute"), watermark=None)
-    return drain(spark, alerts, "driver-fraud").select("window", "driver_id", "ride_count", "customer_ids")
+    alerts = fraud_drivers(_profiled_rides(spark, root))
+    return drain(spark, root, alerts, "driver-fraud").select("window", "driver_id", "ride_count", "customer_ids")
 
 
 def land_topics(spark: SparkSession, location: str, out: str, topics: Sequence[str],
@@ -172,7 +176,7 @@ def driver_topic_landing(spark: SparkSession, root: str) -> DataFrame:
 def ride_avro_decode(spark: SparkSession, root: str) -> DataFrame:
     """Framed binary Avro ride messages decoded to typed columns with their event time."""
     decoded = decode_avro(feed(spark, root, [AVRO_TOPIC]), AVRO_RIDE_SCHEMA)
-    return drain(spark, decoded, "ride-avro")
+    return drain(spark, root, decoded, "ride-avro")
 
 
 def ride_message_quarantine(spark: SparkSession, root: str) -> DataFrame:
@@ -182,7 +186,7 @@ def ride_message_quarantine(spark: SparkSession, root: str) -> DataFrame:
     run_until_done([
         stream_to_table(bad.select("topic", "partition", "offset", "reason", "key", "value", "timestamp"),
                         f"{base}/quarantine", f"{base}/checkpoint-quarantine",
-                        state_partitions=state_partitions(spark)),
+                        state_partitions=state_partitions(spark, root)),
         stream_to_table(parse_topic(good, RIDE_SCHEMA).drop("event_time"), f"{base}/rides", f"{base}/checkpoint-rides"),
     ])
     return spark.read.parquet(f"{base}/quarantine").select("topic", "partition", "offset", "reason")
@@ -309,14 +313,32 @@ CUSTOMER_FRAUD_ALERTS_SQL = f"""
 WITH {_PROFILED}, w AS (SELECT {_minute_window('event_time')} AS "window", * FROM j)
 SELECT "window", customer_id, sum(fare) AS total_fare, count(ride_id) AS ride_count
 FROM w GROUP BY "window", customer_id
-HAVING count(ride_id) > 5 AND "window"['end'] <= (SELECT max(event_time) FROM r) - INTERVAL 1 MINUTE
+HAVING count(ride_id) > 5 AND "window"['end'] <= (SELECT max(event_time) FROM j) - INTERVAL 1 MINUTE
 """
 
 DRIVER_FRAUD_ALERTS_SQL = f"""
 WITH {_PROFILED}, w AS (SELECT {_minute_window('event_time')} AS "window", * FROM j)
 SELECT "window", driver_id, count(ride_id) AS ride_count, list(customer_id ORDER BY customer_id) AS customer_ids
 FROM w GROUP BY "window", driver_id
-HAVING count(ride_id) > 1 AND "window"['end'] <= (SELECT max(event_time) FROM r) - INTERVAL 1 MINUTE
+HAVING count(ride_id) > 1 AND "window"['end'] <= (SELECT max(event_time) FROM j) - INTERVAL 1 MINUTE
+"""
+
+FRAUD_ALERT_STREAMS_SQL = f"""
+SELECT 'customer' AS alert, "window", customer_id AS id, ride_count, total_fare, NULL::VARCHAR[] AS customer_ids
+FROM ({CUSTOMER_FRAUD_ALERTS_SQL})
+UNION ALL SELECT 'driver', "window", driver_id, ride_count, NULL, customer_ids FROM ({DRIVER_FRAUD_ALERTS_SQL})
+"""
+
+_FIRST, _LAST = ('QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY timestamp, "partition", "offset") = 1',
+                 'QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY timestamp DESC, "partition" DESC, "offset" DESC) = 1')
+
+ENRICHED_RIDES_SQL = f"""
+WITH r AS ({RIDES_SQL} {_FIRST.format(key=_json_text("ride_id"))}),
+c AS ({CUSTOMERS_SQL} {_LAST.format(key=_json_text("customer_id"))}),
+d AS ({DRIVERS_SQL} {_LAST.format(key=_json_text("driver_id"))})
+SELECT r.*, c.name AS customer_name, c.email, c.phone_number, c.address, d.name AS driver_name, d.license_number, d.rating
+FROM r LEFT JOIN c ON r.customer_id = c.customer_id LEFT JOIN d ON r.driver_id = d.driver_id
+WHERE r.ride_id IS NOT NULL
 """
 
 RIDE_TOPIC_LANDING_SQL = f"""
@@ -395,7 +417,8 @@ def ride_arrival_lateness(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_fraud_alerts(spark: SparkSession, location: str, out: str, fmt: str = "parquet",
-                        file_glob: str | None = None, trigger: dict | None = None) -> dict[str, str]:
+                        file_glob: str | None = None, trigger: dict | None = None,
+                     partitions: int | None = None) -> dict[str, str]:
     """Three topics in, two alert tables out: customer and driver fraud alerts as concurrent streams.
 
     Each alert stream has its own checkpoint under ``out/_checkpoints`` and appends
@@ -404,13 +427,41 @@ def run_fraud_alerts(spark: SparkSession, location: str, out: str, fmt: str = "p
     def topic(name: str) -> DataFrame:
         return parse_topic(topic_source(spark, location, [name], fmt=fmt, file_glob=file_glob), TOPIC_SCHEMAS[name])
 
-    rides = topic(RIDE_TOPIC).withWatermark("event_time", "1 minute")
-    joined = stream_join_three(rides, topic(CUSTOMER_TOPIC).drop("event_time"), topic(DRIVER_TOPIC).drop("event_time"),
+    joined = stream_join_three(topic(RIDE_TOPIC), topic(CUSTOMER_TOPIC).drop("event_time"), topic(DRIVER_TOPIC).drop("event_time"),
                                salts=PROFILE_SALTS)
     return stream_fan_out({
-        "customer_alerts": fraud_customers(joined, watermark=None),
-        "driver_alerts": fraud_drivers(joined, watermark=None),
-    }, out, trigger=trigger, state_partitions=state_partitions(spark))
+        "customer_alerts": fraud_customers(joined),
+        "driver_alerts": fraud_drivers(joined),
+    }, out, trigger=trigger, state_partitions=partitions or spark.sparkContext.defaultParallelism)
+
+
+def fraud_alert_streams(spark: SparkSession, root: str) -> DataFrame:
+    """Customer and driver fraud alerts from one job over the three topics, in one table."""
+    location, file_glob = feed_files(spark, root)
+    paths = run_fraud_alerts(spark, location, scratch_path(spark, "fraud-alerts"), file_glob=file_glob,
+                             partitions=state_partitions(spark, root))
+    customers = spark.read.parquet(paths["customer_alerts"]).withColumn("customer_ids", F.lit(None).cast("array<string>"))
+    drivers = spark.read.parquet(paths["driver_alerts"]).withColumn("total_fare", F.lit(None).cast("double"))
+    sides = [df.select(F.lit(alert).alias("alert"), "window", F.col(key).alias("id"), "ride_count", "total_fare", "customer_ids")
+             for alert, key, df in (("customer", "customer_id", customers), ("driver", "driver_id", drivers))]
+    return sides[0].unionByName(sides[1])
+
+
+def _one_message(spark: SparkSession, root: str, topic: str, key: str, pick) -> DataFrame:
+    """One message of a topic for each ``key``: the first or last by record time, as ``pick`` (min_by or max_by) says."""
+    schema = TOPIC_SCHEMAS[topic]
+    messages = parse_topic(feed(spark, root, [topic], streaming=False), schema, keep=["partition", "offset"])
+    chosen = pick(F.struct(*schema.fieldNames(), "event_time"), F.struct("event_time", "partition", "offset"))
+    return messages.filter(F.col(key).isNotNull()).groupBy(F.col(key).alias("_key")).agg(chosen.alias("m")).select("m.*")
+
+
+def enriched_rides(spark: SparkSession, root: str) -> DataFrame:
+    """Every ride once, as first reported, with the latest profiles of its customer and driver where there are any."""
+    rides = _one_message(spark, root, RIDE_TOPIC, "ride_id", F.min_by)
+    customers = _one_message(spark, root, CUSTOMER_TOPIC, "customer_id", F.max_by).withColumnRenamed("name", "customer_name")
+    drivers = _one_message(spark, root, DRIVER_TOPIC, "driver_id", F.max_by).withColumnRenamed("name", "driver_name")
+    table = rides.join(customers.drop("event_time"), "customer_id", "left").join(drivers.drop("event_time"), "driver_id", "left")
+    return spark.read.parquet(write_table(table.select(*PROFILE_RIDE_COLUMNS), scratch_path(spark, "enriched-rides")))
 
 DRIVER_RIDE_SESSIONS_SQL = f"""
 WITH d AS ({RIDES_SQL}),

@@ -235,6 +235,26 @@ def trip_missing_counts(spark: SparkSession, root: str) -> DataFrame:
     return missing_counts(read_table(spark, root, "trips"))
 
 
+def zone_demand_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Trips, mean wait and mean fare per pickup zone, weekday (1 = Monday) and hour, in UTC.
+
+    Trips are summed per zone id before the zone names are joined, so busy zones cost no more than quiet ones.
+    """
+    pickup = F.unix_seconds("pickup_datetime")
+    hours = F.floor(pickup / 3600)
+    wait, fare = pickup - F.unix_seconds("request_datetime"), F.col("base_passenger_fare")
+    sums = {"trips": F.count(F.lit(1)), "wait": F.sum(wait), "waits": F.count(wait), "fare": F.sum(fare), "fares": F.count(fare)}
+    summed = (read_table(spark, root, "trips")
+              .groupBy("PULocationID", (F.pmod(F.floor(hours / 24) + 3, F.lit(7)) + 1).cast("int").alias("weekday"),
+                       F.pmod(hours, F.lit(24)).cast("int").alias("hour"))
+              .agg(*[total.alias(name) for name, total in sums.items()]))
+    role = Role("PULocationID", {"Borough": "pickup_borough", "Zone": "pickup_zone"})
+    named = join_roles(summed, read_table(spark, root, "zones"), "LocationID", [role])
+    return named.groupBy("pickup_borough", "pickup_zone", "weekday", "hour").agg(
+        F.sum("trips").alias("trips"), F.try_divide(F.sum("wait"), F.sum("waits")).alias("avg_wait_seconds"),
+        F.try_divide(F.sum("fare"), F.sum("fares")).alias("avg_fare"))
+
+
 def trips_catalog_count(spark: SparkSession, root: str, database: str = "rides",
                         table: str = "fhvhv_trips") -> DataFrame:
     """Register the trip files as an external table and count rows through the catalog."""
@@ -351,6 +371,15 @@ FROM e GROUP BY ALL
 
 COMPANY_TOTALS_REPORT_SQL = TRIP_COMPANY_TOTALS_SQL + " ORDER BY hvfhs_license_num"
 
+ZONE_DEMAND_PROFILE_SQL = """
+SELECT z.Borough AS pickup_borough, z.Zone AS pickup_zone, isodow(pickup_datetime)::INT AS weekday,
+       hour(pickup_datetime)::INT AS hour, count(*) AS trips,
+       avg(floor(epoch(pickup_datetime)) - floor(epoch(request_datetime))) AS avg_wait_seconds,
+       avg(base_passenger_fare) AS avg_fare
+FROM trips t JOIN zones z ON t.PULocationID = TRY_CAST(trim(z.LocationID) AS BIGINT)
+GROUP BY 1, 2, 3, 4
+"""
+
 UNMATCHED_TRIP_ZONES_SQL = """
 WITH known AS (SELECT DISTINCT TRY_CAST(trim(LocationID) AS BIGINT) AS id FROM zones
                WHERE TRY_CAST(trim(LocationID) AS BIGINT) IS NOT NULL),

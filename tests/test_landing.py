@@ -90,3 +90,22 @@ def test_file_inventory_counts_every_row(spark, sf001):
     assert inv.filter("small_file").count() == inv.count()
     _, distinct_ids = duck_rows(sf001, "SELECT count(DISTINCT id) FROM readings")
     assert inv.count() >= distinct_ids[0][0]
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_revenue_by_plan(spark, request, which):
+    root = request.getfixturevalue(which)
+    assert_same(L.ride_revenue_by_plan(spark, root), root, L.RIDE_REVENUE_BY_PLAN_SQL)
+
+
+def test_compaction_keeps_every_row_in_fewer_files(spark, tmp_path):
+    # Rides made up for the test: one column stands in some files only, another in none.
+    for i in range(12):
+        (tmp_path / f"{i}.json").write_text('{"user_id": %d, "source": "7"%s}\n' % (i, ', "price": 2.5' if i == 3 else ""))
+    out = scratch_path(spark, "compaction-test")
+    rides = L.compact_rides(spark, str(tmp_path), out)
+    assert sorted((r.user_id, r.source, r.price, r.distance) for r in rides.collect()) == [
+        (i, "7", 2.5 if i == 3 else None, None) for i in range(12)]
+    report = {r.state: r for r in spark.read.json(f"{out}/report").collect()}
+    assert (report["before"].files, report["before"].rows, report["after"].rows) == (12, 12, 12)
+    assert report["after"].files < 12

@@ -21,6 +21,7 @@ CASES = [
     (R.review_category_lengths, R.REVIEW_CATEGORY_LENGTHS_SQL, False),
     (R.blank_user_reviews, R.BLANK_USER_REVIEWS_SQL, False),
     (R.transaction_etl, R.TRANSACTION_ETL_SQL, False),
+    (R.review_rating_report, R.REVIEW_RATING_REPORT_SQL, False),
     (Q.validate_businesses, Q.VALIDATE_BUSINESSES_SQL, False),
     (Q.validate_reviews_table, Q.VALIDATE_REVIEWS_SQL, False),
     (Q.validate_reviewers, Q.VALIDATE_REVIEWERS_SQL, False),
@@ -72,3 +73,13 @@ def test_rating_config_from_json(tmp_path):
     assert (conf.business_format, conf.review_format, conf.output_path) == ("json", "parquet", "o")
     with pytest.raises(ValueError):
         R.RatingConfig.from_mapping({"business_path": "b", "review_path": "r", "output_path": "o", "oops": 1})
+
+
+def test_join_key_statistics_count_every_row(spark, sf001):
+    found = {(r.table_name, r.column_name): r for r in R.join_key_statistics(spark, sf001).collect()}
+    assert len(found) == 4
+    for (table, column), row in found.items():
+        exact = spark.read.parquet(f"{sf001}/{table}.parquet").selectExpr(
+            "count(*)", f"count_if({column} is null)", f"min({column})", f"max({column})", f"count(distinct {column})").first()
+        assert (row.row_count, row.null_count, row.min_value, row.max_value) == tuple(exact)[:4]
+        assert abs(row.distinct_count - exact[4]) <= 0.05 * exact[4]
