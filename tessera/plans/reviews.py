@@ -12,7 +12,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +20,7 @@ from tessera.operators.aggregates import average_rating
 from tessera.operators.joins import Dim, join_cross, join_salted, join_star
 from tessera.operators.layout import cached, column_statistics
 from tessera.operators.relational import amplify_skew, filter_active
-from tessera.session import scratch_path, shared_root
+from tessera.session import scratch_path
 from tessera.sources.catalog import register_table
 from tessera.sources.files import read_data, read_table, table_path
 from tessera.sources.sinks import write_lakehouse, write_table
@@ -159,36 +158,19 @@ def store_country_cross(spark: SparkSession, root: str) -> DataFrame:
     return join_cross(stores, countries)
 
 
-def joined_review_stats(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
-    """Per business row: its city and the sum and count of its reviews' non-NULL stars.
-
-    Reviews are reduced per business before the join (partial aggregation first),
-    so the join moves one row per business instead of every review, while any
-    mean over joined reviews stays exact: each business row carries its reviews'
-    totals, and a business listed twice carries them twice.
-    """
-    stats = reviews.groupBy("business_id").agg(F.sum("stars").alias("stars_sum"),
-                                                 F.count("stars").alias("stars_count"))
-    return stats.join(businesses.select("business_id", "city"), "business_id", "inner")
-
-
 def city_review_average(spark: SparkSession, root: str) -> DataFrame:
     """Mean review stars per business city over the review-business join.
 
-    The joined review totals are persisted (memory, spilling to disk) so later
-    steps of the job reuse them; the small per-city result is checkpointed to the
-    shared folder before the join is released.
+    The joined reviews are kept (memory, spilling to disk) for both tables that the job writes: the means per
+    city, which it returns, and those per business.
     """
     reviews, businesses = _inputs(spark, root)
-    shared_root(spark)
-    joined = joined_review_stats(reviews, businesses).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        by_city = (joined.groupBy("city")
-                         .agg(F.try_divide(F.sum("stars_sum").cast("double"), F.sum("stars_count")).alias("avg_stars"))
-                         .checkpoint(eager=True))
-    finally:
-        joined.unpersist()
-    return by_city
+    joined = reviews.select("business_id", "stars").join(businesses.select("business_id", "city"), "business_id")
+    out = scratch_path(spark, "review-averages")
+    with cached(joined) as kept:
+        for key in ("city", "business_id"):
+            write_table(kept.groupBy(key).agg(F.avg("stars").alias("avg_stars")), f"{out}/{key}")
+    return spark.read.parquet(f"{out}/city")
 
 
 def review_rating_report(spark: SparkSession, root: str) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tessera.functions.avro import decode_avro
 from tessera.functions.columns import to_json_value
 from tessera.session import PARTITION_BYTES, scratch_path
+from tessera.sources.files import read_table
 from tessera.sources.schemas import AVRO_RIDE_SCHEMA, CUSTOMER_SCHEMA, DRIVER_SCHEMA, RIDE_SCHEMA
 from tessera.sources.sinks import write_table
 from tessera.streaming.joins import fraud_customers, fraud_drivers, stream_join, stream_join_three
@@ -400,6 +401,14 @@ def late_ride_drops_from(spark: SparkSession, feed_dir: str, delay: str = "1 min
         "topic", "partition", "offset", "ride_id", "event_time", "watermark", "batch_id")
 
 
+def late_ride_drops_exact(spark: SparkSession, root: str) -> DataFrame:
+    """Ride messages that a per-minute window with a one-minute watermark drops when read as ``ride_batches`` says."""
+    from tessera.streaming.late import dropped_messages
+
+    rides = feed(spark, root, [RIDE_TOPIC], streaming=False).withColumnRenamed("timestamp", "event_time")
+    return dropped_messages(rides, read_table(spark, root, "ride_batches")).drop("topic")
+
+
 def ride_arrival_lateness(spark: SparkSession, root: str) -> DataFrame:
     """Ride messages delivered after a later event of their broker partition, with how late they are.
 
@@ -487,3 +496,15 @@ SELECT topic, "partition", "offset", ride_id, event_time, seen_max,
        (epoch_us(seen_max) - epoch_us(event_time)) / 1e6 AS lateness
 FROM s WHERE seen_max > event_time
 """
+
+LATE_RIDE_DROPS_EXACT_SQL = """
+WITH m AS (
+  SELECT f."partition", f."offset", f.timestamp AS event_time, min(b.batch) AS batch
+  FROM ride_feed f JOIN ride_batches b
+    ON f.topic = b.topic AND f."partition" = b."partition" AND f."offset" >= b.from_offset AND f."offset" < b.until_offset
+  WHERE f.topic = 'ride-json' GROUP BY ALL),
+w AS (SELECT batch, max(max(event_time)) OVER (ORDER BY batch ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+                    - INTERVAL 1 MINUTE AS watermark FROM m GROUP BY batch)
+SELECT m."partition", m."offset", m.event_time, m.batch, w.watermark
+FROM m JOIN w ON m.batch = w.batch WHERE date_trunc('minute', m.event_time) + INTERVAL 1 MINUTE <= w.watermark
+"""

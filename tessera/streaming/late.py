@@ -81,3 +81,25 @@ def arrival_lateness(messages: DataFrame, time_col: str = "event_time", partitio
                  .withColumn("seen_max", F.greatest("__local", "__before")))
     lateness = (F.unix_micros("seen_max") - F.unix_micros(time_col)) / F.lit(1_000_000.0)
     return seen.withColumn("lateness", lateness).drop("__chunk", "__local", "__before")
+
+
+def dropped_messages(messages: DataFrame, reads: DataFrame, time_col: str = "event_time", delay: str = "1 minute",
+                     window: str = "1 minute", step: int = 1000) -> DataFrame:
+    """Messages that a windowed stream drops as late, given which offsets each of its micro-batches reads.
+
+    ``reads`` has ``topic``, ``partition``, ``from_offset`` (inclusive), ``until_offset`` (exclusive) and ``batch``.
+    A message is read in the lowest batch whose range holds it, or never. The watermark of a batch is the greatest
+    event time of all earlier batches minus ``delay``; a message whose window ends by then is dropped. Ranges are cut
+    every ``step`` offsets, so messages meet only the ranges near them.
+    """
+    near = F.explode(F.sequence(F.expr(f"from_offset div {step}"), F.expr(f"(until_offset - 1) div {step}"))).alias("__step")
+    ranges = reads.filter("from_offset < until_offset").select("topic", "partition", "from_offset", "until_offset", "batch", near)
+    found = messages.withColumn("__step", F.expr(f"offset div {step}")).join(ranges, ["topic", "partition", "__step"])
+    read = (found.filter("offset >= from_offset and offset < until_offset").groupBy("topic", "partition", "offset")
+                 .agg(F.min(time_col).alias(time_col), F.min("batch").alias("batch")))
+    # One row per micro-batch, so the running maximum needs no partitioning.
+    earlier = Window.orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
+    newest = read.groupBy("batch").agg(F.max(time_col).alias("newest"))
+    marks = newest.select("batch", (F.max("newest").over(earlier) - F.expr(f"interval {delay}")).alias("watermark"))
+    late = read.join(marks, "batch").filter(F.window(time_col, window).end <= F.col("watermark"))
+    return late.select("topic", "partition", "offset", time_col, "batch", "watermark")

@@ -29,6 +29,7 @@ CASES = [
     (R.ride_message_quarantine, R.RIDE_MESSAGE_QUARANTINE_SQL),
     (R.driver_ride_sessions, R.DRIVER_RIDE_SESSIONS_SQL),
     (R.ride_arrival_lateness, R.RIDE_ARRIVAL_LATENESS_SQL),
+    (R.late_ride_drops_exact, R.LATE_RIDE_DROPS_EXACT_SQL),
 ]
 
 
@@ -140,3 +141,17 @@ def test_publishing_needs_the_kafka_connector(spark, sf001):
         pytest.skip("a Kafka connector is installed")
     with pytest.raises(FormatUnavailable):
         publish_messages(R.ride_message_encoding(spark, sf001), "localhost:9092", "rides-out")
+
+
+def test_messages_behind_the_watermark_of_their_batch_are_dropped(spark):
+    from tessera.streaming.late import dropped_messages
+    # Made-up feed: minute of each offset; offset 3 comes a minute too late, offset 4 just in time, offset 9 is never read.
+    minutes = {0: 10, 1: 12, 2: 11, 3: 9, 4: 11, 9: 1}
+    messages = spark.createDataFrame([("t", 0, o, m) for o, m in minutes.items()], "topic string, partition int, offset long, m int")
+    messages = messages.selectExpr("topic", "partition", "offset", "timestamp_seconds(m * 60) as event_time")
+    reads = spark.createDataFrame([("t", 0, 0, 2, 4), ("t", 0, 2, 5, 7), ("t", 0, 3, 5, 8), ("t", 0, 5, 5, 9)],
+                                  "topic string, partition int, from_offset long, until_offset long, batch long")
+    for step in (1, 1000):
+        late = dropped_messages(messages, reads, step=step).selectExpr("offset", "batch", "unix_timestamp(watermark) div 60 as mark")
+        assert [tuple(r) for r in late.collect()] == [(3, 7, 11)]
+    assert dropped_messages(messages, reads.limit(0)).count() == 0
