@@ -80,7 +80,9 @@ class CompressionBands:
         chunks = [self.ratio(text[i:i + self.chunk_bytes])
                   for i in range(0, len(text) - self.chunk_bytes + 1, self.chunk_bytes)]
         chunks.append(self.ratio(text[-self.chunk_bytes:]))
-        good = self.allows(len(text), whole, whole) and self.allows(self.chunk_bytes - 1, min(chunks), max(chunks))
+        # A full chunk ends one size class and opens the next; it must lie in both of their bands.
+        good = self.allows(len(text), whole, whole) and all(
+            self.allows(size, min(chunks), max(chunks)) for size in (self.chunk_bytes - 1, self.chunk_bytes))
         return whole, min(chunks), max(chunks), good
 
 

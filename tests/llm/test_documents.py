@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import collections
 import hashlib
 import random
@@ -77,6 +78,15 @@ def test_compression_finds_repetitive_and_random_text():
     assert not judge((prose(6, 3000) + " spam" * 1700 + prose(7, 3000)).encode())[3]
 
 
+def test_compression_finds_an_encoded_stretch_inside_prose():
+    # Made-up text: long prose around random bytes written as base64.
+    encoded = base64.b64encode(random.Random(8).randbytes(9000))
+    judge = quality.CompressionBands().judge
+    around = prose(6, 3000).encode(), prose(7, 3000).encode()
+    assert judge(b" ".join(around))[3]
+    assert not judge(b" ".join([around[0], encoded, around[1]]))[3]
+
+
 def test_shared_lines_stay_in_the_greatest_document_only(docs, rows, no_docs):
     def key(line):
         return line.strip(lines.SPACES).encode().lower()
