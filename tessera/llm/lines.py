@@ -98,6 +98,7 @@ def _first_occurrences(min_documents: int):
             at_edge[0] = edge == tuple(key[:, 0])
             open_run = run_of == run_of[-1]
             enough = total >= min_documents
+            greatest = first if carried else part["doc_id"][0]  # of the batch's first hash, before another takes its place
             if at_edge[-1] or enough[-1]:
                 settled, held = np.ones(len(rank), bool), None
                 if seen is None or seen[0] != tuple(key[:, -1]):
@@ -110,7 +111,7 @@ def _first_occurrences(min_documents: int):
                 pending = settled & (run_of == 0)
                 yield rows(1, {c: v[pending] for c, v in part.items()})
                 if len(starts) > 1:  # the first hash ends here
-                    yield rows(2, {c: v[:1] for c, v in part.items()} | {"doc_id": np.array([first if carried else part["doc_id"][0]])}, total[0])
+                    yield rows(2, {c: v[:1] for c, v in part.items()} | {"doc_id": np.array([greatest])}, total[0])
             dropped = settled & enough[run_of] & (rank > 1) & ~at_edge[run_of]
             yield rows(0, {c: v[dropped] for c, v in part.items()})
         if held is not None:

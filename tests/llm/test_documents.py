@@ -117,6 +117,18 @@ def test_a_line_in_most_documents_spreads_over_tasks(spark):
     assert left == [3999]
 
 
+def test_lines_longer_than_a_batch_stay_in_their_own_greatest_document(spark):
+    # Made-up hashes: two lines, each in 12,000 documents of its own, read by one task in batches of 10,000 rows.
+    found = spark.range(24_000).selectExpr("id div 12000 as h1", "0L as h2", "id as doc_id", "0L as text_key", "0 as position")
+    width = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "1")
+    try:
+        dropped = {r.doc_id for r in lines.dropped_lines(found).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", width)
+    assert set(range(24_000)) - dropped == {11_999, 23_999}
+
+
 def test_repeats_equal_a_search_at_every_position(docs, rows, no_docs):
     def strings(text):
         return [text[p:p + repeats.LENGTH] for p in range(len(text) - repeats.LENGTH + 1)]
