@@ -28,10 +28,15 @@ def unshared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the least id of each class of near duplicates."""
-    leaders = near_duplicates(docs).filter("doc_id = class_id or class_id is null").select("doc_id").distinct()
-    other = leaders.withColumnRenamed("doc_id", "leader")
-    return docs.join(other.hint("merge"), docs["doc_id"].eqNullSafe(other["leader"]), "left_semi")
+    """One document of each class of near duplicates, the one with the least id; documents without an id come last.
+
+    Rows are told apart by id and text: a document delivered twice is taken once, and two texts under one id are two documents.
+    """
+    keyed = docs.withColumn("_row", F.xxhash64(F.col("doc_id").isNull(), "doc_id", "text"))
+    classes = near_duplicates(keyed, "_row").distinct()
+    ids = keyed.select(F.col("_row").alias("doc_id"), F.struct(F.col("doc_id").isNull(), "doc_id", "_row").alias("rank")).distinct()
+    leaders = classes.join(ids, "doc_id").groupBy("class_id").agg(F.min("rank")["_row"].alias("_row")).select("_row")
+    return keyed.join(leaders.hint("merge"), "_row", "left_semi").dropDuplicates(["_row"]).select(*docs.columns)
 
 
 def weighted_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

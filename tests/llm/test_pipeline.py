@@ -24,3 +24,12 @@ def test_stages_take_an_empty_table(spark, odd):
     for _, stage in corpus_pipeline.STAGES:
         docs = stage(spark, docs, odd)
         assert docs.count() == 0
+
+
+def test_one_document_of_each_group_stays(spark):
+    # Made-up documents: one delivered twice, copies without an id, and two texts under one id.
+    texts = [" ".join(f"{name}{i}" for i in range(60)) for name in "abcd"]
+    rows = [(1, texts[0]), (1, texts[0]), (None, texts[0]), (None, texts[1]), (None, texts[1]), (7, texts[2]), (7, texts[3])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.distinct_documents(spark, docs, "").collect()
+    assert sorted(kept, key=lambda r: r.text) == [(1, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3])]
