@@ -158,6 +158,18 @@ def test_near_duplicates_share_a_class(docs, no_docs):
     assert similar.near_duplicates(no_docs).count() == 0
 
 
+def test_pairs_in_a_large_family_are_found(spark):
+    # Made-up documents: 1,500 on one template, just under the limit alike, and among them 40 pairs that share more.
+    template = prose(9, 200, 10**6)
+    texts = [f"{template} {prose(1000 + i, 26, 10**6)}" for i in range(1500)]
+    for i in range(40):
+        texts[1400 + i] = f"{texts[i].rsplit(' ', 15)[0]} {prose(9000 + i, 15, 10**6)}"
+    found = similar.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    class_of = {r.doc_id: r.class_id for r in found.collect()}
+    assert [class_of[1400 + i] for i in range(40)] == list(range(40))
+    assert len(set(class_of.values())) == 1460
+
+
 def test_components_of_random_links(spark):
     rng = random.Random(3)
     links = [(rng.randrange(300), rng.randrange(300)) for _ in range(170)] + [(i, i + 1) for i in range(1000, 1060)]
