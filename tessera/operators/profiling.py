@@ -202,25 +202,27 @@ def profile_columns(df: DataFrame, rsd: float = 0.02) -> DataFrame:
                          "mean", "minimum", "maximum"))
 
 
-def suggest_constraints(df: DataFrame, max_categories: int = 10) -> DataFrame:
+def repeated_values(df: DataFrame, columns: Sequence[str], most_single: float = 0.1) -> DataFrame:
+    """``column`` and ``value`` for all values of those columns whose values tend to repeat.
+
+    A column counts if at most ``most_single`` of its different values stand in one row only. This follows how
+    often values repeat, not how many there are, so a column stays listed as its table grows.
+    """
+    counts = _cells(df, columns).groupBy("column", "v").agg(F.count(F.lit(1)).alias("k"))
+    listed = counts.groupBy("column").agg(F.count_if(F.col("k") == 1).alias("single"), F.count(F.lit(1)).alias("n"))
+    listed = listed.filter(F.col("single") <= most_single * F.col("n")).select("column")
+    return counts.join(F.broadcast(listed), "column").select("column", F.col("v").alias("value"))  # one row for each column at most
+
+
+def suggest_constraints(df: DataFrame) -> DataFrame:
     """Propose constraints per column from its profile: completeness, kind, allowed values, sign, uniqueness.
 
-    Allowed-value sets are gathered only for text columns whose approximate
-    distinct count is at most ``max_categories``, so each set has a size bound.
+    One row per rule (``column``, ``constraint``, ``description``, ``code``). The rule on allowed values has one row for each
+    value, in ``value``, so that it needs no bound on their number.
     """
     shared_root(df.sparkSession)
     prof = profile_columns(df).checkpoint()
-    small = [r["column"] for r in prof.filter(
-        (F.col("approx_distinct") <= max_categories) & (F.col("approx_distinct") > 0)).select("column").collect()
-        if isinstance(df.schema[r["column"]].dataType, T.StringType)]
-    sets = None
-    if small:
-        wide = df.agg(*[F.array_sort(F.collect_set(_q(c))).alias(f"s{i}") for i, c in enumerate(small)])
-        sets = wide.select(F.explode(F.array(*[
-            F.struct(F.lit(c).alias("column"), F.col(f"s{i}").alias("allowed")) for i, c in enumerate(small)
-        ])).alias("r")).select("r.*")
-    prof = prof.join(F.broadcast(sets), "column", "left") if sets is not None else \
-        prof.withColumn("allowed", F.lit(None).cast("array<string>"))
+    text = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
     rules = F.array(
         F.when(F.col("completeness") == 1.0, F.struct(
             F.lit("complete").alias("constraint"),
@@ -237,12 +239,6 @@ def suggest_constraints(df: DataFrame, max_categories: int = 10) -> DataFrame:
             F.concat(F.lit("'"), F.col("column"), F.lit("' has type "), F.col("data_type")).alias("description"),
             F.concat(F.lit(".hasDataType(\""), F.col("column"), F.lit("\", ConstrainableDataTypes."),
                      F.col("data_type"), F.lit(")")).alias("code"))),
-        F.when(F.col("allowed").isNotNull(), F.struct(
-            F.lit("contained_in").alias("constraint"),
-            F.concat(F.lit("'"), F.col("column"), F.lit("' has value range "),
-                     F.array_join(F.col("allowed"), ", ")).alias("description"),
-            F.concat(F.lit(".isContainedIn(\""), F.col("column"), F.lit("\", [\""),
-                     F.array_join(F.col("allowed"), "\", \""), F.lit("\"])")).alias("code"))),
         F.when(F.col("minimum") >= 0, F.struct(
             F.lit("non_negative").alias("constraint"),
             F.concat(F.lit("'"), F.col("column"), F.lit("' has no negative values")).alias("description"),
@@ -252,8 +248,13 @@ def suggest_constraints(df: DataFrame, max_categories: int = 10) -> DataFrame:
             F.concat(F.lit("'"), F.col("column"), F.lit("' is unique")).alias("description"),
             F.concat(F.lit(".isUnique(\""), F.col("column"), F.lit("\")")).alias("code"))),
     )
-    return (prof.select("column", F.explode(F.filter(rules, lambda r: r.isNotNull())).alias("r"))
-                .select("column", "r.constraint", "r.description", "r.code"))
+    found = (prof.select("column", F.explode(F.filter(rules, lambda r: r.isNotNull())).alias("r"))
+                 .select("column", "r.constraint", "r.description", "r.code", F.lit(None).cast("string").alias("value")))
+    if not text:
+        return found
+    return found.unionByName(repeated_values(df, text).select(
+        "column", F.lit("contained_in").alias("constraint"), F.format_string("'%s' may be '%s'", "column", "value").alias("description"),
+        F.format_string('.isContainedIn("%s", values)', "column").alias("code"), "value"))
 
 
 # ---------------------------------------------------------------- statistical report
@@ -291,7 +292,10 @@ def profile_report(df: DataFrame, bins: int = 10, top: int = 5) -> DataFrame:
     names = ["section", "column", "metric", "value"]
     parts = []
 
-    distinct_rows = df.groupBy(*[_q(c) for c in df.columns]).agg(F.count(F.lit(1)).alias("k"))
+    # Two 64-bit hashes stand for a row, so that only they are shuffled. Hashes skip NULLs, hence the marks for these.
+    cells = [_q(c) for c in df.columns]
+    marks = F.concat(*[F.when(c.isNull(), "-").otherwise("+") for c in cells])
+    distinct_rows = df.groupBy(F.xxhash64(marks, *cells).alias("a"), F.xxhash64(*reversed(cells), marks).alias("b")).agg(F.count(F.lit(1)).alias("k"))
     parts.append(distinct_rows.agg(
         F.sum("k").cast("double").alias("rows"),
         F.coalesce(F.sum(F.when(F.col("k") > 1, F.col("k") - 1)), F.lit(0)).cast("double").alias("dups"),

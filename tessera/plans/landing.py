@@ -19,7 +19,7 @@ from tessera.operators.relational import flatten_struct, point_lookup, sample_ro
 from tessera.session import scratch_path
 from tessera.sources.files import read_data, read_many, read_table
 from tessera.sources.schemas import CAB_RIDE_SCHEMA
-from tessera.sources.sinks import write_landing, write_partitioned
+from tessera.sources.sinks import write_landing, write_partitioned, write_sorted
 
 # Fields promoted from each nested app-user struct (coordinates sit inside address).
 APP_USER_STRUCTS = ["employment", "address", "credit_card", "subscription"]
@@ -140,6 +140,27 @@ def sensor_point_lookup(spark: SparkSession, root: str, sensor: int = HOT_SENSOR
     return sensor_lookup(spark, path, sensor)
 
 
+def hourly_readings(readings: DataFrame) -> DataFrame:
+    """Readings per sensor and clock hour (UTC): rows, missing values, mean and range; rows without a valid time are left out."""
+    time = F.try_to_timestamp(F.concat("time", F.lit("Z")), F.lit("yyyy-MM-dd HH:mm:ssX"))
+    value = F.when(~F.isnan("value"), F.col("value"))
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds(time) / 3600) * 3600)
+    return (readings.select("id", hour.alias("hour"), value.alias("value")).filter("hour is not null").groupBy("id", "hour")
+            .agg(F.count(F.lit(1)).alias("readings"), F.count_if(F.col("value").isNull()).alias("missing"), F.avg("value").alias("avg_value"),
+                 F.min("value").alias("min_value"), F.max("value").alias("max_value")))
+
+
+def sensor_hours(spark: SparkSession, path: str, sensor: int) -> DataFrame:
+    """The stored hours of one sensor; row groups of other sensors are skipped."""
+    return point_lookup(spark.read.parquet(path), "id", sensor)
+
+
+def sensor_hourly_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Store the hourly summary sorted by sensor, for quick lookups without a folder per sensor, and return it."""
+    path = write_sorted(hourly_readings(read_table(spark, root, "readings")), scratch_path(spark, "sensor-hours"), "id", "hour")
+    return spark.read.parquet(path)
+
+
 def dataset_inventory(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Files of a dataset with sizes, row counts and a small-file flag."""
     return file_inventory(spark, path, fmt)
@@ -183,6 +204,13 @@ SELECT u.plan, count(DISTINCT r.user_id) AS riders, count(*) AS rides,
 FROM r LEFT JOIN u ON r.user_id = u.user_id GROUP BY u.plan
 """
 
+SENSOR_HOURLY_SUMMARY_SQL = """
+WITH r AS (SELECT id, time_bucket(INTERVAL 1 hour, try_strptime(time, '%Y-%m-%d %H:%M:%S'))::TIMESTAMPTZ AS hour,
+                  CASE WHEN lower(value::VARCHAR) NOT LIKE '%nan' THEN value END AS value FROM readings)
+SELECT id, hour, count(*) AS readings, count(*) - count(value) AS missing, avg(value) AS avg_value, min(value) AS min_value, max(value) AS max_value
+FROM r WHERE hour IS NOT NULL GROUP BY id, hour
+"""
+
 RIDE_LANDING_COMPACTION_SQL = """
 SELECT * REPLACE (CASE WHEN isfinite(distance) THEN distance END AS distance, CASE WHEN isfinite(price) THEN price END AS price,
                   CASE WHEN isfinite(surge_multiplier) THEN surge_multiplier END AS surge_multiplier)

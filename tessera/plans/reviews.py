@@ -17,13 +17,14 @@ from pyspark.sql import functions as F
 
 from tessera.functions.columns import is_blank, text_length
 from tessera.operators.aggregates import average_rating
-from tessera.operators.joins import Dim, join_cross, join_salted, join_star
-from tessera.operators.layout import cached, column_statistics
+from tessera.operators.joins import Dim, join_cross, join_salted, join_shuffle_hash, join_sort_merge, join_star
+from tessera.operators.layout import cached, coalesce_to, column_statistics, partition_profile, repartition_to
 from tessera.operators.relational import amplify_skew, filter_active
+from tessera.operators.sketches import daily_distinct, distinct_over_days
 from tessera.session import scratch_path
 from tessera.sources.catalog import register_table
 from tessera.sources.files import read_data, read_table, table_path
-from tessera.sources.sinks import write_lakehouse, write_table
+from tessera.sources.sinks import write_bucketed, write_lakehouse, write_table
 
 BUSINESS_COLUMNS = ["business_id", "name", "address", "city", "state", "postal_code", "latitude", "longitude",
                     "stars", "review_count", "is_open", "categories"]
@@ -244,6 +245,69 @@ def review_distinct_users_approx(spark: SparkSession, root: str) -> DataFrame:
     return reviews.agg(F.approx_count_distinct("user_id", 0.01).alias("users"))
 
 
+def _latest(df: DataFrame, key: str, *order: str) -> DataFrame:
+    """One row per ``key``: the values of the row that is greatest by ``order`` (NULL least, NaN greatest)."""
+    return df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.max(F.struct(*order)).alias("__row")).select(key, "__row.*")
+
+
+def enrich_reviews(reviews: DataFrame, businesses: DataFrame, reviewers: DataFrame) -> DataFrame:
+    """Every review once, as last written, with its business and reviewer where known.
+
+    Each table is reduced to one row per id before the joins, so repeated rows change nothing. Reviewers are joined by
+    shuffled hash: their rows per task are few, and the many more reviews need no sort.
+    """
+    latest = _latest(reviews, "review_id", "date", "stars", "user_id", "business_id", "text")
+    places = _latest(businesses, "business_id", "review_count", "stars", "name", "city", "state").select(
+        "business_id", F.col("name").alias("business_name"), "city", "state", F.col("stars").alias("business_stars"))
+    people = _latest(reviewers, "user_id", "review_count", "average_stars", "name").select(
+        "user_id", F.col("name").alias("reviewer_name"), "average_stars")
+    joined = join_shuffle_hash(latest, people, "user_id", "left").join(places, "business_id", "left")
+    return joined.select("review_id", "user_id", "business_id", "date", "stars", "text", "business_name", "city", "state",
+                         "business_stars", "reviewer_name", "average_stars")
+
+
+def enriched_reviews(spark: SparkSession, root: str, table: str = "review_site.enriched_reviews") -> DataFrame:
+    """The review table for analysis, stored in buckets by business so that later joins on it move no review."""
+    made = enrich_reviews(*(read_table(spark, root, name) for name in ("reviews", "businesses", "reviewers")))
+    write_bucketed(made, table, scratch_path(spark, "enriched-reviews"), "business_id")
+    return spark.table(table).select(*made.columns)
+
+
+def join_stored(spark: SparkSession, reviews: str, businesses: str) -> DataFrame:
+    """Sort-merge join of two stored tables with equal buckets on ``business_id``: neither side is shuffled."""
+    places = spark.table(businesses).select("business_id", F.col("name").alias("business_name"), "city", "state")
+    return join_sort_merge(spark.table(reviews), places, "business_id")
+
+
+def stored_review_join(spark: SparkSession, root: str, database: str = "review_site") -> DataFrame:
+    """Store reviews and businesses in equal buckets, then join them without moving a row."""
+    names = {name: f"{database}.{name}_by_business" for name in ("reviews", "businesses")}
+    for name, table in names.items():
+        write_bucketed(read_table(spark, root, name), table, scratch_path(spark, name), "business_id")
+    return join_stored(spark, *names.values()).select("review_id", "business_id", "user_id", "stars", "date", "business_name", "city", "state")
+
+
+def active_reviewers(spark: SparkSession, root: str) -> DataFrame:
+    """Different reviewers per day, week and 30 days, answered from one stored sketch per day."""
+    reviews = read_table(spark, root, "reviews")
+    text = F.substring("date", 1, 10)
+    day = F.when(text.rlike(r"^\d{4}-\d{2}-\d{2}$"), text.try_cast("date"))
+    path = scratch_path(spark, "daily-reviewers")
+    write_table(daily_distinct(reviews, day, F.when(~is_blank("user_id"), F.col("user_id"))), path)
+    daily = spark.read.parquet(path)
+    out = daily.select("day", F.hll_sketch_estimate("seen").alias("reviewers_1d"))
+    for days in (7, 30):
+        out = out.join(distinct_over_days(daily, days).withColumnRenamed("found", f"reviewers_{days}d"), "day")
+    return out
+
+
+def review_partition_layouts(spark: SparkSession, root: str, spread: int = 24, merged: int = 12) -> DataFrame:
+    """Rows per partition of the reviews as read, dealt anew and merged, to choose a layout before heavy steps."""
+    reviews = read_table(spark, root, "reviews").select("review_id")
+    layouts = {"read": reviews, "spread": repartition_to(reviews, spread), "merged": coalesce_to(reviews, merged)}
+    return reduce(DataFrame.unionByName, [partition_profile(df).select(F.lit(name).alias("layout"), "partition", "rows") for name, df in layouts.items()])
+
+
 def transaction_table(transactions: DataFrame, stores: DataFrame, countries: DataFrame) -> DataFrame:
     """Each transaction with its store and country (left joins; unknown ids keep NULLs)."""
     joined = join_star(transactions, [
@@ -260,6 +324,31 @@ def transaction_etl(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(write_table(table, scratch_path(spark, "transactions")))
 
 
+ENRICHED_REVIEWS_SQL = """
+WITH r AS (SELECT * FROM reviews QUALIFY row_number() OVER (PARTITION BY review_id ORDER BY date DESC NULLS LAST, stars DESC NULLS LAST,
+             user_id DESC NULLS LAST, business_id DESC NULLS LAST, text DESC NULLS LAST) = 1),
+b AS (SELECT * FROM businesses QUALIFY row_number() OVER (PARTITION BY business_id ORDER BY review_count DESC NULLS LAST, stars DESC NULLS LAST,
+             name DESC NULLS LAST, city DESC NULLS LAST, state DESC NULLS LAST) = 1),
+u AS (SELECT * FROM reviewers QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY review_count DESC NULLS LAST,
+             average_stars DESC NULLS LAST, name DESC NULLS LAST) = 1)
+SELECT r.review_id, r.user_id, r.business_id, r.date, r.stars, r.text, b.name AS business_name, b.city, b.state, b.stars AS business_stars,
+       u.name AS reviewer_name, u.average_stars
+FROM r LEFT JOIN b ON r.business_id = b.business_id LEFT JOIN u ON r.user_id = u.user_id
+"""
+
+STORED_REVIEW_JOIN_SQL = """
+SELECT r.review_id, r.business_id, r.user_id, r.stars, r.date, b.name AS business_name, b.city, b.state
+FROM reviews r JOIN businesses b ON r.business_id = b.business_id
+"""
+
+ACTIVE_REVIEWERS_SQL = """
+WITH r AS (SELECT try_cast(left(date, 10) AS DATE) AS day, CASE WHEN trim(user_id) <> '' THEN user_id END AS reviewer FROM reviews),
+d AS (SELECT DISTINCT day FROM r WHERE day IS NOT NULL)
+SELECT d.day, count(DISTINCT reviewer) FILTER (r.day = d.day) AS reviewers_1d,
+       count(DISTINCT reviewer) FILTER (r.day > d.day - 7) AS reviewers_7d, count(DISTINCT reviewer) AS reviewers_30d
+FROM d JOIN r ON r.day BETWEEN d.day - 29 AND d.day GROUP BY d.day
+"""
+
 RATING_ETL_SQL = """
 WITH a AS (SELECT business_id, avg(stars) AS avg_rating FROM reviews GROUP BY business_id)
 SELECT b.business_id AS id, b.name, b.address, b.city, b.state, b.postal_code, b.latitude, b.longitude,

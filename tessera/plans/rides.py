@@ -14,12 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.avro import decode_avro
-from tessera.functions.columns import to_json_value
+from tessera.functions.columns import parse_json, to_json_value
 from tessera.session import PARTITION_BYTES, scratch_path
 from tessera.sources.files import read_table
 from tessera.sources.schemas import AVRO_RIDE_SCHEMA, CUSTOMER_SCHEMA, DRIVER_SCHEMA, RIDE_SCHEMA
 from tessera.sources.sinks import write_table
 from tessera.streaming.joins import fraud_customers, fraud_drivers, stream_join, stream_join_three
+from tessera.streaming.message_log import create_topic, publish_checked
 from tessera.streaming.quality import split_messages
 from tessera.streaming.sinks import run_until_done, stream_fan_out, stream_to_table
 from tessera.streaming.topics import parse_topic, topic_source
@@ -203,6 +204,14 @@ def ride_message_encoding(spark: SparkSession, root: str) -> DataFrame:
     return complete.select(F.col("ride_id").alias("key"), to_json_value(RIDE_FIELDS).alias("value"))
 
 
+def ride_message_publish(spark: SparkSession, root: str, topic: str = "rides") -> DataFrame:
+    """Publish every complete ride as a keyed message to a stored topic; return the topic as read back and checked."""
+    log = scratch_path(spark, "message-log")
+    create_topic(spark, log, topic)
+    records = publish_checked(ride_message_encoding(spark, root), log, topic)
+    return records.select(F.col("key").cast("string").alias("key"), parse_json("value", RIDE_SCHEMA).alias("ride")).select("key", "ride.*")
+
+
 def _json_text(field: str) -> str:
     return f"json_extract_string(j, '$.{field}')"
 
@@ -236,6 +245,13 @@ SELECT {_json_text('ride_id')} AS ride_id, {_json_text('driver_id')} AS driver_i
 FROM ({_messages_sql('ride-json')})
 """
 
+RIDE_MESSAGE_PUBLISH_SQL = f"""
+SELECT ride_id AS key, * EXCLUDE (event_time) FROM ({RIDES_SQL})
+WHERE ride_id IS NOT NULL AND driver_id IS NOT NULL AND customer_id IS NOT NULL AND start_time IS NOT NULL AND end_time IS NOT NULL
+  AND fare IS NOT NULL AND start_location.lat IS NOT NULL AND start_location.lon IS NOT NULL
+  AND end_location.lat IS NOT NULL AND end_location.lon IS NOT NULL
+"""
+
 CUSTOMERS_SQL = f"""
 SELECT {_json_text('customer_id')} AS customer_id, {_json_text('name')} AS name, {_json_text('email')} AS email,
        {_json_text('phone_number')} AS phone_number, {_json_text('address')} AS address, timestamp AS event_time

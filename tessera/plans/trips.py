@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.columns import FARE_PARTS as FARE_PARTS_COLUMNS, company_name, durations, total_fare
+from tessera.functions.udfs import licence_pandas_udf, licence_udf
 from tessera.operators.aggregates import (company_totals, describe, quantiles, route_and_company_sets,
                                           route_totals, split_route_and_company, value_counts)
 from tessera.operators.layout import cached
@@ -24,7 +25,7 @@ from tessera.operators.relational import filter_time_range, top_k
 from tessera.session import scratch_path
 from tessera.sources.catalog import register_table
 from tessera.sources.files import read_data, read_table, table_path
-from tessera.sources.sinks import write_partitioned, write_report
+from tessera.sources.sinks import replace_partition, write_partitioned, write_report
 
 # Trip columns carried unchanged into the enriched detail, after the four zone names.
 TRIP_DETAIL_COLUMNS = [
@@ -120,6 +121,22 @@ def trip_route_totals(spark: SparkSession, root: str, load_date: dt.date | str |
     return spark.read.parquet(path).select(*totals.columns)
 
 
+def load_route_totals(trips: DataFrame, zones: DataFrame, path: str, load_date: dt.date) -> str:
+    """Store the route totals of one delivery of trips under its load date; loading a date again replaces it."""
+    return replace_partition(route_totals(enrich_trips(trips, zones, load_date)), path, "ingestion_timestamp", load_date)
+
+
+def licence_decoder_audit(spark: SparkSession, root: str) -> DataFrame:
+    """How each way of decoding licence codes names every code, and whether all agree, before a job changes its decoder."""
+    code = F.col("hvfhs_license_num")
+    names = read_table(spark, root, "trips").select(
+        code, licence_udf()(code).alias("row_name"), licence_pandas_udf()(code).alias("batch_name"),
+        company_name("hvfhs_license_num", default=None).alias("expression_name"))
+    agree = F.col("row_name").eqNullSafe(F.col("batch_name")) & F.col("row_name").eqNullSafe(F.col("expression_name"))
+    counted = names.groupBy(*names.columns).agg(F.count(F.lit(1)).alias("trips"))
+    return counted.withColumn("agree", agree)
+
+
 def trip_company_totals(spark: SparkSession, root: str, load_date: dt.date | str | None = None) -> DataFrame:
     """Company totals of the trip ELT, appended partitioned by company and read back."""
     totals = company_totals(_enriched(spark, root, load_date))
@@ -371,6 +388,15 @@ FROM e GROUP BY ALL
 
 COMPANY_TOTALS_REPORT_SQL = TRIP_COMPANY_TOTALS_SQL + " ORDER BY hvfhs_license_num"
 
+LICENCE_DECODER_AUDIT_SQL = """
+WITH names AS (SELECT hvfhs_license_num, CASE hvfhs_license_num WHEN 'HV0002' THEN 'Juno' WHEN 'HV0003' THEN 'Uber'
+                 WHEN 'HV0004' THEN 'Via' WHEN 'HV0005' THEN 'Lyft' END AS name FROM trips)
+SELECT hvfhs_license_num, coalesce(name, 'Unknown') AS row_name, coalesce(name, 'Unknown') AS batch_name,
+       coalesce(name, hvfhs_license_num) AS expression_name, count(*) AS trips,
+       coalesce(name, 'Unknown') IS NOT DISTINCT FROM coalesce(name, hvfhs_license_num) AS agree
+FROM names GROUP BY ALL
+"""
+
 ZONE_DEMAND_PROFILE_SQL = """
 SELECT z.Borough AS pickup_borough, z.Zone AS pickup_zone, isodow(pickup_datetime)::INT AS weekday,
        hour(pickup_datetime)::INT AS hour, count(*) AS trips,

@@ -1,8 +1,8 @@
 """Session-level helpers: where jobs may write intermediate and output folders.
 
 Jobs never invent a machine-local folder. They write under the shared folder
-the cluster names in ``spark.checkpoint.dir``. Only when the session has none
-(a laptop or a unit test) do we create a private one and register it.
+the cluster names in ``spark.checkpoint.dir``. Only when the session has none and
+runs on one machine (a laptop or a unit test) do we create a private one and register it.
 """
 
 from __future__ import annotations
@@ -23,6 +23,8 @@ def shared_root(spark: SparkSession) -> str:
     if conf_dir:
         sc.setCheckpointDir(conf_dir)
         return sc.getCheckpointDir() or conf_dir
+    if not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="tessera-"))
     return sc.getCheckpointDir()
 

@@ -34,7 +34,8 @@ REVIEW_SCHEMA = T.StructType([
 ])
 
 # Reviewer compliment counters, in the order the user table declares them.
-COMPLIMENTS = ["hot", "more", "profile", "cute", "list", "note", "plain", "cool", "funny", "writer", "photos"]
+COMPLIMENTS = ["compliment_hot", "compliment_more", "compliment_profile", "compliment_cute", "compliment_list", "compliment_note",
+               "compliment_plain", "compliment_cool", "compliment_funny", "compliment_writer", "compliment_photos"]
 
 USER_SCHEMA = T.StructType(
     [
@@ -48,7 +49,7 @@ USER_SCHEMA = T.StructType(
         T.StructField("fans", T.LongType()),
         T.StructField("average_stars", T.FloatType()),
     ]
-    + [T.StructField(f"compliment_{c}", T.LongType()) for c in COMPLIMENTS]
+    + [T.StructField(c, T.LongType()) for c in COMPLIMENTS]
 )
 
 _LOCATION = T.StructType([T.StructField("lat", T.DoubleType()), T.StructField("lon", T.DoubleType())])

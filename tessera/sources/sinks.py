@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 WRITE_FORMATS = ("parquet", "json", "csv", "orc")
 LAKEHOUSE_FORMATS = ("delta", "iceberg")
@@ -37,6 +38,45 @@ def write_partitioned(df: DataFrame, path: str, by: str | Sequence[str], mode: s
     return path
 
 
+def replace_partition(df: DataFrame, path: str, by: str, value: object, fmt: str = "parquet") -> str:
+    """Make the rows of ``df`` the only ones that a partitioned dataset has for ``by`` = ``value``.
+
+    Other partitions and their files stay as they are. New files replace the old when all of them are written, so a
+    failed run leaves the old rows in place. Without rows the partition ends up empty.
+    """
+    seen = Observation()
+    rows = df.filter(F.col(by) == F.lit(value)).observe(seen, F.count(F.lit(1)).alias("rows"))
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").format(fmt).partitionBy(by).save(path)
+    if not seen.get["rows"]:
+        df.drop(by).limit(0).write.mode("overwrite").format(fmt).save(f"{path}/{by}={value}")
+    return path
+
+
+def write_bucketed(df: DataFrame, table: str, path: str, by: str, buckets: int | None = None) -> str:
+    """Store ``df`` at ``path`` as table ``table``, dealt into buckets by ``by`` and sorted by it.
+
+    Tables with equal buckets join on ``by`` without moving a row. The number of buckets defaults to the session's
+    shuffle partitions. An existing table of that name is replaced.
+    """
+    spark = df.sparkSession
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if "." in table:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{table.split('.')[0]}`")
+    (df.repartition(buckets, by).write.mode("overwrite").format("parquet").option("path", path)
+       .bucketBy(buckets, by).sortBy(by).saveAsTable(table))
+    return table
+
+
+def write_sorted(df: DataFrame, path: str, key: str, *order: str, row_group_bytes: int = 16 << 20) -> str:
+    """Write ``df`` sorted by ``key`` over all files, with a Bloom filter on it in every row group.
+
+    A lookup of one key skips all row groups but those that hold it, without a folder for each key.
+    """
+    (df.repartitionByRange(key, *order).sortWithinPartitions(key, *order).write.mode("overwrite")
+       .option(f"parquet.bloom.filter.enabled#{key}", "true").option("parquet.block.size", str(row_group_bytes)).parquet(path))
+    return path
+
+
 def write_report(df: DataFrame, path: str, order: str | Sequence[str], fmt: str = "json") -> str:
     """Write a small result as exactly one file, rows in ``order``.
 

@@ -109,3 +109,24 @@ def test_compaction_keeps_every_row_in_fewer_files(spark, tmp_path):
     report = {r.state: r for r in spark.read.json(f"{out}/report").collect()}
     assert (report["before"].files, report["before"].rows, report["after"].rows) == (12, 12, 12)
     assert report["after"].files < 12
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_sensor_hours_match_sql(spark, request, which):
+    root = request.getfixturevalue(which)
+    assert_same(L.sensor_hourly_summary(spark, root), root, L.SENSOR_HOURLY_SUMMARY_SQL)
+
+
+def test_one_sensors_hours_lie_in_few_row_groups(spark):
+    import glob
+
+    from tessera.sources.sinks import write_sorted
+
+    # Made-up hours of 2,000 sensors, in small row groups.
+    hours = spark.range(400_000).selectExpr("cast(id % 2000 as int) as id", "timestamp_seconds(id * 3600) as hour", "rand(1) as value").repartition(6)
+    path = write_sorted(hours, scratch_path(spark, "sorted-hours"), "id", "hour", row_group_bytes=64 << 10)
+    files = [pq.ParquetFile(f) for f in glob.glob(f"{path.replace('file:', '')}/*.parquet")]
+    groups = [f.metadata.row_group(i) for f in files for i in range(f.num_row_groups)]
+    ranges = [g.column(0).statistics for g in groups]
+    assert len(groups) > 20 and sum(r.min <= 777 <= r.max for r in ranges) <= 3
+    assert {r.id for r in L.sensor_hours(spark, path, 777).collect()} == {777} and L.sensor_hours(spark, path, 777).count() == 200

@@ -332,3 +332,23 @@ def test_small_helpers(spark):
                                    "id int, s struct<a:int, c:struct<lat:double, lng:double>>")
     flat = flatten_struct(nested, "s")
     assert flat.columns == ["id", "a", "lat", "lng"] and flat.collect()[1].lat is None
+
+
+def test_replacing_a_partition_leaves_others_alone(spark):
+    import datetime as dt
+    import os
+
+    from tessera.session import scratch_path
+    from tessera.sources.sinks import replace_partition
+
+    # Made-up totals of two days; the second day is loaded again with fewer rows, then with none.
+    path = scratch_path(spark, "replaced").replace("file:", "")
+    day = [dt.date(2024, 1, d) for d in (1, 2)]
+    for d in day:
+        replace_partition(spark.createDataFrame([(d, k, 1.0) for k in "abc"], "day date, k string, v double"), path, "day", d)
+    files = sorted(os.listdir(f"{path}/day=2024-01-01"))
+    replace_partition(spark.createDataFrame([(day[1], "z", 2.0), (day[0], "not today", 9.0)], "day date, k string, v double"), path, "day", day[1])
+    assert {tuple(r) for r in spark.read.parquet(path).select("day", "k").collect()} == {(day[0], k) for k in "abc"} | {(day[1], "z")}
+    replace_partition(spark.createDataFrame([], "day date, k string, v double"), path, "day", day[1])
+    assert {r.k for r in spark.read.parquet(path).collect()} == set("abc")
+    assert sorted(os.listdir(f"{path}/day=2024-01-01")) == files

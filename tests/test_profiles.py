@@ -175,3 +175,18 @@ def test_suggested_completeness_holds_on_its_own_data(spark):
     df = spark.range(1000).selectExpr("nullif(id, 7) as v")
     rule = suggest_constraints(df).filter("constraint = 'completeness'").first()
     assert ">= 0.99" in rule.code and "less than 1%" in rule.description
+
+
+def test_a_column_of_many_repeated_values_lists_them_all(spark):
+    # Made-up table: 50 towns in 40 rows each, and names that seldom repeat.
+    df = spark.range(2000).selectExpr("concat('town ', id % 50) as town", "concat('name ', id div 1.1) as name", "concat('id ', id) as code")
+    rules = suggest_constraints(df).filter("constraint = 'contained_in'").collect()
+    assert {(r.column, r.value) for r in rules} == {("town", f"town {i}") for i in range(50)} and len(rules) == 50
+
+
+def test_duplicate_rows_are_told_from_rows_with_shifted_nulls(spark):
+    # Made-up rows: "a" stands once in each column, which is no repeat; the last two rows are equal.
+    df = spark.createDataFrame([("a", None, 0.0), (None, "a", 0.0), ("b", "b", -0.0), ("b", "b", 0.0)], "x string, y string, z double")
+    from tessera.operators.profiling import profile_report
+    found = {r.metric: r.value for r in profile_report(df).filter("section = 'overview'").collect()}
+    assert found == {"rows": 4.0, "duplicate_rows": 1.0}

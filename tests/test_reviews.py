@@ -6,7 +6,7 @@ import pytest
 
 from tessera.plans import quality as Q
 from tessera.plans import reviews as R
-from tests.oracle import assert_same
+from tests.oracle import assert_same, duck_rows
 
 CASES = [
     (R.rating_etl, R.RATING_ETL_SQL, False),
@@ -21,6 +21,8 @@ CASES = [
     (R.review_category_lengths, R.REVIEW_CATEGORY_LENGTHS_SQL, False),
     (R.blank_user_reviews, R.BLANK_USER_REVIEWS_SQL, False),
     (R.transaction_etl, R.TRANSACTION_ETL_SQL, False),
+    (R.enriched_reviews, R.ENRICHED_REVIEWS_SQL, False),
+    (R.stored_review_join, R.STORED_REVIEW_JOIN_SQL, False),
     (R.review_rating_report, R.REVIEW_RATING_REPORT_SQL, False),
     (Q.validate_businesses, Q.VALIDATE_BUSINESSES_SQL, False),
     (Q.validate_reviews_table, Q.VALIDATE_REVIEWS_SQL, False),
@@ -41,6 +43,40 @@ def test_review_queries_match_sql(spark, request, which, query, sql, ordered):
     assert_same(query(spark, root), root, sql, ordered=ordered)
 
 
+def test_stored_tables_join_without_a_shuffle(spark, sf001):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = R.stored_review_join(spark, sf001)
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        R.enriched_reviews(spark, sf001)
+        enriched = R.join_stored(spark, "review_site.enriched_reviews", "review_site.businesses_by_business")
+        plan += enriched._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert plan.count("SortMergeJoin") == 2 and "Exchange" not in plan
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_active_reviewers_within_five_percent(spark, request, which):
+    root = request.getfixturevalue(which)
+    got = {r.day: r for r in R.active_reviewers(spark, root).collect()}
+    want = duck_rows(root, R.ACTIVE_REVIEWERS_SQL)[1]
+    assert got.keys() == {r[0] for r in want}
+    for day, *exact in want:
+        assert all(abs(a - b) <= max(1, 0.05 * a) for a, b in zip(exact, got[day][1:])), day
+
+
+def test_partition_layouts_hold_every_review(spark, sf001):
+    rows = R.review_partition_layouts(spark, sf001).collect()
+    total = spark.read.parquet(f"{sf001}/reviews.parquet").count()
+    for layout, most in (("read", 10**6), ("spread", 24), ("merged", 12)):
+        own = [r for r in rows if r.layout == layout]
+        assert sum(r.rows for r in own) == total and all(0 <= r.partition < most for r in own)
+    spread = [r.rows for r in rows if r.layout == "spread"]
+    assert all(abs(n - total / 24) <= max(50, total / 240) for n in spread)
+
+
 def test_rating_etl_from_json_inputs_with_copies(spark, sf001):
     from tessera.session import scratch_path
     src = scratch_path(spark, "rating-json")

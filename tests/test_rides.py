@@ -22,6 +22,7 @@ CASES = [
     (R.customer_fraud_alerts, R.CUSTOMER_FRAUD_ALERTS_SQL),
     (R.driver_fraud_alerts, R.DRIVER_FRAUD_ALERTS_SQL),
     (R.fraud_alert_streams, R.FRAUD_ALERT_STREAMS_SQL),
+    (R.ride_message_publish, R.RIDE_MESSAGE_PUBLISH_SQL),
     (R.enriched_rides, R.ENRICHED_RIDES_SQL),
     (R.ride_topic_landing, R.RIDE_TOPIC_LANDING_SQL),
     (R.customer_topic_landing, R.CUSTOMER_TOPIC_LANDING_SQL),

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import pytest
+
 from tessera.session import scratch_path, shared_root
 
 
 class _Context:
-    def __init__(self, current=None):
+    def __init__(self, current=None, master="local[2]"):
         self.current = current
+        self.master = master
 
     def getCheckpointDir(self):
         return self.current
@@ -27,8 +30,8 @@ class _Conf:
 class _Session:
     """A stand-in with just the parts of a session that the folder helpers read."""
 
-    def __init__(self, current=None, conf=None):
-        self.sparkContext = _Context(current)
+    def __init__(self, current=None, conf=None, master="local[2]"):
+        self.sparkContext = _Context(current, master)
         self.conf = _Conf(conf or {})
 
 
@@ -48,6 +51,11 @@ def test_creates_a_private_folder_only_when_nothing_is_set():
     assert shared_root(session) == root
 
 
+def test_a_cluster_must_name_a_shared_folder():
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        shared_root(_Session(master="spark://cluster:7077"))
+
+
 def test_scratch_paths_are_fresh():
     session = _Session("file:/shared/run")
     a, b = scratch_path(session, "job"), scratch_path(session, "job")

@@ -21,6 +21,7 @@ CASES = [
     (T.company_totals_report, T.COMPANY_TOTALS_REPORT_SQL, True),
     (T.trips_catalog_count, T.TRIPS_CATALOG_COUNT_SQL, False),
     (T.company_fare_totals, T.COMPANY_FARE_TOTALS_SQL, False),
+    (T.licence_decoder_audit, T.LICENCE_DECODER_AUDIT_SQL, False),
     (T.zone_demand_profile, T.ZONE_DEMAND_PROFILE_SQL, False),
 ]
 
