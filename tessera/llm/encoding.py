@@ -11,7 +11,8 @@ from __future__ import annotations
 import hashlib
 import json
 import os
-from collections.abc import Sequence
+import re
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -19,9 +20,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType
 
 CACHED_FRAGMENTS = 200_000
-CACHED_LENGTH = 64
+BATCH_CHARS = 1 << 20
 CUTS = " \n"
 MARKS = ",."
+BETWEEN = b"|"
+TOGETHER = 256
+CALLS = 16
 PLAIN = "abcdefghijklmnopqrstuvwxyz0123456789"
 
 
@@ -48,10 +52,11 @@ class FragmentEncoder:
     """Encodes texts fragment by fragment; equal to encoding each whole text at once.
 
     Blank and line feed must be certain boundaries: bytes next to them in no token, and dropped by
-    the tokenizer's own word splitting. Other tokenizers are refused.
+    the tokenizer's own word splitting. Other tokenizers are refused, as are those that tell A from a.
     """
 
     def __init__(self, tokenizer_json: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # there is a task for each core already
         from tokenizers import Tokenizer
 
         spec = json.loads(tokenizer_json)
@@ -62,37 +67,52 @@ class FragmentEncoder:
         for cut in CUTS:
             if inside[ord(cut)].any() or inside[:, ord(cut)].any() or self.encode_whole(f"a{cut}a") != 2 * self.encode_whole("a"):
                 raise ValueError(f"{cut!r} is no certain token boundary of this tokenizer")
-        self.marks = tuple(m for m in MARKS if not inside[[ord(c) for c in PLAIN], ord(m)].any()
-                           and self.encode_whole(f"a{m}") == self.encode_whole("a") + self.encode_whole(m))
-        self.known: dict[str, tuple[bytes, str]] = {}
+        if self.encode_whole(PLAIN.upper()) != self.encode_whole(PLAIN):
+            raise ValueError("this tokenizer tells upper from lower case")
+        marks = "".join(m for m in MARKS if not inside[[ord(c) for c in PLAIN], ord(m)].any()
+                        and self.encode_whole(f"a{m}") == self.encode_whole("a") + self.encode_whole(m))
+        self.before_mark = re.compile(f"(?<=[{PLAIN}])(?=[{re.escape(marks)}](?: |$))".encode()) if marks else None
+        between = self.encode_whole(BETWEEN.decode())
+        self.between = between[0] if len(between) == 1 else None
+        self.known: dict[bytes, bytes] = {b"": b""}
 
     def encode_whole(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
-    def ends_marked(self, word: str) -> bool:
-        """Whether the last character is a mark that no token joins to the one before it."""
-        return word[-1] in self.marks and word[-2:-1].lower() in PLAIN and len(word) > 1
-
-    def learn(self, words: set[str]) -> dict[str, tuple[bytes, str]]:
-        """Encode fragments not seen before; those that end in a mark are two fragments put together."""
-        marked = [w for w in words if self.ends_marked(w)]
-        plain = list((words - set(marked) | {w[:-1] for w in marked} | {w[-1] for w in marked}) - self.known.keys())
-        ids = [e.ids for e in self.tokenizer.encode_batch(plain, add_special_tokens=False)]
-        decoded = self.tokenizer.decode_batch(ids, skip_special_tokens=False)
-        fresh = {w: (np.array(i, "<u4").tobytes(), d) for w, i, d in zip(plain, ids, decoded)}
-        for w in marked:
-            stem, mark = (fresh.get(p) or self.known[p] for p in (w[:-1], w[-1]))
-            fresh[w] = (stem[0] + mark[0], f"{stem[1]} {mark[1]}")
-        return fresh
-
-    def fragments(self, texts: Sequence[str]) -> list[list[tuple[bytes, str]]]:
-        """For each text, the ids (little-endian 32-bit) and decoded text of each of its fragments."""
-        split = [[w for w in t.replace("\n", " ").split(" ") if w] for t in texts]
-        fresh = self.learn({w for words in split for w in words} - self.known.keys())
-        if len(self.known) < CACHED_FRAGMENTS:
-            self.known.update((w, f) for w, f in fresh.items() if len(w) <= CACHED_LENGTH)
-        get = self.known.get
-        return [[f for w in words if (f := get(w) or fresh[w])[0]] for words in split]
+    def split(self, text: str) -> list[bytes]:
+        """Fragments of a text in UTF-8, with A-Z in lower case so that more of them are alike."""
+        raw = text.encode()
+        if b"<|" not in raw:  # special tokens are told by their case
+            raw = raw.lower()
+        raw = raw.replace(b"\n", b" ")
+        return (self.before_mark.sub(b" ", raw) if self.before_mark else raw).split(b" ")
+
+    def encode_fragments(self, fragments: list[bytes]) -> Iterator[tuple[bytes, bytes]]:
+        """Each fragment with its ids. Many are encoded in one call, with a token between them that none of them holds."""
+        alone = [w for w in fragments if self.between is None or BETWEEN in w or b"<|" in w]
+        for fragment in alone:
+            yield fragment, np.array(self.encode_whole(fragment.decode()), "<u4").tobytes()
+        left = list(set(fragments).difference(alone)) if alone else fragments
+        for at in range(0, len(left), TOGETHER * CALLS):
+            groups = [left[i:i + TOGETHER] for i in range(at, min(len(left), at + TOGETHER * CALLS), TOGETHER)]
+            found = self.tokenizer.encode_batch_fast([(b" " + BETWEEN + b" ").join(g).decode() for g in groups], add_special_tokens=False)
+            for group, encoded in zip(groups, found):
+                ids = np.array(encoded.ids, "<u4")
+                ends = np.append(np.flatnonzero(ids == self.between), len(ids)) * 4
+                data = ids.tobytes()
+                yield from zip(group, (data[a:b] for a, b in zip([0, *(ends[:-1] + 4).tolist()], ends.tolist())))
+
+    def encode(self, texts: Sequence[str]) -> list[bytes]:
+        """The ids of each text as little-endian 32-bit integers; every fragment new to the task is encoded once."""
+        split = [self.split(t) for t in texts]
+        known = self.known
+        fresh = list(set().union(*split) - known.keys())
+        known.update(self.encode_fragments(fresh))
+        ids = [b"".join(map(known.__getitem__, words)) for words in split]
+        if len(known) > CACHED_FRAGMENTS:  # later fragments are rarer than those seen first
+            for w in fresh:
+                del known[w]
+        return ids
 
 
 def read_tokenizer(path: str | None = None) -> str:
@@ -101,14 +121,16 @@ def read_tokenizer(path: str | None = None) -> str:
         return f.read()
 
 
-def _groups(texts: list[str], limit: int = 1 << 20):
-    i = size = 0
-    for j, t in enumerate(texts):
-        if size and size + len(t) > limit:
-            yield texts[i:j]
-            i, size = j, 0
-        size += len(t)
-    yield texts[i:]
+def _groups(texts: pa.Array, limit: int = BATCH_CHARS) -> Iterator[list[str]]:
+    """The texts in turn, about ``limit`` characters at a time; null is empty."""
+    group, size = [], 0
+    for text in texts:
+        group.append(text.as_py() or "")
+        size += len(group[-1])
+        if size > limit:
+            yield group
+            group, size = [], 0
+    yield group
 
 
 def encode(df: DataFrame, tokenizer_json: str, text_col: str = "text", keep: Sequence[str] | None = None) -> DataFrame:
@@ -122,8 +144,7 @@ def encode(df: DataFrame, tokenizer_json: str, text_col: str = "text", keep: Seq
         encoder = FragmentEncoder(tokenizer_json)
 
         def step(texts: pa.Array) -> list[pa.Array]:
-            rows = [np.frombuffer(b"".join(f[0] for f in parts), "<i4")
-                    for group in _groups([t or "" for t in texts.to_pylist()]) for parts in encoder.fragments(group)]
+            rows = [np.frombuffer(ids, "<i4") for group in _groups(texts) for ids in encoder.encode(group)]
             return [pa.array(rows, pa.list_(pa.int32()))]
 
         return step
@@ -159,15 +180,21 @@ def round_trip_digests(df: DataFrame, tokenizer_json: str, text_col: str = "text
 
     def start():
         encoder = FragmentEncoder(tokenizer_json)
+        tokenizer = encoder.tokenizer
+        # Without a decoder of its own, a tokenizer decodes to its tokens' texts joined by blanks.
+        plain = tokenizer.decoder is None
+        names = [(tokenizer.id_to_token(i) or "").encode() for i in range(tokenizer.get_vocab_size(with_added_tokens=True))]
+
+        def decoded(ids: list[int]) -> bytes:
+            return b" ".join(map(names.__getitem__, ids)) if plain else tokenizer.decode(ids, skip_special_tokens=False).encode()
 
         def step(texts: pa.Array) -> list[pa.Array]:
             counts, ids_sha, decoded_sha = [], [], []
-            for group in _groups([t or "" for t in texts.to_pylist()]):
-                for parts in encoder.fragments(group):
-                    ids = b"".join([f[0] for f in parts])
+            for group in _groups(texts):
+                for ids in encoder.encode(group):
                     counts.append(len(ids) // 4)
                     ids_sha.append(hashlib.sha256(ids).hexdigest())
-                    decoded_sha.append(hashlib.sha256(" ".join([f[1] for f in parts]).encode()).hexdigest())
+                    decoded_sha.append(hashlib.sha256(decoded(np.frombuffer(ids, "<u4").tolist())).hexdigest())
             return [pa.array(counts, pa.int64()), pa.array(ids_sha, pa.string()), pa.array(decoded_sha, pa.string())]
 
         return step

@@ -95,8 +95,8 @@ def quality_rules(df: DataFrame, text_col: str = "text", keep: Sequence[str] | N
     its length. A null or empty text has no words, so it fails; its ratios are null.
     """
     fields = {"n_words": LongType(), "word_chars": LongType(), "n_symbols": LongType(), "n_dup_lines": LongType(),
-              "n_repeat_words": LongType(), "ratio": DoubleType(), "least_chunk_ratio": DoubleType(),
-              "most_chunk_ratio": DoubleType(), "base_failed": BooleanType(), "kept": BooleanType()}
+              "n_repeat_words": LongType(), "base_failed": BooleanType(), "kept": BooleanType(), "ratio": DoubleType(),
+              "least_chunk_ratio": DoubleType(), "most_chunk_ratio": DoubleType()}
 
     def start():
         compression = CompressionBands(bands, chunk_bytes)
@@ -115,8 +115,8 @@ def quality_rules(df: DataFrame, text_col: str = "text", keep: Sequence[str] | N
                 pa.array(n_words), pa.array([len(t.translate(None, WHITESPACE + CONTINUATION)) for t in texts], pa.int64()),
                 pa.array([len(t) - len(t.translate(None, SYMBOLS)) for t in texts], pa.int64()),
                 pa.array([repeated_lines(t) for t in texts], pa.int64()), pa.array(repeats, pa.int64()),
-                *(pa.array([r[k] for r in ratios], pa.float64()) for k in range(3)), pa.array(failed),
-                pa.array(~failed & np.array([r[3] for r in ratios], bool)),
+                pa.array(failed), pa.array(~failed & np.array([r[3] for r in ratios], bool)),
+                *(pa.array([r[k] for r in ratios], pa.float64()) for k in range(3)),
             ]
 
         return step

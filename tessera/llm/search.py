@@ -19,6 +19,7 @@ from tessera.session import scratch_path
 
 BLOCK_ROWS = 2048
 BINS = 256
+BLOCKS_PER_CELL = 2
 _BLOCK = "ids binary, dims int, most double, data binary"
 
 
@@ -56,14 +57,13 @@ def _matrix(dims: int, most: float, data: bytes, small: bool) -> np.ndarray:
 
 
 def _scored(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, dict]]:
-    """Query ids, candidate ids and exact scores of each pair of blocks; a query's own score is the least number."""
+    """Query ids, candidate ids and exact scores of each pair of blocks; a query's own row is among the candidates."""
     for row in batch.to_pylist():
         small = row["dims"] * row["most"] * row["q_most"] < 1 << 24  # so far single precision is exact
         a, b = (_matrix(row[p + "dims"], row[p + "most"], row[p + "data"], small) for p in ("q_", ""))
         queries, ids = np.frombuffer(row["q_ids"], "<i8"), np.frombuffer(row["ids"], "<i8")
-        scores = (a @ b.T).astype(np.int64)
-        scores[queries[:, None] == ids[None, :]] = np.iinfo(np.int64).min
-        yield queries, ids, scores, row
+        row["q_own"] = np.einsum("ij,ij->i", a.astype(np.float64), a).astype(np.int64)
+        yield queries, ids, (a @ b.T).astype(np.int64), row
 
 
 def _histograms(k: int):
@@ -96,8 +96,9 @@ def _best(k: int):
                 tied = scores == limit
                 good = (scores > limit) | (tied & (tied.cumsum(1) <= k))
                 at, which = np.nonzero(good)
-                yield pa.RecordBatch.from_arrays([pa.array(queries[at]), pa.array(ids[which]), pa.array(scores[at, which])],
-                                                 names=["query_id", "vec_id", "score"])
+                own = (queries[at] == ids[which]) & (scores[at, which] == row["q_own"][at])
+                yield pa.RecordBatch.from_arrays([pa.array(queries[at]), pa.array(ids[which]), pa.array(scores[at, which]), pa.array(own)],
+                                                 names=["query_id", "vec_id", "score", "own"])
 
     return run
 
@@ -139,11 +140,20 @@ def top_k(vectors: DataFrame, is_query: Column, k: int, id_col: str = "vec_id",
     queries = spark.read.schema(_BLOCK + ", block long").parquet(f"{path}/asked").select(
         "block", *(F.col(c).alias(f"q_{c}") for c in ("ids", "dims", "most", "data")))
 
+    size = candidates.agg(F.max("most"), F.max("dims"), F.count("*")).first()
+    reach = int((size[0] or 0) ** 2 * (size[1] or 0)) + 1
+    groups, q_groups = (max(1, -(-n // BLOCKS_PER_CELL)) for n in (size[2], queries.count()))
+    cells = min(groups * q_groups, max(int(spark.conf.get("spark.sql.shuffle.partitions")), 3 * spark.sparkContext.defaultParallelism))
+
     def each(ranges: DataFrame) -> DataFrame:
-        return candidates.join(_with_ranges(queries, ranges), F.col("dims") == F.col("q_dims"))
+        """Pairs of blocks, dealt over tasks by both blocks: each group of queries meets each group of candidates in one cell."""
+        def every(n: int) -> Column:
+            return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
 
-    size = candidates.agg(F.max("most"), F.max("dims")).first()
-    reach = int((size[0] or 0) ** 2 * (size[1] or 0)) + 1
+        asked = _with_ranges(queries, ranges).withColumn("q_group", F.pmod(F.xxhash64("q_ids"), F.lit(q_groups)).cast("int")).withColumn("group", every(groups))
+        held = candidates.withColumn("group", F.pmod(F.xxhash64("ids"), F.lit(groups)).cast("int")).withColumn("q_group", every(q_groups))
+        keys = ["group", "q_group"]
+        return held.repartition(cells, *keys).join(asked.repartition(cells, *keys), keys).filter("dims = q_dims").drop(*keys)
 
     def ids_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -155,9 +165,9 @@ def top_k(vectors: DataFrame, is_query: Column, k: int, id_col: str = "vec_id",
     ranges = (queries.select("block", "q_ids").mapInArrow(ids_of, "block long, query_id long")
               .select("block", "query_id", F.lit(-reach).cast("long").alias("low"), F.lit(width).cast("long").alias("width")))
     while True:
-        counts = each(ranges).mapInArrow(_histograms(k), "query_id long, bin int, found long").groupBy("query_id", "bin").agg(F.sum("found").alias("found"))
+        counts = each(ranges).mapInArrow(_histograms(k + 1), "query_id long, bin int, found long").groupBy("query_id", "bin").agg(F.sum("found").alias("found"))
         above = F.sum("found").over(Window.partitionBy("query_id").orderBy(F.desc("bin")))
-        reached = counts.withColumn("above", above).filter(F.col("above") >= k).groupBy("query_id").agg(F.max("bin").alias("bin"))
+        reached = counts.withColumn("above", above).filter(F.col("above") > k).groupBy("query_id").agg(F.max("bin").alias("bin"))
         finer = max(1, -(-width // BINS))
         ranges = (ranges.join(reached, "query_id", "left").select(
             "block", "query_id", (F.col("low") + F.coalesce("bin", F.lit(0)) * F.col("width")).alias("low"),
@@ -165,9 +175,14 @@ def top_k(vectors: DataFrame, is_query: Column, k: int, id_col: str = "vec_id",
         if width == 1:
             break
         width = finer
-    found = each(ranges).mapInArrow(_best(k), "query_id long, vec_id long, score long")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.withColumn("rank", rank).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    # One more than asked for, as the query's own row may be among them; exactly that row is taken out.
+    found = each(ranges).mapInArrow(_best(k + 1), "query_id long, vec_id long, score long, own boolean")
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id", F.desc("own")))
+    best = found.withColumn("rank", rank).filter(F.col("rank") <= k + 1)
+    own = F.min(F.when(F.col("own"), F.col("rank"))).over(Window.partitionBy("query_id"))
+    others = best.withColumn("own", F.coalesce(own, F.lit(k + 2))).filter(F.col("rank") != F.col("own"))
+    return others.withColumn("rank", F.when(F.col("rank") > F.col("own"), F.col("rank") - 1).otherwise(F.col("rank"))).filter(
+        F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
 def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:

@@ -51,9 +51,21 @@ def test_encoding_equals_the_whole_text_and_decodes(docs, no_docs):
     for row in encoding.decode(encoding.encode(docs, tokenizer), tokenizer).collect():
         assert list(row.ids) == plain.encode_whole(row.text or "")
         assert row.decoded == plain.tokenizer.decode(list(row.ids), skip_special_tokens=False)
+    for row in encoding.round_trip_digests(docs, tokenizer, keep=["text"]).collect():
+        ids = plain.encode_whole(row.text or "")
+        decoded = plain.tokenizer.decode(ids, skip_special_tokens=False)
+        assert (row.n_tokens, row.ids_sha256, row.decoded_sha256) == (
+            len(ids), hashlib.sha256(np.array(ids, "<u4").tobytes()).hexdigest(), hashlib.sha256(decoded.encode()).hexdigest())
     assert encoding.round_trip_digests(no_docs, tokenizer).count() == 0
 
 
+def test_fragments_equal_whole_texts_in_any_script():
+    # Made-up texts with accents apart from their letter, special tokens in other cases, and unusual blanks.
+    texts = ["Á ÀB İstanbul ΣΑΣ, x.", "<|EndOfText|> a, <|endoftext|>. B", "\x85a,\tb. c\r\nd.e, 1,2. don't DON'T.", "a | b| |, |.", "a,. b.,c,, . ,", "a😀. \u0301a b\u0301"]
+    encoder = encoding.FragmentEncoder(encoding.read_tokenizer())
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(texts)] == [encoder.encode_whole(t) for t in texts]
+
+
 def test_quality_counts_equal_plain_counting(docs, no_docs):
     for row in quality.quality_rules(docs).collect():
         text = row.text or ""
@@ -63,6 +75,8 @@ def test_quality_counts_equal_plain_counting(docs, no_docs):
         full = [x for x in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", x)]
         assert (row.n_words, row.word_chars, row.n_repeat_words, row.n_dup_lines) == \
             (len(words), sum(map(len, words)), len(again), len(full) - len(set(full)))
+        assert row.n_symbols == sum(c in "#*$%&|<>" for c in text)
+        assert row.kept == (not row.base_failed and quality.CompressionBands().judge(text.encode())[3])
         assert row.base_failed == (len(words) < 20 or 100 * len(again) > 30 * len(words))
         assert not (row.kept and row.base_failed)
     assert quality.quality_rules(no_docs).count() == 0
@@ -164,12 +178,44 @@ def test_pairs_in_a_large_family_are_found(spark):
     texts = [f"{template} {prose(1000 + i, 26, 10**6)}" for i in range(1500)]
     for i in range(40):
         texts[1400 + i] = f"{texts[i].rsplit(' ', 15)[0]} {prose(9000 + i, 15, 10**6)}"
-    found = similar.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    found = similar.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), exact=True)
     class_of = {r.doc_id: r.class_id for r in found.collect()}
     assert [class_of[1400 + i] for i in range(40)] == list(range(40))
     assert len(set(class_of.values())) == 1460
 
 
+def test_classes_equal_comparing_all_pairs(spark):
+    # Made-up families of 1 to 60 texts, each text with 0 to 12 of its 200 words changed.
+    rng, texts = random.Random(12), []
+    for family, size in enumerate([60, 25, 12, 6, 5, 4, 3, 3, 2, 2, 1, 1, 1]):
+        base = prose(700 + family, 200, 10**6).split()
+        for _ in range(size):
+            words = list(base)
+            for at in rng.sample(range(200), rng.randrange(13)):
+                words[at] = f"new{rng.randrange(10**6)}"
+            texts.append(" ".join(words))
+    sets = [{tuple(w[i:i + 5]) for i in range(len(w) - 4)} for w in (t.split() for t in texts)]
+    parent = list(range(len(texts)))
+
+    def root(x):
+        while parent[x] != x:
+            x = parent[x]
+        return x
+
+    links = 0
+    for a in range(len(texts)):
+        for b in range(a):
+            if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]) and root(a) != root(b):
+                parent[max(root(a), root(b))] = min(root(a), root(b))
+                links += 1
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for exact in (False, True):
+        classes = dict(map(tuple, similar.near_duplicates(frame, exact=exact).collect()))
+        split = len({(root(i), classes[i]) for i in classes}) - len({root(i) for i in classes})
+        assert split <= 0.1 * links
+        assert len({(root(i), classes[i]) for i in classes}) - len(set(classes.values())) <= 0.1 * links  # few joined by weights alone
+
+
 def test_components_of_random_links(spark):
     rng = random.Random(3)
     links = [(rng.randrange(300), rng.randrange(300)) for _ in range(170)] + [(i, i + 1) for i in range(1000, 1060)]
@@ -258,6 +304,11 @@ def test_best_vectors_equal_full_scoring(spark):
         best = sorted((-int(whole[q] @ v), i) for i, v in whole.items() if i != q)[:7]
         want |= {(q, r + 1, i, -s) for r, (s, i) in enumerate(best)}
     assert {tuple(r) for r in search.top_k(frame, frame.vec_id % 20 == 0, 7).collect()} == want
+    # A row that repeats a query's id and vector is a candidate like any other; only the query's own row is not.
+    again = frame.union(spark.createDataFrame([(40, vectors[40])], frame.schema))
+    own = int(whole[40] @ whole[40])
+    assert (40, own) in {(r.vec_id, r.score) for r in search.top_k(again, again.vec_id == 40, 400).collect()}
+    assert search.top_k(again, again.vec_id == 40, 500).count() == 400
     assert search.top_k(frame.filter("vec_id < 0"), frame.vec_id % 20 == 0, 7).count() == 0
 
 

@@ -33,3 +33,11 @@ def test_one_document_of_each_group_stays(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     kept = corpus_pipeline.distinct_documents(spark, docs, "").collect()
     assert sorted(kept, key=lambda r: r.text) == [(1, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3])]
+
+
+def test_documents_without_an_id_of_their_own_are_mixed_one_by_one(spark):
+    # Made-up documents of one source: half without an id, half with two texts under each id. All are taken 1.5 times on average.
+    texts = [" ".join(f"w{i}x{j}" for j in range(20)) for i in range(400)]
+    docs = spark.createDataFrame([(None if i < 200 else i // 2, t, "s") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    taken = corpus_pipeline.weighted_mix(spark, docs, "")
+    assert abs(taken.count() - 600) <= 3 and taken.select("text").distinct().count() == 400
