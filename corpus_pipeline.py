@@ -40,9 +40,13 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def weighted_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents as often as the mix of sources takes them; copies are rows of their own."""
-    copies = pareto_mix(docs).filter("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("_copies")).withColumnRenamed("doc_id", "_id")
-    taken = docs.join(copies.hint("merge"), docs["doc_id"].eqNullSafe(copies["_id"]))
+    """Documents as often as the mix of sources takes them; copies are rows of their own.
+
+    Rows are told apart by all that the mix looks at, so rows without an id, or with a shared one, are drawn one by one.
+    """
+    keyed = docs.withColumn("_row", F.xxhash64(F.col("doc_id").isNull(), "doc_id", F.col("source").isNull(), "source", "text"))
+    copies = pareto_mix(keyed, "_row").filter("copies > 0").select(F.col("doc_id").alias("_row"), F.col("copies").alias("_copies")).distinct()
+    taken = keyed.join(copies.hint("merge"), "_row")
     return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns)
 
 
