@@ -1,8 +1,8 @@
 """Mix sources to target weights by Pareto order sampling.
 
 Each source gets a share of the mix in words. A document is taken ``floor(r)`` times for certain,
-where r is its source's target over its source's size; the remainder of r is the chance of one more
-copy. Documents are ranked by their random odds over these inclusion odds, and the lowest ranks are taken
+where r is its source's target over its source's size. The remainder of r is the mean chance of one more
+copy: longer documents of a source get a higher chance, shorter ones a lower one. Documents are ranked by their random odds over these inclusion odds, and the lowest ranks are taken
 until the source's target is met. The cut is located by histograms of the ranks, so no source
 is ever sorted in one task.
 """
@@ -19,6 +19,8 @@ from tessera.session import scratch_path
 WEIGHTS = (3, 1, 2)
 SHARE = 1.5
 MOST_COPIES = 2.0
+MIDDLE_WORDS = 256  # a document of this length gets half of the preference for long ones
+PULL_STEPS = 1000
 BINS = 4096
 SALTS = 64
 WORD = r"[^\x20\x09-\x0D]+"
@@ -29,9 +31,22 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
+def length_pull(size: Column, middle: int = MIDDLE_WORDS) -> Column:
+    """Preference for a document of ``size`` words, in whole steps from 0 to ``PULL_STEPS``; whole, so that sums of it are exact."""
+    return F.floor(size * PULL_STEPS / (size + middle)).cast("long")
+
+
+def inclusion_chance(mean: Column, pull: Column, mean_pull: Column) -> Column:
+    """Chance of one more copy of a document.
+
+    With ``mean_pull`` taken over words, the chances of a source add up to ``mean`` of its words, and none leaves the range from 0 to 1.
+    """
+    return mean + mean * (1 - mean) * (pull - mean_pull) / PULL_STEPS
+
+
 def source_targets(sizes: DataFrame, weights: Sequence[int] = WEIGHTS, share: float = SHARE,
                    most_copies: float = MOST_COPIES) -> DataFrame:
-    """``target`` per source, from ``source`` and ``source_size``.
+    """``target`` per source, from ``source`` and ``source_size``; further columns stay.
 
     Sources in code-point order (null last) take the weights in turn and share ``share`` of all words.
     No target exceeds ``most_copies`` times its source; what is over goes to the others by weight.
@@ -46,11 +61,11 @@ def source_targets(sizes: DataFrame, weights: Sequence[int] = WEIGHTS, share: fl
     total = F.sum("source_size").over(every) * share
     left = total - F.sum("limit").over(every) + F.sum("limit").over(rest)
     filled = F.col("limit") * F.sum("weight").over(rest) <= left * F.col("weight")
-    split = weighed.select("source", "source_size", "weight", "limit", total.alias("total"), filled.alias("filled"))
+    split = weighed.select(*sizes.columns, "weight", "limit", total.alias("total"), filled.alias("filled"))
     taken = F.sum(F.when(F.col("filled"), F.col("limit")).otherwise(0.0)).over(every)
     open_weight = F.sum(F.when(~F.col("filled"), F.col("weight")).otherwise(0)).over(every)
     part = (F.col("total") - taken) * F.col("weight") / open_weight
-    return split.select("source", "source_size", F.when(F.col("filled"), F.col("limit")).otherwise(part).alias("target"))
+    return split.select(*sizes.columns, F.when(F.col("filled"), F.col("limit")).otherwise(part).alias("target"))
 
 
 def _with_facts(rows: DataFrame, facts: DataFrame, how: str = "inner") -> DataFrame:
@@ -78,7 +93,7 @@ def pareto_mix(df: DataFrame, id_col: str = "doc_id", source_col: str = "source"
     """How often the mix takes each document: ``doc_id``, ``size``, ``source_size``, ``target``, ``copies``, ``taken``.
 
     Draws depend on ``seed``, id and text only, so reruns agree; rows equal in both are taken alike.
-    Documents without words are in the mix once if their source's are taken at least once, and add nothing.
+    Documents without words are ranked like short ones and add nothing; a source without any words is left out.
     """
     spark = df.sparkSession
     path = scratch_path(spark, "mix-sizes")
@@ -86,14 +101,17 @@ def pareto_mix(df: DataFrame, id_col: str = "doc_id", source_col: str = "source"
     df.select(F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size"),
               draw.alias("draw")).write.parquet(path)
     sized = spark.read.parquet(path)
-    targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), **shares)
+    pull = length_pull(F.col("size"))
+    sums = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.sum(F.col("size") * pull).alias("pulled"))
+    targets = source_targets(sums, **shares)
     ratio = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
-    targets = (targets.withColumn("whole", F.floor(ratio + 1e-12)).withColumn("chance", F.greatest(ratio - F.col("whole"), F.lit(0.0)))
+    targets = (targets.withColumn("whole", F.floor(ratio + 1e-12)).withColumn("mean", F.greatest(ratio - F.col("whole"), F.lit(0.0)))
+               .withColumn("mean_pull", F.when(F.col("source_size") > 0, F.col("pulled") / F.col("source_size")).otherwise(F.lit(0.0)))
                .withColumnRenamed("source", "of").checkpoint())
 
     # Random odds over inclusion odds, brought to between 0 and 1; a chance of 0 puts all documents last.
     odds = F.col("draw") / (1 - F.col("draw")) * (1 - F.col("chance")) / F.greatest(F.col("chance"), F.lit(1e-300))
-    joined = _with_facts(sized, targets)
+    joined = _with_facts(sized, targets).withColumn("chance", inclusion_chance(F.col("mean"), pull, F.col("mean_pull")))
     ranked = joined.select("doc_id", "source", "size", "source_size", "target", "whole", "chance", "draw",
                            (odds / (1 + odds)).alias("place"))
     start = targets.select("of", (F.col("target") - F.col("whole") * F.col("source_size")).alias("wanted"),

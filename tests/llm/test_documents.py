@@ -255,6 +255,21 @@ def test_probabilities_of_a_model_add_up():
     assert abs(sum(ends) - 1) < 1e-6
 
 
+def test_documents_are_taken_as_often_as_their_odds_say(spark):
+    """60 sources of 240 documents, 20 of each length; the share taken of a length is held against its chance."""
+    lengths, share = [2, 5, 10, 20, 40, 80, 160, 320, 640, 900, 1200, 1600], 0.4
+    shape = spark.createDataFrame([(n,) for n in lengths], "n int").join(spark.range(1200).withColumnRenamed("id", "s"))
+    docs = shape.selectExpr("s * 10000 + n AS doc_id", "concat('s', s % 60) AS source", "repeat('w ', n) AS text")
+    mix = mixing.pareto_mix(docs, weights=(1,), share=share).toPandas()
+    pull = {n: 1000 * n // (n + mixing.MIDDLE_WORDS) for n in lengths}
+    mean_pull = sum(n * pull[n] for n in lengths) / sum(lengths)
+    chance = {n: share + share * (1 - share) * (pull[n] - mean_pull) / 1000 for n in lengths}
+    assert sum(n * chance[n] for n in lengths) == pytest.approx(share * sum(lengths))
+    found = mix.groupby("size").copies.mean()
+    assert max(chance.values()) - min(chance.values()) > 0.15
+    assert found.to_dict() == pytest.approx(chance, abs=0.05)
+
+
 def test_mix_meets_its_targets(docs, no_docs, spark, sf001):
     mix = mixing.pareto_mix(spark.read.parquet(f"{sf001}/documents.parquet")).toPandas()
     by = mix.groupby("source").agg({"taken": "sum", "target": "first", "size": "sum"})
