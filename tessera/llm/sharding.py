@@ -7,7 +7,7 @@ directory is worked out on these sums alone.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.session import scratch_path
@@ -48,27 +48,48 @@ def shard_directory(sizes: DataFrame, max_bytes: int) -> DataFrame:
     return leaves
 
 
+def _hash_bits(id_col: str, text_col: str) -> Column:
+    """Hash of id and text as 0 and 1."""
+    hashed = F.xxhash64(F.lit(3), F.col(id_col), F.xxhash64(text_col))
+    return F.lpad(F.bin(F.shiftrightunsigned(hashed, 64 - HASH_BITS)), HASH_BITS, "0")
+
+
 def assign_shards(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", max_bytes: int = SHARD_BYTES) -> DataFrame:
-    """``doc_id``, ``n_bytes``, ``shard``, ``shard_bytes`` and ``shard_rows`` for every row.
+    """``doc_id``, ``n_bytes``, ``shard``, ``shard_bytes``, ``shard_rows`` and the row's hash ``bits`` for every row.
 
     Sizes are UTF-8 bytes of the text (null: 0). The hash covers id and text, so rows that share an id can be
     parted. A row larger than the limit ends up alone, or with rows equal to it.
     """
     spark, path = df.sparkSession, scratch_path(df.sparkSession, "shard-sizes")
-    text_hash = F.xxhash64(text_col)
-    bits = F.lpad(F.bin(F.shiftrightunsigned(F.xxhash64(F.lit(3), id_col, text_hash), 64 - HASH_BITS)), HASH_BITS, "0")
     df.select(F.col(id_col).alias("doc_id"), F.coalesce(F.octet_length(text_col), F.lit(0)).cast("long").alias("n_bytes"),
-              bits.alias("bits")).write.parquet(path)
+              _hash_bits(id_col, text_col).alias("bits")).write.parquet(path)
     sizes = spark.read.parquet(path)
     directory = shard_directory(sizes, max_bytes).checkpoint()
     depths = [r[0] for r in directory.select("depth").distinct().orderBy("depth").collect()]  # at most one for each bit
     if not depths:
-        return sizes.select("doc_id", "n_bytes", F.lit("").alias("shard"), F.lit(0).cast("long").alias("shard_bytes"), F.lit(0).cast("long").alias("shard_rows"))
+        return sizes.select("doc_id", "n_bytes", F.lit("").alias("shard"), F.lit(0).cast("long").alias("shard_bytes"), F.lit(0).cast("long").alias("shard_rows"), "bits")
     prefixes = F.explode(F.array(*(F.expr(_prefix(d)) for d in depths))).alias("shard")
-    return (sizes.select("doc_id", "n_bytes", prefixes).join(directory, "shard")
-            .select("doc_id", "n_bytes", "shard", "shard_bytes", "shard_rows"))
+    return (sizes.select("doc_id", "n_bytes", "bits", prefixes).join(directory, "shard")
+            .select("doc_id", "n_bytes", "shard", "shard_bytes", "shard_rows", "bits"))
+
+
+def write_shards(df: DataFrame, path: str, id_col: str = "doc_id", text_col: str = "text", max_bytes: int = SHARD_BYTES) -> None:
+    """Write all rows and columns as Parquet to the new folder ``path``, with one folder and file for each shard.
+
+    Folders are named ``shard=s<bits>``, so the column ``shard`` reads back as text; an input column of that name is
+    written as ``shard_`` (with more underscores if that is taken too). ``max_bytes`` bounds the text of a shard before
+    compression; take it large for large corpora, as each shard is a file of its own.
+    """
+    taken, free = {c.lower() for c in df.columns}, "shard_"
+    while free in taken:
+        free += "_"
+    names = [free if c.lower() == "shard" else c for c in df.columns]
+    places = assign_shards(df, id_col, text_col, max_bytes).select("bits", "shard").distinct()
+    rows = df.select(_hash_bits(id_col, text_col).alias("bits"), F.struct(*(F.col(f"`{c}`").alias(n) for c, n in zip(df.columns, names))).alias("row"))
+    placed = rows.join(places, "bits").select("row.*", F.concat(F.lit("s"), "shard").alias("shard"))
+    placed.repartition("shard").write.partitionBy("shard").parquet(path)
 
 
 def document_shards(spark: SparkSession, root: str) -> DataFrame:
     """Shard of every document, none above 64 MiB of text."""
-    return assign_shards(spark.read.parquet(f"{root}/documents.parquet"))
+    return assign_shards(spark.read.parquet(f"{root}/documents.parquet")).drop("bits")

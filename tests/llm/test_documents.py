@@ -307,6 +307,21 @@ def test_shards_fit_their_limit(docs, no_docs):
     assert sharding.assign_shards(no_docs).count() == 0
 
 
+def test_written_shards_hold_every_row_within_their_limit(spark, docs, no_docs):
+    path = scratch_path(spark, "shards")
+    named = docs.withColumnsRenamed({"lang": "shard", "source": "shard_"})
+    sharding.write_shards(named, path, max_bytes=4000)
+    back = spark.read.parquet(path)
+    assert back.select("doc_id", "text", "shard__", "shard_", "n_chars").exceptAll(named).isEmpty() and back.count() == named.count()
+    files = back.selectExpr("shard", "input_file_name() AS file", "coalesce(octet_length(text), 0) AS n").toPandas()
+    assert files.groupby("shard").file.nunique().max() == 1 and files.shard.nunique() > 3
+    sizes = files.groupby("shard").n.agg(["sum", "max"])
+    assert ((sizes["sum"] <= 4000) | (sizes["max"] > 4000)).all()
+    sharding.write_shards(docs, f"{path}-whole")
+    assert spark.read.parquet(f"{path}-whole").select("shard").distinct().collect()[0][0] == "s"
+    sharding.write_shards(no_docs, f"{path}-none")
+
+
 def test_best_vectors_equal_full_scoring(spark):
     # Made-up vectors with ties, repeats, and some that are null, broken or of another length.
     rng = np.random.default_rng(2)
