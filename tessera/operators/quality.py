@@ -6,7 +6,7 @@ scans; nothing is collected.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -138,3 +138,41 @@ def write_validation(v: Validation, out: str) -> DataFrame:
     return missing.select(total.cast("bigint").alias("missing_cells"),
                           F.lit(duplicates).cast("bigint").alias("duplicate_keys"),
                           F.lit(invalid).cast("bigint").alias("invalid_rows"))
+
+
+@dataclass(frozen=True)
+class Checked:
+    """The two tables that a gate leaves of one."""
+
+    good: DataFrame   # rows without a fault, columns as they were
+    bad: DataFrame    # all other rows, each once, with all their ``reasons``
+
+
+def set_aside(df: DataFrame, out: str, key: str, faults: Mapping[str, Column], parents: Mapping[str, DataFrame] | None = None) -> Checked:
+    """Write the rows of ``df`` that pass to ``<out>/good`` and the others, with their reasons, to ``<out>/bad``.
+
+    ``faults`` names the conditions that fail a row (NULL passes). ``repeated_id`` fails rows whose ``key`` stands in more
+    than one row. ``parents`` holds, for each further reason, the ids that a column of the same name may have; NULL is none of
+    them. Only ids are shuffled to find faults: faulty ones are written first, and rows move to meet them only if these files
+    are too large to send to every task. Raises ValueError unless both tables together have as many rows as ``df``.
+    """
+    spark = df.sparkSession
+    faulty = {"repeated_id": duplicate_keys(df, key).select(key)}
+    for reason, known in (parents or {}).items():
+        column = known.columns[0]
+        faulty[reason] = df.select(column).distinct().join(known, column, "left_anti")
+    marked, reasons = df, [F.when(fault, F.lit(reason)) for reason, fault in faults.items()]
+    for reason, ids in faulty.items():
+        column = ids.columns[0]
+        ids.write.mode("overwrite").parquet(f"{out}/{reason}")
+        found = spark.read.parquet(f"{out}/{reason}").select(F.col(column).alias(f"__{reason}"), F.lit(True).alias(f"__has_{reason}"))
+        marked = marked.join(found, F.col(column).eqNullSafe(F.col(f"__{reason}")), "left")
+        reasons.append(F.when(F.col(f"__has_{reason}"), F.lit(reason)))
+    marked = marked.select(*[F.col(f"`{c}`") for c in df.columns], F.array_compact(F.array(*reasons)).alias("reasons"))
+    marked.filter(F.size("reasons") == 0).drop("reasons").write.mode("overwrite").parquet(f"{out}/good")
+    marked.filter(F.size("reasons") > 0).write.mode("overwrite").parquet(f"{out}/bad")
+    checked = Checked(spark.read.parquet(f"{out}/good"), spark.read.parquet(f"{out}/bad"))
+    rows, good, bad = df.count(), checked.good.count(), checked.bad.count()
+    if good + bad != rows:
+        raise ValueError(f"{good} good and {bad} bad rows were written to {out}, but the table has {rows}")
+    return checked

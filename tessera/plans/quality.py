@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tessera.operators.profiling import (HALF_STARS, analyze, diff_tables, estimate_size, is_complete,
                                          is_contained_in, is_non_negative, is_unique, profile_columns,
                                          profile_report as statistical_profile, suggest_constraints, verify)
-from tessera.operators.quality import (duplicate_keys, off_step, out_of_range, validate_business,
-                                       validate_reviews, validate_users, write_validation)
+from tessera.operators.quality import (duplicate_keys, off_step, out_of_range, range_violation, set_aside, step_violation,
+                                       validate_business, validate_reviews, validate_users, write_validation)
 from tessera.session import scratch_path
 from tessera.sources.files import read_table, read_with_schema, table_path
 from tessera.sources.schemas import BUSINESS_SCHEMA
@@ -106,6 +109,51 @@ def business_schema_read(spark: SparkSession, root: str) -> DataFrame:
     return read_with_schema(spark, table_path(root, "businesses"), BUSINESS_SCHEMA, "parquet")
 
 
+def review_site_quality_gate(spark: SparkSession, root: str) -> DataFrame:
+    """Split businesses, reviewers and reviews into good and bad tables; return how many rows each id has per reason.
+
+    Ids must be unique, ratings on their scale, and reviews must name a business and a reviewer that exist.
+    """
+    out = scratch_path(spark, "review-site-gate")
+    businesses, reviewers, reviews = (read_table(spark, root, name) for name in ("businesses", "reviewers", "reviews"))
+    checks = {
+        "businesses": (businesses, "business_id", step_violation(F.col("stars"), 0.5, 5.0, 0.5), {}),
+        "reviewers": (reviewers, "user_id", range_violation(F.col("average_stars"), 0.0, 5.0), {}),
+        "reviews": (reviews, "review_id", range_violation(F.col("stars"), 1, 5),
+                    {"unknown_business": businesses.select("business_id"), "unknown_reviewer": reviewers.select("user_id")}),
+    }
+    reports = []
+    for name, (table, key, invalid, parents) in checks.items():
+        bad = set_aside(table, f"{out}/{name}", key, {"invalid_stars": invalid}, parents).bad
+        reports.append(bad.select(F.lit(name).alias("table_name"), F.col(key).alias("id"), F.explode("reasons").alias("reason")))
+    return reduce(DataFrame.unionByName, reports).groupBy("table_name", "id", "reason").agg(F.count(F.lit(1)).alias("rows"))
+
+
+REVIEW_SITE_QUALITY_GATE_SQL = """
+WITH f AS (
+  SELECT 'businesses' AS table_name, business_id AS id, 'repeated_id' AS reason FROM businesses
+  QUALIFY count(*) OVER (PARTITION BY business_id) > 1
+  UNION ALL
+  SELECT 'businesses', business_id, 'invalid_stars' FROM businesses
+  WHERE stars < 0.5 OR stars > 5 OR (lower(CAST(stars AS VARCHAR)) LIKE '%nan') OR fmod(stars::DOUBLE, 0.5) <> 0
+  UNION ALL
+  SELECT 'reviewers', user_id, 'repeated_id' FROM reviewers QUALIFY count(*) OVER (PARTITION BY user_id) > 1
+  UNION ALL
+  SELECT 'reviewers', user_id, 'invalid_stars' FROM reviewers
+  WHERE average_stars < 0 OR average_stars > 5 OR (lower(CAST(average_stars AS VARCHAR)) LIKE '%nan')
+  UNION ALL
+  SELECT 'reviews', review_id, 'repeated_id' FROM reviews QUALIFY count(*) OVER (PARTITION BY review_id) > 1
+  UNION ALL
+  SELECT 'reviews', review_id, 'invalid_stars' FROM reviews WHERE stars < 1 OR stars > 5
+  UNION ALL
+  SELECT 'reviews', review_id, 'unknown_business' FROM reviews r
+  WHERE NOT EXISTS (SELECT 1 FROM businesses b WHERE b.business_id = r.business_id)
+  UNION ALL
+  SELECT 'reviews', review_id, 'unknown_reviewer' FROM reviews r
+  WHERE NOT EXISTS (SELECT 1 FROM reviewers u WHERE u.user_id = r.user_id))
+SELECT table_name, id, reason, count(*) AS rows FROM f GROUP BY ALL
+"""
+
 VALIDATE_BUSINESSES_SQL = """
 WITH m AS (
   SELECT (business_id IS NULL)::INT + (name IS NULL)::INT + (address IS NULL)::INT + (city IS NULL)::INT

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.avro import decode_avro
 from tessera.functions.columns import parse_json, to_json_value
+from tessera.operators.history import version_history
 from tessera.session import PARTITION_BYTES, scratch_path
 from tessera.sources.files import read_table
 from tessera.sources.schemas import AVRO_RIDE_SCHEMA, CUSTOMER_SCHEMA, DRIVER_SCHEMA, RIDE_SCHEMA
@@ -488,6 +489,43 @@ def enriched_rides(spark: SparkSession, root: str) -> DataFrame:
     table = rides.join(customers.drop("event_time"), "customer_id", "left").join(drivers.drop("event_time"), "driver_id", "left")
     return spark.read.parquet(write_table(table.select(*PROFILE_RIDE_COLUMNS), scratch_path(spark, "enriched-rides")))
 
+
+PROFILE_FIELDS = {"name": "string", "email": "string", "phone_number": "string", "address": "string", "license_number": "string",
+                  "rating": "double"}
+
+
+def profile_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each customer and driver profile with the time it held, written as the history table."""
+    sides = []
+    for profile, topic, key in (("customer", CUSTOMER_TOPIC, "customer_id"), ("driver", DRIVER_TOPIC, "driver_id")):
+        schema = TOPIC_SCHEMAS[topic]
+        messages = parse_topic(feed(spark, root, [topic], streaming=False), schema, keep=["partition", "offset"])
+        fields = [(F.col(f) if f in schema.fieldNames() else F.lit(None).cast(kind)).alias(f) for f, kind in PROFILE_FIELDS.items()]
+        sides.append(messages.filter(F.col(key).isNotNull()).select(F.lit(profile).alias("profile"), F.col(key).alias("id"), *fields,
+                                                                    "event_time", "partition", "offset"))
+    history = version_history(sides[0].unionByName(sides[1]), ["profile", "id"], list(PROFILE_FIELDS), "event_time", ["partition", "offset"])
+    return spark.read.parquet(write_table(history, scratch_path(spark, "profile-history")))
+
+
+PROFILE_HISTORY_SQL = f"""
+WITH m AS (
+  SELECT 'customer' AS profile, {_json_text('customer_id')} AS id, {_json_text('name')} AS name, {_json_text('email')} AS email,
+         {_json_text('phone_number')} AS phone_number, {_json_text('address')} AS address, NULL AS license_number, NULL::DOUBLE AS rating,
+         timestamp AS t, "partition", "offset"
+  FROM ({_messages_sql('customer-json')})
+  UNION ALL
+  SELECT 'driver', {_json_text('driver_id')}, {_json_text('name')}, NULL, NULL, NULL, {_json_text('license_number')},
+         {_json_double('rating')}, timestamp, "partition", "offset"
+  FROM ({_messages_sql('driver-json')})),
+o AS (SELECT *, row(name, email, phone_number, address, license_number, rating) AS fields FROM m WHERE id IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY profile, id, t ORDER BY "partition" DESC, "offset" DESC) = 1),
+v AS (SELECT * FROM o WINDOW w AS (PARTITION BY profile, id ORDER BY t)
+      QUALIFY lag(t) OVER w IS NULL OR fields IS DISTINCT FROM lag(fields) OVER w)
+SELECT profile, id, name, email, phone_number, address, license_number, rating, t AS valid_from,
+       lead(t) OVER (PARTITION BY profile, id ORDER BY t) AS valid_to
+FROM v
+"""
+
 DRIVER_RIDE_SESSIONS_SQL = f"""
 WITH d AS ({RIDES_SQL}),
 g AS (

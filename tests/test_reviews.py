@@ -25,6 +25,7 @@ CASES = [
     (R.stored_review_join, R.STORED_REVIEW_JOIN_SQL, False),
     (R.review_rating_report, R.REVIEW_RATING_REPORT_SQL, False),
     (Q.validate_businesses, Q.VALIDATE_BUSINESSES_SQL, False),
+    (Q.review_site_quality_gate, Q.REVIEW_SITE_QUALITY_GATE_SQL, False),
     (Q.validate_reviews_table, Q.VALIDATE_REVIEWS_SQL, False),
     (Q.validate_reviewers, Q.VALIDATE_REVIEWERS_SQL, False),
     (Q.duplicate_review_ids, Q.DUPLICATE_REVIEW_IDS_SQL, False),

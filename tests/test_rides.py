@@ -24,6 +24,7 @@ CASES = [
     (R.fraud_alert_streams, R.FRAUD_ALERT_STREAMS_SQL),
     (R.ride_message_publish, R.RIDE_MESSAGE_PUBLISH_SQL),
     (R.enriched_rides, R.ENRICHED_RIDES_SQL),
+    (R.profile_history, R.PROFILE_HISTORY_SQL),
     (R.ride_topic_landing, R.RIDE_TOPIC_LANDING_SQL),
     (R.customer_topic_landing, R.CUSTOMER_TOPIC_LANDING_SQL),
     (R.driver_topic_landing, R.DRIVER_TOPIC_LANDING_SQL),
