@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.columns import numbered
 from tessera.llm.encoding import encode, read_tokenizer
 from tessera.llm.languages import fit, identify
 from tessera.llm.lines import drop_shared_lines
@@ -19,12 +20,13 @@ from tessera.session import scratch_path
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in one of the languages that the labelled ones are in; texts without a letter go too."""
-    return identify(docs, fit(docs)).filter("accepted").select(*docs.columns)
+    rows = numbered(docs, doc_id="doc_id", text="text")
+    return identify(rows, fit(docs)).filter("accepted").select(*rows.columns).toDF(*docs.columns)
 
 
 def unshared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without the lines that many of them share; their character counts follow the text."""
-    return drop_shared_lines(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    return drop_shared_lines(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,11 +34,12 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
     Rows are told apart by id and text: a document delivered twice is taken once, and two texts under one id are two documents.
     """
-    keyed = docs.withColumn("_row", F.xxhash64(F.col("doc_id").isNull(), "doc_id", "text"))
+    rows = numbered(docs, doc_id="doc_id", text="text")
+    keyed = rows.withColumn("_row", F.xxhash64(F.col("doc_id").isNull(), "doc_id", "text"))
     classes = near_duplicates(keyed, "_row").distinct()
     ids = keyed.select(F.col("_row").alias("doc_id"), F.struct(F.col("doc_id").isNull(), "doc_id", "_row").alias("rank")).distinct()
     leaders = classes.join(ids, "doc_id").groupBy("class_id").agg(F.min("rank")["_row"].alias("_row")).select("_row")
-    return keyed.join(leaders.hint("merge"), "_row", "left_semi").dropDuplicates(["_row"]).select(*docs.columns)
+    return keyed.join(leaders.hint("merge"), "_row", "left_semi").dropDuplicates(["_row"]).select(*rows.columns).toDF(*docs.columns)
 
 
 def weighted_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,10 +47,11 @@ def weighted_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
     Rows are told apart by all that the mix looks at, so rows without an id, or with a shared one, are drawn one by one.
     """
-    keyed = docs.withColumn("_row", F.xxhash64(F.col("doc_id").isNull(), "doc_id", F.col("source").isNull(), "source", "text"))
+    rows = numbered(docs, doc_id="doc_id", text="text", source="source")
+    keyed = rows.withColumn("_row", F.xxhash64(F.col("doc_id").isNull(), "doc_id", F.col("source").isNull(), "source", "text"))
     copies = pareto_mix(keyed, "_row").filter("copies > 0").select(F.col("doc_id").alias("_row"), F.col("copies").alias("_copies")).distinct()
     taken = keyed.join(copies.hint("merge"), "_row")
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns)
+    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*rows.columns).toDF(*docs.columns)
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

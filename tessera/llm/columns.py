@@ -33,6 +33,15 @@ def with_columns(df: DataFrame, inputs: Sequence[str], compute: Callable[[], Com
     return df.select(*dict.fromkeys([*kept, *inputs])).mapInArrow(run, schema)
 
 
+def numbered(df: DataFrame, **used: str) -> DataFrame:
+    """``df`` with the ``used`` columns under the names given and all others named by their place.
+
+    Columns that are added afterwards then clash with none, whatever the caller's are called; ``toDF`` gives the names back.
+    """
+    names = {column: name for name, column in used.items()}
+    return df.toDF(*[names.get(c, f"column{i}") for i, c in enumerate(df.columns)])
+
+
 def utf8(texts: pa.Array) -> list[bytes]:
     """The UTF-8 bytes of each text; null counts as empty."""
     return [t or b"" for t in texts.cast(pa.binary()).to_pylist()]

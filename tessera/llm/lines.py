@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StringType
 
-from tessera.llm.columns import identified, same_document, with_columns
+from tessera.llm.columns import identified, numbered, same_document, with_columns
 from tessera.session import scratch_path
 
 MIN_CHARS = 40
@@ -188,9 +188,10 @@ def drop_shared_lines(df: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     Documents without a shared line keep their text as it is, null included.
     """
-    keyed = df.withColumn("_text_key", F.xxhash64(text_col))
-    maps = shared_line_bitmaps(df, id_col, text_col, **limits).toDF("_doc", "_key", "_keep")
-    joined = keyed.join(maps.hint("merge"), (keyed[id_col] == maps["_doc"]) & (keyed["_text_key"] == maps["_key"]), "left")
+    rows = numbered(df, doc_id=id_col, text=text_col)
+    keyed = rows.withColumn("text_key", F.xxhash64("text"))
+    maps = shared_line_bitmaps(df, id_col, text_col, **limits).toDF("in_doc", "in_text", "keep")
+    joined = keyed.join(maps.hint("merge"), (keyed["doc_id"] == maps["in_doc"]) & (keyed["text_key"] == maps["in_text"]), "left")
 
     def start():
         def step(texts: pa.Array, maps: pa.Array) -> list[pa.Array]:
@@ -199,7 +200,7 @@ def drop_shared_lines(df: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
         return step
 
-    return with_columns(joined, [text_col, "_keep"], start, {text_col: StringType()}, df.columns).select(*df.columns)
+    return with_columns(joined, ["text", "keep"], start, {"text": StringType()}, rows.columns).select(*rows.columns).toDF(*df.columns)
 
 
 def line_dedup_digests(spark: SparkSession, root: str) -> DataFrame:

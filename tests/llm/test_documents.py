@@ -119,6 +119,16 @@ def test_shared_lines_stay_in_the_greatest_document_only(docs, rows, no_docs):
     assert lines.drop_shared_lines(no_docs).count() == 0
 
 
+def test_lines_go_from_tables_with_columns_of_any_name(docs):
+    # Made-up columns, named like those that the operator adds on its way.
+    names = ["text_key", "keep", "in_doc", "in_text", "column0", "a.b"]
+    wide = docs.select(*docs.columns[2:], *[docs["doc_id"].alias(n) for n in names], docs["doc_id"].alias("id"), docs["text"].alias("body"))
+    kept = lines.drop_shared_lines(wide, "id", "body")
+    assert kept.columns == wide.columns
+    plain = collections.Counter((r.doc_id, r.text) for r in lines.drop_shared_lines(docs).collect())
+    assert plain == collections.Counter((r.id, r.body) for r in kept.collect() if all(r[n] == r.id for n in names))
+
+
 def test_a_line_in_most_documents_spreads_over_tasks(spark):
     # Made-up table: one line is in every document, so its rows fill several ranges.
     line = "the very same line of text, found in each and every document"

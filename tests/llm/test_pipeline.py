@@ -41,3 +41,23 @@ def test_documents_without_an_id_of_their_own_are_mixed_one_by_one(spark):
     docs = spark.createDataFrame([(None if i < 200 else i // 2, t, "s") for i, t in enumerate(texts)], "doc_id long, text string, source string")
     taken = corpus_pipeline.weighted_mix(spark, docs, "")
     assert abs(taken.count() - 600) <= 3 and taken.select("text").distinct().count() == 400
+
+
+def test_other_columns_keep_their_values_whatever_their_names(spark, odd):
+    docs = spark.read.parquet(f"{odd}/documents.parquet")
+    # Made-up columns, named like those that the stages add on their way, and a text of over a megabyte.
+    names = ["_row", "_copies", "_copy", "accepted", "score", "text_key", "keep", "class_id", "column0", "a.b"]
+    long_text = F.expr("repeat(text || '\\n', cast(1200000 / length(text) as int))")
+    one = docs.filter("lang = 'en' and length(text) > 500").limit(1).withColumn("text", long_text).withColumn("doc_id", F.lit(-5).cast(docs.schema["doc_id"].dataType))
+    kept = docs.unionByName(one)
+    kept = kept.select("*", *[F.coalesce(F.col("doc_id").cast("string"), F.lit("none")).alias(n) for n in names]).checkpoint()
+    columns = kept.columns
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, kept, odd).checkpoint()
+        same = " and ".join(f"`{n}` = coalesce(string(doc_id), 'none')" for n in names)
+        assert kept.columns == columns and kept.filter(same).count() == kept.count() > 0, name
+        if name == "source mixing":  # it may leave out any document
+            break
+        long = kept.filter("doc_id = -5 and length(text) > 1000000").checkpoint()
+        assert long.count() == 1, name
+    assert corpus_pipeline.token_ids(spark, long, odd).filter("size(ids) > 100000").count() == 1
