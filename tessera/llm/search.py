@@ -1,9 +1,9 @@
 """Exact search for the vectors with the highest inner products.
 
 Vectors are packed into blocks, and every block of queries meets every block of candidates in a
-matrix product. Scores are not kept. Each pass counts them in histograms, from which the position
-of every query's k-th best score is narrowed until it is exact; a last pass returns the few pairs at or
-above it. Ties go to the smaller id.
+matrix product. A task holds a bounded number of query blocks with the best candidates found so far,
+and streams its share of the candidates past them, so its memory does not grow with the input. The
+best of all shares are ranked at the end. Ties go to the smaller id.
 """
 
 from __future__ import annotations
@@ -18,16 +18,20 @@ from pyspark.sql import functions as F
 from tessera.session import scratch_path
 
 BLOCK_ROWS = 2048
-BINS = 256
-BLOCKS_PER_CELL = 2
+HELD_BLOCKS = 16
 _BLOCK = "ids binary, dims int, most double, data binary"
 
 
+def _kind(most: float) -> str:
+    """The smallest type that holds a block's components."""
+    return "<i1" if most < 128 else "<i2" if most < 32768 else "<f8"
+
+
 def pack(vectors: DataFrame, scale: float = 64.0) -> DataFrame:
     """Blocks of ids and of components as ``floor(scale * x)``, from columns ``id`` and ``vector``.
 
     Rows without an id, and vectors that are null, empty or have a null or non-finite component, are left out.
-    A block holds vectors of one length, as only these have an inner product.
+    A block holds vectors of one length, as only these have an inner product, by ascending id.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -41,11 +45,12 @@ def pack(vectors: DataFrame, scale: float = 64.0) -> DataFrame:
             made = []
             for dims in np.unique(lengths[good]) if good.any() else []:
                 own = np.flatnonzero(good & (lengths == dims))
+                own = own[np.argsort(ids[own], kind="stable")]
                 for i in range(0, len(own), BLOCK_ROWS):
                     part = own[i:i + BLOCK_ROWS]
                     data = np.floor(np.stack([rows[j] for j in part]) * scale)
                     most = float(np.abs(data).max())
-                    made.append((ids[part].astype("<i8").tobytes(), int(dims), most, data.astype("<i2" if most < 32768 else "<f8").tobytes()))
+                    made.append((ids[part].astype("<i8").tobytes(), int(dims), most, data.astype(_kind(most)).tobytes()))
             yield pa.RecordBatch.from_arrays([pa.array([m[k] for m in made], t) for k, t in enumerate((pa.binary(), pa.int32(), pa.float64(), pa.binary()))],
                                              names=["ids", "dims", "most", "data"])
 
@@ -53,77 +58,74 @@ def pack(vectors: DataFrame, scale: float = 64.0) -> DataFrame:
 
 
 def _matrix(dims: int, most: float, data: bytes, small: bool) -> np.ndarray:
-    return np.frombuffer(data, "<i2" if most < 32768 else "<f8").reshape(-1, dims).astype(np.float32 if small else np.float64)
-
-
-def _scored(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, dict]]:
-    """Query ids, candidate ids and exact scores of each pair of blocks; a query's own row is among the candidates."""
-    for row in batch.to_pylist():
-        small = row["dims"] * row["most"] * row["q_most"] < 1 << 24  # so far single precision is exact
-        a, b = (_matrix(row[p + "dims"], row[p + "most"], row[p + "data"], small) for p in ("q_", ""))
-        queries, ids = np.frombuffer(row["q_ids"], "<i8"), np.frombuffer(row["ids"], "<i8")
-        row["q_own"] = np.einsum("ij,ij->i", a.astype(np.float64), a).astype(np.int64)
-        yield queries, ids, (a @ b.T).astype(np.int64), row
-
-
-def _histograms(k: int):
-    """Number of scores in each bin of a query's range; only bins that can hold one of the ``k`` best."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for queries, _, scores, row in _scored(batch):
-                low, width = (np.frombuffer(row[c], "<i8") for c in ("low", "width"))
-                bins = np.where(scores >= low[:, None], np.minimum((scores - low[:, None]) // width[:, None], BINS), -1)
-                flat = bins + np.arange(len(queries))[:, None] * (BINS + 1)
-                counts = np.bincount(flat[bins >= 0], minlength=len(queries) * (BINS + 1)).reshape(-1, BINS + 1)
-                above = counts[:, ::-1].cumsum(1)[:, ::-1] - counts
-                at, which = np.nonzero((counts > 0) & (above < k))
-                yield pa.RecordBatch.from_arrays([pa.array(queries[at]), pa.array(which, pa.int32()), pa.array(counts[at, which], pa.int64())],
-                                                 names=["query_id", "bin", "found"])
-
-    return run
+    return np.frombuffer(data, _kind(most)).reshape(-1, dims).astype(np.float32 if small else np.float64)
+
+
+def _leading(scores: np.ndarray, limit: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Row and column of scores above each row's limit: the ``k`` highest of a row at most, of equal ones the first."""
+    good = scores > limit.astype(scores.dtype)[:, None]
+    many = np.flatnonzero(np.count_nonzero(good, axis=1) > k)
+    if len(many):
+        some = scores[many]
+        least = np.partition(some, -k, axis=1)[:, -k, None]
+        above, tied = some > least, some == least
+        good[many] = above | (tied & (tied.cumsum(1) <= k - above.sum(1, keepdims=True)))
+    return np.nonzero(good)
+
+
+class Best:
+    """The ``k`` best candidates so far of each query of a block."""
+
+    def __init__(self, queries: np.ndarray, own: np.ndarray, k: int):
+        self.queries, self.own, self.k = queries, own, k
+        self.scores = np.full((len(queries), k), -np.inf)
+        self.ids = np.full((len(queries), k), np.iinfo(np.int64).max)
+
+    def add(self, ids: np.ndarray, scores: np.ndarray) -> None:
+        """Take in a block of candidates by ascending id; scores are whole numbers."""
+        ties = ids[0] < self.ids[:, -1]  # only then can a score equal to the last one count
+        at, which = _leading(scores, self.scores[:, -1] - ties, self.k)
+        if not len(at):
+            return
+        rows, row, counts = np.unique(at, return_inverse=True, return_counts=True)
+        place = self.k + np.arange(len(at)) - np.repeat(np.cumsum(counts) - counts, counts)
+        more = ((0, 0), (0, int(counts.max())))
+        all_scores = np.pad(self.scores[rows], more, constant_values=-np.inf)
+        all_ids = np.pad(self.ids[rows], more, constant_values=np.iinfo(np.int64).max)
+        all_scores[row, place], all_ids[row, place] = scores[at, which], ids[which]
+        order = np.lexsort((all_ids, -all_scores), axis=1)[:, :self.k]
+        self.scores[rows], self.ids[rows] = (np.take_along_axis(x, order, 1) for x in (all_scores, all_ids))
+
+    def rows(self) -> pa.RecordBatch:
+        """The candidates found, and whether each is the query's own row."""
+        at, which = np.nonzero(np.isfinite(self.scores))
+        queries, ids, scores = self.queries[at], self.ids[at, which], self.scores[at, which].astype(np.int64)
+        own = (queries == ids) & (scores == self.own[at])
+        return pa.RecordBatch.from_arrays([pa.array(x) for x in (queries, ids, scores, own)], names=["query_id", "vec_id", "score", "own"])
 
 
 def _best(k: int):
-    """Pairs at or above the k-th best score; of equal scores in a block, the ``k`` smallest ids."""
+    """The ``k`` best candidates of each query among the pairs of blocks of a task."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = {}
         for batch in batches:
-            for queries, ids, scores, row in _scored(batch):
-                order = np.argsort(ids, kind="stable")
-                ids, scores = ids[order], scores[:, order]
-                limit = np.frombuffer(row["low"], "<i8")[:, None]
-                tied = scores == limit
-                good = (scores > limit) | (tied & (tied.cumsum(1) <= k))
-                at, which = np.nonzero(good)
-                own = (queries[at] == ids[which]) & (scores[at, which] == row["q_own"][at])
-                yield pa.RecordBatch.from_arrays([pa.array(queries[at]), pa.array(ids[which]), pa.array(scores[at, which]), pa.array(own)],
-                                                 names=["query_id", "vec_id", "score", "own"])
+            for i in range(batch.num_rows):
+                row = batch.slice(i, 1).to_pylist()[0]
+                if row["dims"] != row["q_dims"]:
+                    continue
+                small = row["dims"] * row["most"] * row["q_most"] < 1 << 24  # so far single precision is exact
+                a, b = (_matrix(row[p + "dims"], row[p + "most"], row[p + "data"], small) for p in ("q_", ""))
+                if row["block"] not in held:
+                    own = np.einsum("ij,ij->i", a, a, dtype=np.float64).astype(np.int64)
+                    held[row["block"]] = Best(np.frombuffer(row["q_ids"], "<i8"), own, k)
+                held[row["block"]].add(np.frombuffer(row["ids"], "<i8"), a @ b.T)
+        for best in held.values():
+            yield best.rows()
 
     return run
 
 
-def _with_ranges(queries: DataFrame, ranges: DataFrame) -> DataFrame:
-    """Query blocks with the lower end and bin width of each query's range, in the order of its ids."""
-
-    columns = queries.columns
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lows, widths = [], []
-            for row in batch.to_pylist():
-                known = {r["query_id"]: (r["low"], r["width"]) for r in row["ranges"]}
-                low, width = zip(*(known[i] for i in np.frombuffer(row["q_ids"], "<i8").tolist()))
-                lows.append(np.array(low, "<i8").tobytes())
-                widths.append(np.array(width, "<i8").tobytes())
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in columns), pa.array(lows, pa.binary()), pa.array(widths, pa.binary())],
-                                             names=[*columns, "low", "width"])
-
-    grouped = ranges.groupBy("block").agg(F.collect_list(F.struct("query_id", "low", "width")).alias("ranges"))
-    schema = "block long, q_ids binary, q_dims int, q_most double, q_data binary, low binary, width binary"
-    return queries.join(grouped, "block").select(*columns, "ranges").mapInArrow(run, schema)
-
-
 def top_k(vectors: DataFrame, is_query: Column, k: int, id_col: str = "vec_id", vector_col: str = "embedding",
           scale: float = 64.0) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and ``score`` of the ``k`` best candidates of each query.
@@ -140,43 +142,14 @@ def top_k(vectors: DataFrame, is_query: Column, k: int, id_col: str = "vec_id",
     queries = spark.read.schema(_BLOCK + ", block long").parquet(f"{path}/asked").select(
         "block", *(F.col(c).alias(f"q_{c}") for c in ("ids", "dims", "most", "data")))
 
-    size = candidates.agg(F.max("most"), F.max("dims"), F.count("*")).first()
-    reach = int((size[0] or 0) ** 2 * (size[1] or 0)) + 1
-    groups, q_groups = (max(1, -(-n // BLOCKS_PER_CELL)) for n in (size[2], queries.count()))
-    cells = min(groups * q_groups, max(int(spark.conf.get("spark.sql.shuffle.partitions")), 3 * spark.sparkContext.defaultParallelism))
-
-    def each(ranges: DataFrame) -> DataFrame:
-        """Pairs of blocks, dealt over tasks by both blocks: each group of queries meets each group of candidates in one cell."""
-        def every(n: int) -> Column:
-            return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-
-        asked = _with_ranges(queries, ranges).withColumn("q_group", F.pmod(F.xxhash64("q_ids"), F.lit(q_groups)).cast("int")).withColumn("group", every(groups))
-        held = candidates.withColumn("group", F.pmod(F.xxhash64("ids"), F.lit(groups)).cast("int")).withColumn("q_group", every(q_groups))
-        keys = ["group", "q_group"]
-        return held.repartition(cells, *keys).join(asked.repartition(cells, *keys), keys).filter("dims = q_dims").drop(*keys)
-
-    def ids_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                ids = np.frombuffer(row["q_ids"], "<i8")
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(ids), row["block"])), pa.array(ids)], names=["block", "query_id"])
-
-    width = -(-2 * reach // BINS)
-    ranges = (queries.select("block", "q_ids").mapInArrow(ids_of, "block long, query_id long")
-              .select("block", "query_id", F.lit(-reach).cast("long").alias("low"), F.lit(width).cast("long").alias("width")))
-    while True:
-        counts = each(ranges).mapInArrow(_histograms(k + 1), "query_id long, bin int, found long").groupBy("query_id", "bin").agg(F.sum("found").alias("found"))
-        above = F.sum("found").over(Window.partitionBy("query_id").orderBy(F.desc("bin")))
-        reached = counts.withColumn("above", above).filter(F.col("above") > k).groupBy("query_id").agg(F.max("bin").alias("bin"))
-        finer = max(1, -(-width // BINS))
-        ranges = (ranges.join(reached, "query_id", "left").select(
-            "block", "query_id", (F.col("low") + F.coalesce("bin", F.lit(0)) * F.col("width")).alias("low"),
-            F.lit(finer).cast("long").alias("width")).checkpoint())
-        if width == 1:
-            break
-        width = finer
+    # Each part of the queries meets each part of the candidates in one task; neither side is copied for it.
+    blocks, q_blocks = candidates.count(), queries.count()
+    q_parts = max(1, -(-q_blocks // HELD_BLOCKS))
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 3 * spark.sparkContext.defaultParallelism)
+    parts = max(1, min(blocks, -(-tasks // q_parts)))
+    pairs = candidates.repartition(parts).crossJoin(queries.repartition(q_parts).hint("shuffle_replicate_nl"))
     # One more than asked for, as the query's own row may be among them; exactly that row is taken out.
-    found = each(ranges).mapInArrow(_best(k + 1), "query_id long, vec_id long, score long, own boolean")
+    found = pairs.mapInArrow(_best(k + 1), "query_id long, vec_id long, score long, own boolean")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id", F.desc("own")))
     best = found.withColumn("rank", rank).filter(F.col("rank") <= k + 1)
     own = F.min(F.when(F.col("own"), F.col("rank"))).over(Window.partitionBy("query_id"))

@@ -352,6 +352,14 @@ def test_best_vectors_equal_full_scoring(spark):
     assert search.top_k(frame.filter("vec_id < 0"), frame.vec_id % 20 == 0, 7).count() == 0
 
 
+def test_vectors_are_never_broadcast(spark, capsys):
+    # Made-up vectors. Copies of their blocks, sent to every machine at once, would grow with the square of the table.
+    frame = spark.createDataFrame([(i, [i / 7, 1.0]) for i in range(100)], "vec_id long, embedding array<double>")
+    search.top_k(frame, frame.vec_id % 20 == 0, 7).explain()
+    plan = capsys.readouterr().out
+    assert "Physical Plan" in plan and "Broadcast" not in plan
+
+
 def test_token_counts_stitch_blocks_and_files(spark):
     # Made-up stream of ids, cut into files in the middle of documents; 9 ends a document.
     rng = random.Random(8)
