@@ -370,5 +370,5 @@ def near_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
 
 def document_classes(spark: SparkSession, root: str) -> DataFrame:
-    """Class of near duplicates of every document."""
-    return near_duplicates(spark.read.parquet(f"{root}/documents.parquet"))
+    """Class of near duplicates of every document; no link is missed in large families."""
+    return near_duplicates(spark.read.parquet(f"{root}/documents.parquet"), exact=True)

@@ -194,6 +194,18 @@ def test_pairs_in_a_large_family_are_found(spark):
     assert len(set(class_of.values())) == 1460
 
 
+def test_document_classes_hold_pairs_with_many_nearer_looking_neighbours(spark, tmp_path):
+    # Made-up documents: 600 on one template, just under the limit alike, and among them 40 pairs just above it.
+    template = prose(9, 200, 10**6)
+    texts = [f"{template} {prose(1000 + i, 26, 10**6)}" for i in range(600)]
+    for i in range(40):
+        texts[500 + i] = f"{texts[i].rsplit(' ', 15)[0]} {prose(9000 + i, 15, 10**6)}"
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    class_of = dict(map(tuple, similar.document_classes(spark, str(tmp_path)).collect()))
+    assert [class_of[500 + i] for i in range(40)] == list(range(40))
+    assert len(set(class_of.values())) == 560
+
+
 def test_classes_equal_comparing_all_pairs(spark):
     # Made-up families of 1 to 60 texts, each text with 0 to 12 of its 200 words changed.
     rng, texts = random.Random(12), []
