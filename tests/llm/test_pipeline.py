@@ -35,6 +35,18 @@ def test_one_document_of_each_group_stays(spark):
     assert sorted(kept, key=lambda r: r.text) == [(1, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3])]
 
 
+def test_pairs_in_a_family_of_like_documents_are_thinned(spark):
+    # Made-up documents: 600 on one template, just under the limit alike, and among them 40 pairs just above it.
+    def words(name, n):
+        return " ".join(f"{name}x{j}" for j in range(n))
+
+    texts = [f"{words('t', 200)} {words(f'a{i}', 26)}" for i in range(560)]
+    texts += [f"{words('t', 200)} {words(f'a{i}', 11)} {words(f'b{i}', 15)}" for i in range(40)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    kept = corpus_pipeline.distinct_documents(spark, docs, "").select("doc_id").collect()
+    assert sorted(r.doc_id for r in kept) == list(range(560))
+
+
 def test_documents_without_an_id_of_their_own_are_mixed_one_by_one(spark):
     # Made-up documents of one source: half without an id, half with two texts under each id. All are taken 1.5 times on average.
     texts = [" ".join(f"w{i}x{j}" for j in range(20)) for i in range(400)]
