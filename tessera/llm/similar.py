@@ -9,10 +9,9 @@ documents form classes.
 
 Where a link fails, its documents may be similar to others of their buckets. They meet the nearest ones of other classes
 once more. So a few links can be missed in large families of texts that are barely alike. An exact search
-finds these too: all pairs of different classes are verified where they are few for a bucket's size. Otherwise all
-documents are compared with the lightest: two similar documents that are not both similar to it share a shingle that it
-lacks, so they meet again in a bucket of that shingle. This goes on until every bucket has few such pairs, so its cost
-follows the texts, not only their number.
+finds these too: after the first links, all pairs of a bucket that are in different classes are compared by their samples,
+and all that look alike on their full weights. Large buckets are dealt in blocks, each pair of blocks to a task of its own,
+where each text is split into shingles once for all its pairs.
 """
 
 from __future__ import annotations
@@ -37,8 +36,9 @@ CELLS = 1 << 17
 RARE = 0.005
 DAMPING = 0.2
 CHUNK = 2048
-FEW = 32
 NEAREST = 4
+BLOCK_ROWS = 1024
+BLOCK_SHINGLES = 1 << 21
 _TABLE = 1 << 15
 
 
@@ -169,15 +169,71 @@ def _nearest_others(ids: np.ndarray, signs: np.ndarray, least: float) -> Iterato
                 yield int(min(ids[k], ids[other])), int(max(ids[k], ids[other]))
 
 
-def _between_classes(ids: np.ndarray, signs: np.ndarray, least: float) -> Iterator[tuple[int, int]]:
-    """All pairs of different classes whose share of equal samples is at least ``least``; a class follows each signature."""
-    samples, classes = signs[:, :-8], np.ascontiguousarray(signs[:, -8:]).view(np.int64)[:, 0]
-    names, own, sizes = np.unique(classes, return_inverse=True, return_counts=True)
-    main = own == sizes.argmax()
-    for k in np.flatnonzero(~main):
-        others = np.flatnonzero((own != own[k]) & (main | (np.arange(len(ids)) > k)))
-        for other in ids[others[(samples[others] == samples[k]).mean(1) >= least]]:
-            yield int(min(ids[k], other)), int(max(ids[k], other))
+def _runs(parts: Iterator[tuple[np.ndarray, ...]]) -> Iterator[tuple[np.ndarray, ...]]:
+    """The columns of each run of rows that are equal in the first column, whatever parts they come in."""
+    held = None
+    for part in parts:
+        if held is not None:
+            part = tuple(np.concatenate(c) for c in zip(held, part))
+        if len(part[0]):
+            cuts = [0, *(np.flatnonzero(part[0][1:] != part[0][:-1]) + 1)]
+            for i, j in zip(cuts, cuts[1:]):
+                yield tuple(c[i:j] for c in part)
+            held = tuple(c[cuts[-1]:] for c in part)
+    if held is not None:
+        yield held
+
+
+def _alike(least: float):
+    """For each cell, its nodes with a pair of different classes whose share of equal samples is at least ``least``.
+
+    ``partners`` has a bit for each of these nodes, in order, that is such a partner and comes later. A pair that
+    shares several buckets counts in the first. Rows of side 0 meet all others, those of sides -1 and 1 each other.
+    """
+
+    def columns(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
+        for batch in batches:
+            if batch.num_rows:
+                wide = (np.frombuffer(b"".join(batch.column("signature").to_pylist()), np.uint8), batch.column("bands").flatten().to_numpy())
+                yield (*(batch.column(c).to_numpy() for c in ("cell", "node", "class", "band", "side")), *(w.reshape(batch.num_rows, -1) for w in wide))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for cell, nodes, classes, band, side, signatures, bands in _runs(columns(batches)):
+            samples = np.ascontiguousarray(signatures.T)
+            enough = np.ceil(least * len(samples) - 1e-9)
+            pairs = np.zeros((len(nodes), len(nodes)), bool)
+            for k in range(len(nodes) - 1):
+                later = slice(k + 1, None)
+                near = (samples[:, later] == samples[:, k, None]).sum(0, dtype=np.int16) >= enough
+                near &= (classes[later] != classes[k]) & ((side[k] == 0) | (side[later] != side[k]))
+                at = np.flatnonzero(near) + k + 1
+                pairs[k, at[(bands[at] == bands[k]).argmax(1) == band[k]]] = True
+            some = np.flatnonzero(pairs.any(0) | pairs.any(1))
+            if len(some):
+                bits = np.packbits(pairs[np.ix_(some, some)], axis=1)
+                yield pa.RecordBatch.from_arrays([pa.array(cell[some]), pa.array(nodes[some]), pa.array([b.tobytes() for b in bits], pa.binary())],
+                                                 names=["cell", "node", "partners"])
+
+    return run
+
+
+def similar_partners(partners: np.ndarray, texts: np.ndarray, similarity: float) -> Iterator[tuple[int, np.ndarray]]:
+    """Each text's place and those of its partners that are similar to it; texts are shingles with their weights."""
+    lengths = np.array([len(shingles) for shingles, _ in texts])
+    starts = np.cumsum(lengths) - lengths
+    names, at = np.unique(np.concatenate([shingles for shingles, _ in texts]), return_inverse=True)
+    weights = np.concatenate([w for _, w in texts])
+    totals, own = np.add.reduceat(weights, starts), np.zeros(len(names))
+    for k, bits in enumerate(partners):
+        others = np.flatnonzero(np.unpackbits(np.frombuffer(bits, np.uint8)))
+        if len(others):
+            mine = slice(starts[k], starts[k] + lengths[k])
+            own[at[mine]] = weights[mine]
+            first = np.cumsum(lengths[others]) - lengths[others]
+            theirs = np.arange(lengths[others].sum()) + np.repeat(starts[others] - first, lengths[others])
+            shared = np.add.reduceat(np.minimum(own[at[theirs]], weights[theirs]), first)
+            own[at[mine]] = 0
+            yield k, others[shared >= similarity * np.maximum(1e-9, totals[k] + totals[others] - shared)]
 
 
 def _bucket_links(least: float, linked=_forest, chunk: float = CHUNK):
@@ -212,27 +268,6 @@ def weighted_jaccard(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.n
     return shared / max(1e-9, a[1].sum(dtype=np.float64) + b[1].sum(dtype=np.float64) - shared)
 
 
-def elements(shingles: np.ndarray, counts: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A text as a plain set: one element for each occurrence of a shingle, and the elements' weights."""
-    at = np.repeat(np.arange(len(shingles)), counts)
-    nth = np.arange(len(at)) - np.repeat(np.cumsum(counts) - counts, counts)
-    return mix(shingles[at] + nth.astype(np.uint64) * np.uint64(0xD1342543DE82EF95)), weights[at].astype(np.float64)
-
-
-def telling_elements(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray], similarity: float) -> tuple[bool, np.ndarray]:
-    """Whether ``a`` is similar to ``b``, and elements of ``a`` outside ``b`` to find others like ``a`` by.
-
-    Let ``c`` be similar to ``a`` and no lighter than ``b``. What ``a`` and ``c`` share outside ``b`` weighs at least
-    ``need``, so the first shared element, rare ones first, has that weight from it to the end and is returned for both.
-    """
-    inside = np.isin(a[0], b[0])
-    need = similarity / (1 + similarity) * (a[1].sum() + b[1].sum()) - a[1][inside].sum()
-    ids, weights = a[0][~inside], a[1][~inside]
-    order = np.lexsort((ids, -weights))
-    rest = np.cumsum(weights[order][::-1])[::-1]
-    return need <= 0, ids[order][rest >= need - 1e-6 * (1 + a[1].sum())]
-
-
 def near_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = SIMILARITY, exact: bool = False) -> DataFrame:
     """``doc_id`` and ``class_id``, the least id of its class of near duplicates, for every row.
 
@@ -297,20 +332,47 @@ def near_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text
             good = pa.array([weighted_jaccard(a, b) >= similarity for a, b in zip(*sides)], pa.bool_())
             yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), good], names=["a", "b", "good"])
 
-    def tell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def agree(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weigh = rarity.value
-        for batch in batches:
-            sides = []
-            for column in ("text_a", "text_b"):
-                sides.append([elements(s, n, weigh(s)) for _, _, (s, n) in shingled(utf8(batch.column(column)))])
-            told = [telling_elements(a, b, similarity) for a, b in zip(*sides)]
-            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array([t[0] for t in told], pa.bool_()),
-                                              pa.array([t[1].view(np.int64) for t in told], pa.list_(pa.int64()))], names=["a", "b", "good", "told"])
+
+        def columns() -> Iterator[tuple[np.ndarray, ...]]:
+            for batch in batches:
+                texts = np.empty(batch.num_rows, object)
+                for k, _, (shingles, counts) in shingled(utf8(batch.column("text"))):
+                    texts[k] = shingles, weigh(shingles) * counts
+                yield batch.column("cell").to_numpy(), batch.column("node").to_numpy(), batch.column("partners").to_numpy(zero_copy_only=False), texts
+
+        for _, nodes, partners, texts in _runs(columns()):
+            for k, others in similar_partners(partners, texts, similarity):
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(others), nodes[k])), pa.array(nodes[others])], names=["a", "b"])
 
     texts_of(links, "compared").mapInArrow(verify, "a long, b long, good boolean").write.parquet(f"{path}/verified/0")
     verified = spark.read.parquet(f"{path}/verified/0")
     classes = connected_components(verified.filter("good").select("a", "b"))
 
+    def named(found: DataFrame) -> DataFrame:
+        """Every row with the class of its text, given all links."""
+        classes = connected_components(found)
+        known = leaders.join(classes, "node", "left").select("content", F.coalesce("component", "node").alias("class_id"))
+        rows = digests.filter("text_key is not null").select("doc_id", "content").join(known, "content", "left")
+        return rows.select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
+
+    if exact:
+        labelled = samples.join(classes, "node", "left").withColumn("class", F.coalesce("component", "node"))
+        places = labelled.select("node", "class", "weight", F.posexplode("bands").alias("band", "bucket"))
+        blocks = F.ceil(F.greatest(F.count("*") / BLOCK_ROWS, F.sum("weight") / BLOCK_SHINGLES))
+        several = places.groupBy("bucket").agg((F.min("class") != F.max("class")).alias("several"), blocks.alias("blocks")).filter("several")
+        dealt = places.join(several, "bucket").withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
+        dealt = dealt.withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)")))
+        dealt = dealt.select("node", "class", "band", F.signum(F.col("block") - F.col("other")).cast("int").alias("side"),
+                             F.xxhash64("bucket", F.least("block", "other"), F.greatest("block", "other")).alias("cell"))
+        cells = dealt.join(samples.select("node", "signature", "bands"), "node").repartition("cell").sortWithinPartitions("cell", "node")
+        cells.mapInArrow(_alike(similarity - 0.2), "cell long, node long, partners binary").write.parquet(f"{path}/alike")
+        alike = spark.read.schema("cell long, node long, partners binary").parquet(f"{path}/alike")
+        texts = docs.select(F.col("doc_id").alias("node"), "text").join(alike.select("node").distinct().hint("merge"), "node", "left_semi").dropDuplicates(["node"])
+        met = alike.join(texts, "node").repartition("cell").sortWithinPartitions("cell", "node")
+        return named(verified.filter("good").select("a", "b").union(met.mapInArrow(agree, "a long, b long")))
+
     # A document whose link fails may have a better one: it meets the nearest of other classes once more.
     failed = verified.filter("not good").select(F.explode(F.array("a", "b")).alias("node")).distinct().withColumn("asked", F.lit(True))
     labelled = rows.join(classes, "node", "left").join(failed, "node", "left").withColumn("class", F.coalesce("component", "node"))
@@ -324,49 +386,7 @@ def near_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text
     texts_of(unseen, "compared-again").mapInArrow(verify, "a long, b long, good boolean").write.parquet(f"{path}/verified/others")
     verified = verified.union(spark.read.parquet(f"{path}/verified/others"))
 
-    def named(found: DataFrame) -> DataFrame:
-        """Every row with the class of its text, given all links."""
-        classes = connected_components(found)
-        known = leaders.join(classes, "node", "left").select("content", F.coalesce("component", "node").alias("class_id"))
-        rows = digests.filter("text_key is not null").select("doc_id", "content").join(known, "content", "left")
-        return rows.select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
-
-    if not exact:
-        return named(verified.filter("good").select("a", "b"))
-    classes = connected_components(verified.filter("good").select("a", "b"))
-
-    # Classes with a failed link to another class may have a better one; so may all documents of a large bucket.
-    ends = verified.filter("not good").select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    known = samples.select("node", "weight").join(classes, "node", "left").select("node", "weight", F.coalesce("component", "node").alias("class"))
-    doubtful = known.join(ends, "node").select("class").distinct().withColumn("doubtful", F.lit(True))
-    known.join(doubtful, "class", "left").select("node", "weight", "class", F.coalesce("doubtful", F.lit(False)).alias("doubtful")).write.parquet(f"{path}/known")
-    known = spark.read.parquet(f"{path}/known")
-    large = shared.filter(F.col("n") > CHUNK).select("bucket").withColumn("large", F.lit(True))
-    members = buckets.drop("band").join(shared.select("bucket"), "bucket").join(large, "bucket", "left").join(known, "node").filter("large or doubtful")
-    found, step = verified.filter("good").select("a", "b"), 0
-    while True:
-        step += 1
-        sizes = members.groupBy("bucket", "class").agg(F.count("*").cast("double").alias("n"), F.min(F.struct("weight", "node")).alias("least"))
-        sizes = sizes.groupBy("bucket").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("within"), F.min("least")["node"].alias("lightest"))
-        sizes = sizes.filter("n * n > within").select("bucket", "lightest", ((F.col("n") * F.col("n") - F.col("within")) <= 2 * FEW * F.col("n")).alias("few"))
-        members.select("bucket", "node", "class").join(sizes, "bucket").write.parquet(f"{path}/open/{step}")
-        still = spark.read.parquet(f"{path}/open/{step}")
-        few = still.filter("few").select("bucket", "node", "class").join(samples.select("node", "signature"), "node")
-        few = few.select("bucket", "node", F.concat("signature", F.unhex(F.lpad(F.hex("class"), 16, "0"))).alias("signature"))
-        few = few.repartition("bucket").sortWithinPartitions("bucket", "node").mapInArrow(_bucket_links(similarity - 0.2, _between_classes, np.inf), "a long, b long")
-        few.distinct().join(verified.select("a", "b"), ["a", "b"], "left_anti").write.parquet(f"{path}/pairs/{step}")
-        pairs = spark.read.parquet(f"{path}/pairs/{step}")
-        texts_of(pairs, f"paired/{step}").mapInArrow(verify, "a long, b long, good boolean").write.parquet(f"{path}/verified/{step}")
-        found = found.union(spark.read.parquet(f"{path}/verified/{step}").filter("good").select("a", "b"))
-        stars = still.filter(~F.col("few") & (F.col("node") != F.col("lightest"))).select(F.col("node").alias("a"), F.col("lightest").alias("b")).distinct()
-        if stars.isEmpty():
-            break
-        texts_of(stars, f"lightest/{step}").mapInArrow(tell, "a long, b long, good boolean, told array<long>").write.parquet(f"{path}/told/{step}")
-        told = spark.read.parquet(f"{path}/told/{step}")
-        found = found.union(told.filter("good").select("a", "b"))
-        members = told.select(F.col("a").alias("node"), F.explode("told").alias("element"), "b").select(F.xxhash64("b", "element").alias("bucket"), "node")
-        members = members.join(members.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1").select("bucket"), "bucket").join(known, "node")
-    return named(found)
+    return named(verified.filter("good").select("a", "b"))
 
 
 def document_classes(spark: SparkSession, root: str) -> DataFrame:

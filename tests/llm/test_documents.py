@@ -206,6 +206,24 @@ def test_document_classes_hold_pairs_with_many_nearer_looking_neighbours(spark,
     assert len(set(class_of.values())) == 560
 
 
+def test_a_family_with_scattered_changes_takes_few_jobs(spark, monkeypatch):
+    # Made-up documents: 380 copies of a text with five words changed anywhere, too many to be alike, and 20 copies of these with one more.
+    monkeypatch.setattr(similar, "BLOCK_ROWS", 64)
+    rng, template, texts = random.Random(5), prose(9, 200, 10**6).split(), []
+    for i in range(380):
+        words = list(template)
+        for j in range(5):
+            words[20 + 35 * j + rng.randrange(20)] = f"new{i}x{j}"
+        texts.append(" ".join(words))
+    texts += [f"{texts[i]} more{i}" for i in range(20)]
+    spark.sparkContext.setJobGroup("scattered", "near duplicates")
+    found = dict(similar.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), exact=True).collect())
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("scattered")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert [found[i] for i in range(400)] == [*range(380), *range(20)]
+    assert len(jobs) < 200
+
+
 def test_classes_equal_comparing_all_pairs(spark):
     # Made-up families of 1 to 60 texts, each text with 0 to 12 of its 200 words changed.
     rng, texts = random.Random(12), []
