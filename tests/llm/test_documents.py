@@ -221,7 +221,7 @@ def test_a_family_with_scattered_changes_takes_few_jobs(spark, monkeypatch):
     jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("scattered")
     spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
     assert [found[i] for i in range(400)] == [*range(380), *range(20)]
-    assert len(jobs) < 200
+    assert len(jobs) < 100
 
 
 def test_classes_equal_comparing_all_pairs(spark):

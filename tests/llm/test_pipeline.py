@@ -47,6 +47,24 @@ def test_pairs_in_a_family_of_like_documents_are_thinned(spark):
     assert sorted(r.doc_id for r in kept) == list(range(560))
 
 
+def test_thinning_a_family_with_scattered_changes_takes_few_jobs(spark):
+    # Made-up documents: copies of a text with five words changed anywhere, too many to be alike, and 20 copies of these with one more.
+    texts = []
+    for i in range(380):
+        words = [f"t{j}" for j in range(200)]
+        for j in range(5):
+            words[20 + 35 * j + i * (2 * j + 3) // (j + 1) % 20] = f"new{i}x{j}"
+        texts.append(" ".join(words))
+    texts += [f"{texts[i]} more{i}" for i in range(20)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    spark.sparkContext.setJobGroup("thinning", "near duplicates")
+    kept = corpus_pipeline.distinct_documents(spark, docs, "").collect()
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("thinning")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert sorted(r.doc_id for r in kept) == list(range(380))
+    assert len(jobs) < 100
+
+
 def test_documents_without_an_id_of_their_own_are_mixed_one_by_one(spark):
     # Made-up documents of one source: half without an id, half with two texts under each id. All are taken 1.5 times on average.
     texts = [" ".join(f"w{i}x{j}" for j in range(20)) for i in range(400)]
