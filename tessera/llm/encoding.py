@@ -76,6 +76,10 @@ class FragmentEncoder:
         self.between = between[0] if len(between) == 1 else None
         self.known: dict[bytes, bytes] = {b"": b""}
 
+    def __setstate__(self, state: dict):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self.__dict__.update(state)
+
     def encode_whole(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
@@ -140,9 +144,9 @@ def encode(df: DataFrame, tokenizer_json: str, text_col: str = "text", keep: Seq
     """
     from tessera.llm.columns import with_columns
 
-    def start():
-        encoder = FragmentEncoder(tokenizer_json)
+    encoder = FragmentEncoder(tokenizer_json)  # sent to the tasks ready for use: reading the vocabulary takes each more time and memory
 
+    def start():
         def step(texts: pa.Array) -> list[pa.Array]:
             rows = [np.frombuffer(ids, "<i4") for group in _groups(texts) for ids in encoder.encode(group)]
             return [pa.array(rows, pa.list_(pa.int32()))]

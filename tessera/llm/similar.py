@@ -211,8 +211,8 @@ def _alike(least: float):
             some = np.flatnonzero(pairs.any(0) | pairs.any(1))
             if len(some):
                 bits = np.packbits(pairs[np.ix_(some, some)], axis=1)
-                yield pa.RecordBatch.from_arrays([pa.array(cell[some]), pa.array(nodes[some]), pa.array([b.tobytes() for b in bits], pa.binary())],
-                                                 names=["cell", "node", "partners"])
+                yield pa.RecordBatch.from_arrays([pa.array(cell[some]), pa.array(nodes[some]), pa.array(classes[some]), pa.array([b.tobytes() for b in bits], pa.binary())],
+                                                 names=["cell", "node", "class", "partners"])
 
     return run
 
@@ -340,19 +340,19 @@ def near_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text
                 texts = np.empty(batch.num_rows, object)
                 for k, _, (shingles, counts) in shingled(utf8(batch.column("text"))):
                     texts[k] = shingles, weigh(shingles) * counts
-                yield batch.column("cell").to_numpy(), batch.column("node").to_numpy(), batch.column("partners").to_numpy(zero_copy_only=False), texts
+                yield batch.column("cell").to_numpy(), batch.column("class").to_numpy(), batch.column("partners").to_numpy(zero_copy_only=False), texts
 
-        for _, nodes, partners, texts in _runs(columns()):
+        for _, classes, partners, texts in _runs(columns()):
             for k, others in similar_partners(partners, texts, similarity):
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(others), nodes[k])), pa.array(nodes[others])], names=["a", "b"])
+                linked = np.unique(classes[others])
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(linked), classes[k])), pa.array(linked)], names=["a", "b"])
 
     texts_of(links, "compared").mapInArrow(verify, "a long, b long, good boolean").write.parquet(f"{path}/verified/0")
     verified = spark.read.parquet(f"{path}/verified/0")
     classes = connected_components(verified.filter("good").select("a", "b"))
 
-    def named(found: DataFrame) -> DataFrame:
-        """Every row with the class of its text, given all links."""
-        classes = connected_components(found)
+    def named(classes: DataFrame) -> DataFrame:
+        """Every row with the class of its text, given the classes of linked texts."""
         known = leaders.join(classes, "node", "left").select("content", F.coalesce("component", "node").alias("class_id"))
         rows = digests.filter("text_key is not null").select("doc_id", "content").join(known, "content", "left")
         return rows.select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
@@ -367,11 +367,12 @@ def near_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text
         dealt = dealt.select("node", "class", "band", F.signum(F.col("block") - F.col("other")).cast("int").alias("side"),
                              F.xxhash64("bucket", F.least("block", "other"), F.greatest("block", "other")).alias("cell"))
         cells = dealt.join(samples.select("node", "signature", "bands"), "node").repartition("cell").sortWithinPartitions("cell", "node")
-        cells.mapInArrow(_alike(similarity - 0.2), "cell long, node long, partners binary").write.parquet(f"{path}/alike")
-        alike = spark.read.schema("cell long, node long, partners binary").parquet(f"{path}/alike")
+        cells.mapInArrow(_alike(similarity - 0.2), "cell long, node long, class long, partners binary").write.parquet(f"{path}/alike")
+        alike = spark.read.schema("cell long, node long, class long, partners binary").parquet(f"{path}/alike")
         texts = docs.select(F.col("doc_id").alias("node"), "text").join(alike.select("node").distinct().hint("merge"), "node", "left_semi").dropDuplicates(["node"])
         met = alike.join(texts, "node").repartition("cell").sortWithinPartitions("cell", "node")
-        return named(verified.filter("good").select("a", "b").union(met.mapInArrow(agree, "a long, b long")))
+        joined = connected_components(met.mapInArrow(agree, "a long, b long")).toDF("class", "whole")  # classes that belong together, named by the least
+        return named(labelled.join(joined, "class", "left").select("node", F.coalesce("whole", "class").alias("component")))
 
     # A document whose link fails may have a better one: it meets the nearest of other classes once more.
     failed = verified.filter("not good").select(F.explode(F.array("a", "b")).alias("node")).distinct().withColumn("asked", F.lit(True))
@@ -386,7 +387,7 @@ def near_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text
     texts_of(unseen, "compared-again").mapInArrow(verify, "a long, b long, good boolean").write.parquet(f"{path}/verified/others")
     verified = verified.union(spark.read.parquet(f"{path}/verified/others"))
 
-    return named(verified.filter("good").select("a", "b"))
+    return named(connected_components(verified.filter("good").select("a", "b")))
 
 
 def document_classes(spark: SparkSession, root: str) -> DataFrame:

@@ -7,11 +7,12 @@ import collections
 import hashlib
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
 
-from tessera.llm import encoding, languages, lines, mixing, quality, repeats, search, sharding, similar, token_files
+from tessera.llm import encoding, languages, lines, mixing, quality, repeats, search, sharding, similar, token_files, words
 from tessera.llm.components import connected_components
 from tessera.session import scratch_path
 
@@ -66,6 +67,16 @@ def test_fragments_equal_whole_texts_in_any_script():
     assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(texts)] == [encoder.encode_whole(t) for t in texts]
 
 
+def test_hashing_words_needs_little_memory_besides_its_result():
+    texts = [prose(i, 400).encode() for i in range(1500)]
+    tracemalloc.start()
+    hashes, counts = words.word_hashes(texts)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert counts.tolist() == [400] * 1500 and len(hashes) == 600_000
+    assert most < 3 * hashes.nbytes + 16 * 2**20
+
+
 def test_quality_counts_equal_plain_counting(docs, no_docs):
     for row in quality.quality_rules(docs).collect():
         text = row.text or ""
